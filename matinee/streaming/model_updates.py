@@ -61,23 +61,23 @@ class LiveModel:
         if self.lists.next_version() == 0:
             self.ratings.replace(history, 0)
             self._install(start, 0)
-            self._publish(self._model(), self.ratings.read(), 0, "initial")
+            self._publish(self.model(), self.ratings.read(), 0, "initial")
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        model = self._model(before=version)
+        model = self.model(before=version)
         changes = merge_ratings(self.ratings, batch, version)
         ratings = self.ratings.read()
         if self._has_drifted(model, changes, version):
             self._install(TrainingSet.of(ratings).fit(self.policy.params), version)
-            self._publish(self._model(), ratings, version, "retrained")
+            self._publish(self.model(), ratings, version, "retrained")
         else:
             users = materialize(changes.select("user_id").distinct())
             theirs = materialize(join_lookup(ratings, users, "user_id", "left_semi"))
             self.users.upsert(fold_in(model, theirs, self.policy.params.reg_param), version)
-            self._publish(self._model().for_users(users), theirs, version, "folded_in", users)
+            self._publish(self.model().for_users(users), theirs, version, "folded_in", users)
 
-    def _model(self, before: int | None = None) -> FactorModel:
+    def model(self, before: int | None = None) -> FactorModel:
         return FactorModel(self.users.read(before), self.movies.read(before), self.policy.params.als_rank)
 
     def _install(self, model: FactorModel, version: int) -> None:
