@@ -40,19 +40,13 @@ def group_by_every(frame: DataFrame, **values: Sequence) -> GroupedData:
     return union_all([frame, placeholders]).groupBy(*values)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Before costly work per row: use all cores even if the input lies in a few files."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores, *keys)
-
-
-def one_task_each(frame: DataFrame, number: str, n_groups: int) -> GroupedData:
+def one_task_each(frame: DataFrame, number: str, n_groups: int, *traits: str) -> GroupedData:
     """Group by a column that counts from 0, giving each group a task of its own.
 
     Hashing would stack some groups in one task, and Spark would merge tasks that read little,
-    however long they compute.
+    however long they compute. `traits` are columns that follow from the number and join the key.
     """
-    return frame.repartitionById(n_groups, number).groupBy(number)
+    return frame.repartitionById(n_groups, number).groupBy(number, *traits)
 
 
 def n_parts(total: int, part_size: int) -> int:

@@ -31,12 +31,6 @@ def best_positive(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray
 
     Scores are compared at `decimals` decimals, and the lower column wins a tie.
     """
-    width = scores.shape[1]
-    # A fraction that falls from column to column settles ties before they become contenders.
-    keys = scores * 10.0**decimals
-    np.rint(keys, out=keys)
-    keys += np.linspace(0.5, 0, width, endpoint=False)
-    keys *= scores > 0
-    rows, columns = contenders(keys, k, above=0.0)
-    chosen, positions = first_per_row(rows, keys[rows, columns], k)
+    rows, columns = contenders(scores, k, above=0.0, slack=2 * 10.0**-decimals)
+    chosen, positions = first_per_row(rows, np.rint(scores[rows, columns] * 10.0**decimals), k)
     return rows[chosen], columns[chosen], positions

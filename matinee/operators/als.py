@@ -26,7 +26,10 @@ from matinee.sources.scratch import materialize
 from matinee.sources.tables import SCHEMAS
 
 RATINGS_PER_PART = 1_000_000
-RATINGS_PER_BLOCK = 10_000_000
+
+# Ratings in one of MLlib's blocks.
+USUAL_BLOCK = 1_000_000
+LARGEST_BLOCK = 10_000_000
 
 GRID_SCHEMA = (
     "als_rank int, reg_param double, max_iter int, "
@@ -74,8 +77,12 @@ class TrainingSet:
     @property
     def n_blocks(self) -> int:
         """MLlib's blocks per side. They decide the random start, so they depend on the data alone."""
-        return max(min(8, 1 + isqrt(self.n_ratings) // 80), min(64, n_parts(self.n_ratings, 500_000)),
-                   n_parts(self.n_ratings, RATINGS_PER_BLOCK))
+        if self.n_ratings < 300_000:
+            return 1 + isqrt(self.n_ratings) // 80
+        # Multiples of eight fill whole waves of tasks. Every block sends vectors to every other,
+        # so beyond a thousand blocks it is better to let each grow.
+        in_eights = 8 * n_parts(self.n_ratings, 8 * USUAL_BLOCK)
+        return max(min(in_eights, 1024), n_parts(self.n_ratings, LARGEST_BLOCK))
 
     def fit(self, params: AlsParams) -> FactorModel:
         """Train a model. Its factors are stored, so losing an executor later costs no retraining."""

@@ -21,28 +21,36 @@ from matinee.kernels.sparse import SparseRows, products
 from matinee.operators.ranking import top_per_group
 from matinee.sources.scratch import materialize
 
-MOVIES_PER_BLOCK = 32_768
+MOVIES_PER_BLOCK = 8192
 LIKES_PER_TILE = 8_000_000
+# Each like is copied once per block. Three blocks make six tiles, so small inputs run in parallel too.
+MIN_BLOCKS = 3
+
 COUNT_SCHEMA = "movie_id bigint, other_movie_id bigint, n_both bigint"
 
+# A block's movies in order of id, and their fans as vectors of ones.
+Block = tuple[np.ndarray, SparseRows]
+
 
-def _fan_vectors(movie_ids: np.ndarray, user_ids: np.ndarray) -> tuple[np.ndarray, SparseRows]:
-    order = np.argsort(movie_ids)
-    movies, n_fans = np.unique(movie_ids[order], return_counts=True)
-    rows = np.repeat(np.arange(len(movies)), n_fans)
-    return movies, SparseRows(len(movies), rows, user_ids[order], np.ones(len(rows)))
+def _open_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The tile's lower and upper block. A tile that pairs a block with itself has only the lower."""
+    tile = pa.Table.from_batches(batches)
+    movie_ids, user_ids, is_upper = (tile[name].to_numpy() for name in ("movie_id", "user_id", "is_upper"))
+    for likes in (np.flatnonzero(~is_upper), np.flatnonzero(is_upper)):
+        likes = likes[np.argsort(movie_ids[likes])]
+        movies, n_fans = np.unique(movie_ids[likes], return_counts=True)
+        rows = np.repeat(np.arange(len(movies)), n_fans)
+        yield movies, SparseRows(len(movies), rows, user_ids[likes], np.ones(len(rows)))
 
 
-def _count_shared_fans(tile: pa.Table, keep: int | None) -> Iterator[pa.RecordBatch]:
-    """A tile's positive counts: each movie's `keep` highest, or all."""
-    movie_ids, user_ids, is_other = (tile[name].to_numpy() for name in ("movie_id", "user_id", "is_other"))
-    movies, left = _fan_vectors(movie_ids[~is_other], user_ids[~is_other])
-    others, right = _fan_vectors(movie_ids[is_other], user_ids[is_other])
-    for first, counts in products(left, right):
+def _count_shared_fans(block: Block, other_block: Block, keep: int | None) -> Iterator[pa.RecordBatch]:
+    """The positive counts between two blocks: each movie's `keep` highest, or all."""
+    (movies, fans), (others, other_fans) = block, other_block
+    for first, counts in products(fans, other_fans):
         own = movies[first : first + len(counts)]
         _, rows, columns = np.intersect1d(own, others, assume_unique=True, return_indices=True)
         counts[rows, columns] = 0
-        rows, columns = best_positive(counts, keep, decimals=0)[:2] if keep else np.nonzero(counts)
+        rows, columns = best_positive(counts, keep, decimals=1)[:2] if keep else np.nonzero(counts)
         n_both = counts[rows, columns].astype(np.int64)
         yield pa.record_batch({"movie_id": own[rows], "other_movie_id": others[columns], "n_both": n_both})
 
@@ -56,36 +64,32 @@ def also_liked(ratings: DataFrame, k: int = LIST_LENGTH, liked_from: float = LIK
     fans = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_fans")))
     n_movies, n_likes, most_fans = fans.agg(F.count("*"), F.sum("n_fans"), F.max("n_fans")).first()
 
-    n_other_blocks = n_parts(n_movies, MOVIES_PER_BLOCK)
-    n_buckets = n_parts(2 * ((n_likes or 0) // n_other_blocks + (most_fans or 0)), LIKES_PER_TILE)
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_other_blocks, min(cores // (n_buckets * n_other_blocks), n_parts(n_movies, 256)))
+    n_blocks = max(MIN_BLOCKS, n_parts(n_movies, MOVIES_PER_BLOCK))
+    n_buckets = n_parts(2 * ((n_likes or 0) // n_blocks + (most_fans or 0)), LIKES_PER_TILE)
+    n_block_pairs = n_blocks * (n_blocks + 1) // 2
 
-    blocks = likes.select(
-        "*",
-        F.lit(False).alias("is_other"),
-        bucket(n_blocks, "movie_id").alias("block"),
-        each_bucket(n_other_blocks).alias("other_block"),
-    )
-    other_blocks = likes.select(
-        "*",
-        F.lit(True).alias("is_other"),
-        each_bucket(n_blocks).alias("block"),
-        bucket(n_other_blocks, "movie_id").alias("other_block"),
+    # The counts are symmetric, so one tile serves both directions between two blocks.
+    block, partner = bucket(n_blocks, "movie_id"), F.col("partner")
+    lower, upper = F.least(block, partner), F.greatest(block, partner)
+    tile = bucket(n_buckets, "user_id") * n_block_pairs + (upper * (upper + 1) / 2).cast("int") + lower
+    copies = likes.withColumn("partner", each_bucket(n_blocks)).select(
+        *PAIR, tile.alias("tile"), (lower == upper).alias("is_diagonal"), (block > partner).alias("is_upper")
     )
-    tile = (bucket(n_buckets, "user_id") * n_blocks + F.col("block")) * n_other_blocks + F.col("other_block")
-    copies = blocks.unionByName(other_blocks).select(*PAIR, "is_other", tile.alias("tile"))
+    # With a single bucket a tile's counts are final, and only the highest need to leave it.
+    keep = k if n_buckets == 1 else None
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With a single bucket a tile's counts are final, and only the highest need to leave it.
-        yield from _count_shared_fans(pa.Table.from_batches(batches), k if n_buckets == 1 else None)
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, is_diagonal = key
+        first, second = _open_tile(batches)
+        for blocks in [(first, first)] if is_diagonal.as_py() else [(first, second), (second, first)]:
+            yield from _count_shared_fans(*blocks, keep)
 
     counts = (
-        one_task_each(copies, "tile", n_buckets * n_blocks * n_other_blocks)
+        one_task_each(copies, "tile", n_buckets * n_block_pairs, "is_diagonal")
         .applyInArrow(count, COUNT_SCHEMA)
         .groupBy("movie_id", "other_movie_id")
         .agg(F.sum("n_both").alias("n_both"))
     )
-    best = top_per_group(counts, "movie_id", [F.desc("n_both"), "other_movie_id"], k)
+    best = top_per_group(counts, "movie_id", [F.desc("n_both"), "other_movie_id"], k).join(fans, "movie_id")
     fan_share = F.col("n_both") / F.col("n_fans")
-    return best.join(fans, "movie_id").select("movie_id", "pos", "other_movie_id", "n_both", fan_share.alias("fan_share"))
+    return best.select("movie_id", "pos", "other_movie_id", "n_both", fan_share.alias("fan_share"))

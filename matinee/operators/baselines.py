@@ -45,14 +45,26 @@ def fit_biases(ratings: DataFrame, n_sweeps: int = 10, damping: float = 5.0) ->
         bias = F.sum(F.col("rating") - overall - F.col("bias")) / (F.count("*") + damping)
         return residuals.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
 
+    movies = materialize(estimate(ratings.withColumn("bias", F.lit(0.0)), "movie_id"))
     # The bias tables keep their size from sweep to sweep, so each join is chosen once.
-    unbiased = ratings.withColumn("bias", F.lit(0.0))
-    by_user, by_movie = (LookupJoin.choose(ratings, estimate(unbiased, key), key) for key in PAIR)
-    users = movies = None
-    for _ in range(n_sweeps):
-        movies = materialize(estimate(unbiased if users is None else by_user(ratings, users), "movie_id"))
-        users = estimate(by_movie(ratings, movies), "user_id")
-    biases = both_sides(users, movies)
+    by_movie = LookupJoin.choose(ratings, movies, "movie_id")
+    swept = ratings.select(*PAIR, "rating")
+    if by_movie.broadcast:
+        # Few movies mean that no user has many ratings. These can then stay grouped by user, and
+        # a sweep shuffles nothing but partial sums per movie.
+        swept = swept.repartition("user_id").sortWithinPartitions("user_id").persist()
+        swept.count()
+        by_user = LookupJoin("user_id", broadcast=False)
+    else:
+        by_user = LookupJoin.salted(ratings, "user_id")
+    try:
+        for _ in range(n_sweeps - 1):
+            users = estimate(by_movie(swept, movies), "user_id")
+            movies = materialize(estimate(by_user(swept, users.hint("merge")), "movie_id"))
+    finally:
+        swept.unpersist()
+
+    biases = both_sides(estimate(by_movie(ratings, movies), "user_id"), movies)
     return biases.select("side", "original_id", "n_ratings", (F.col("bias") + overall).alias("adjusted_rating"))
 
 

@@ -25,11 +25,37 @@ def valid_ratings(raw: DataFrame) -> DataFrame:
     return raw.filter(_is_complete() & _is_in_range())
 
 
+def _newest_rating() -> Column:
+    """Aggregate: the rating with the greatest `ts`, the higher one within a second.
+
+    `max(struct(ts, rating))` says the same, but makes Spark sort all rows on both sides of the
+    shuffle. The maximum of a number is found by hashing, twice as fast, so time and rating become
+    one number with the rating in its lowest digits. For half stars and sane times that number
+    fits 64 bits; the other rows use a decimal, which is slower but holds any time and rating exactly.
+    """
+    ts, rating = F.col("ts"), F.col("rating")
+    newest = F.max(ts)
+
+    def narrow(time: Column) -> Column:
+        return F.try_multiply(time, F.lit(16))
+
+    def wide(time: Column) -> Column:
+        return time.cast("decimal(19)") * F.lit(2**56).cast("decimal(17)")
+
+    half_stars = (rating * 2).cast("bigint")
+    usual = F.when(half_stars == rating * 2, narrow(ts) + half_stars)
+    unusual = F.when(usual.isNull(), wide(ts) + (rating * 2.0**53).cast("bigint"))
+    # Taking the newest time off again leaves the rating, or a negative number if the row is older.
+    return F.greatest(
+        F.try_subtract(F.max(usual), narrow(newest)) / 2,
+        (F.max(unusual) - wide(newest)).cast("double") / 2.0**53,
+    )
+
+
 def latest_ratings(valid: DataFrame, **figures: Column) -> DataFrame:
     """Each pair's newest rating (the higher one within a second), with any further aggregates."""
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
-    grouped = valid.groupBy(*PAIR).agg(latest, *(figure.alias(name) for name, figure in figures.items()))
-    return grouped.select(*PAIR, "latest.rating", "latest.ts", *figures)
+    figures = {"rating": _newest_rating(), "ts": F.max("ts")} | figures
+    return valid.groupBy(*PAIR).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:

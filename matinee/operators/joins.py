@@ -2,45 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from matinee.defaults import SEED
 from matinee.functions.numeric import bucket
+from matinee.sizes import fits_broadcast
 
-BROADCAST_SETTING = "spark.matinee.broadcastBytes"
-BROADCAST_BYTES = 64 * 2**20
 SALT = "_salt"
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """About the room that a value takes in one of Spark's rows."""
-    if isinstance(kind, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
-    if isinstance(kind, StringType):
-        content = F.octet_length(value)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * (4 if kind.elementType.simpleString() in ("int", "float") else 8)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
-    else:
-        return F.lit(8)
-    return F.coalesce(content, F.lit(0)) + 16
-
-
-def measured_bytes(frame: DataFrame) -> int:
-    """A frame's unpacked size, which neither file sizes nor the optimizer's estimates reveal."""
-    return frame.agg(F.sum(_value_bytes(F.struct(*frame.columns), frame.schema))).first()[0] or 0
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame measures no more than the session's `spark.matinee.broadcastBytes`."""
-    return measured_bytes(frame) <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
 def hot_keys(facts: DataFrame, key: str, n_tasks: int, sample_share: float = 0.01) -> list:
-    """The keys, at most `n_tasks` of them, that each hold more than one task's share of the rows."""
+    """The keys, at most `n_tasks` of them, that each hold more than one task's share of the rows.
+
+    The sample only decides which keys get salted, and so has no bearing on a join's result.
+    """
     counts = facts.select(key).sample(sample_share, SEED).groupBy(key).count()
     fair_share = counts.agg(F.sum("count") / n_tasks).scalar()
     return [row[key] for row in counts.filter(F.col("count") > fair_share).collect()]
@@ -61,8 +37,12 @@ class LookupJoin:
 
     @classmethod
     def choose(cls, facts: DataFrame, lookup: DataFrame, key: str) -> "LookupJoin":
-        if fits_broadcast(lookup):
-            return cls(key, broadcast=True)
+        """Measure the lookup and, if it is too large to broadcast, find the hot keys of `facts`."""
+        return cls(key, broadcast=True) if fits_broadcast(lookup) else cls.salted(facts, key)
+
+    @classmethod
+    def salted(cls, facts: DataFrame, key: str) -> "LookupJoin":
+        """The join for a lookup that is known to be large."""
         n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(key, broadcast=False, hot=tuple(hot_keys(facts, key, n_tasks)), n_salts=n_tasks)
 
@@ -81,6 +61,7 @@ class LookupJoin:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a lookup with few rows per key.
 
-    The lookup is computed once more to be measured, so a costly one should be materialized.
+    The lookup is computed once more to be measured, so a costly one should be materialized. Equal
+    rows of `facts` get the same salt, so many copies of a row should be counted into one first.
     """
     return LookupJoin.choose(facts, lookup, key)(facts, lookup, how)

@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.frames import PAIR, n_parts, one_task_each, spread
+from matinee.frames import PAIR, n_parts, one_task_each
 from matinee.functions.numeric import bucket, each_bucket
 from matinee.kernels.arrays import list_items, rows_between
-from matinee.operators.joins import fits_broadcast, join_lookup, measured_bytes
+from matinee.operators.joins import join_lookup
 from matinee.operators.ranking import top_per_group
+from matinee.sizes import fits_broadcast, measured_bytes
 from matinee.sources.scratch import materialize
 
 SHARD_BYTES = 16 * 2**20
@@ -66,7 +67,10 @@ def _match_broadcast(users: DataFrame, movies: DataFrame, seen: DataFrame | None
 
     if seen is not None:
         seen = seen.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
-    return spread(_with_seen(users, seen, "user_id"), "user_id").mapInArrow(match, LIST_SCHEMA)
+    # Scoring a user costs far more than moving one. Lists that leave in order of user also let a
+    # lookup of one user skip most of the table that they are written to.
+    blocks = _with_seen(users.repartition("user_id"), seen, "user_id").sortWithinPartitions("user_id")
+    return blocks.mapInArrow(match, LIST_SCHEMA)
 
 
 def _match_shards(users: DataFrame, movies: DataFrame, seen: DataFrame | None, pick: Picker, k: int) -> DataFrame:
@@ -85,7 +89,8 @@ def _match_shards(users: DataFrame, movies: DataFrame, seen: DataFrame | None, p
         seen = seen.withColumn("shard", own_shard)
     user_copies = _with_seen(users.withColumn("shard", each_bucket(n_shards)), seen, "user_id", "shard")
     user_copies = user_copies.withColumn("block", bucket(n_blocks, "user_id"))
-    movie_copies = spread(movies, "movie_id").withColumn("shard", own_shard).withColumn("block", each_bucket(n_blocks))
+    shards = movies.repartition(cores, "movie_id").withColumn("shard", own_shard)
+    movie_copies = shards.withColumn("block", each_bucket(n_blocks))
     user_tiles, movie_tiles = (
         one_task_each(copies.withColumn("tile", tile), "tile", n_blocks * n_shards)
         for copies in (user_copies, movie_copies)

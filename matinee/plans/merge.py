@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.frames import PAIR
 from matinee.operators.cleaning import clean_ratings, rating_changes
+from matinee.sizes import broadcast_if_small
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import RATINGS, read_table
@@ -22,7 +23,8 @@ def merge_ratings(table: KeyedTable, raw: DataFrame, version: int | None = None)
 
     Replaying a numbered merge writes nothing, but returns the same changes again.
     """
-    changes = materialize(rating_changes(table.read(before=version), clean_ratings(raw)))
+    delivered = materialize(clean_ratings(raw))
+    changes = materialize(rating_changes(table.lookup(delivered, before=version), delivered))
     table.upsert(changes, version)
     return changes
 
@@ -39,4 +41,4 @@ def merge_delivery(spark: SparkSession, input_dir: str, output_dir: str) -> Data
         table.replace(clean_ratings(read_table(spark, input_dir, "ratings")))
     outcome = F.when(F.isnull("previous_rating"), "inserted").otherwise("updated")
     outcomes = merge_ratings(table, delivery).select(*PAIR, outcome.alias("outcome"))
-    return table.read().join(outcomes, PAIR, "left").fillna({"outcome": "unchanged"})
+    return table.read().join(broadcast_if_small(outcomes), PAIR, "left").fillna({"outcome": "unchanged"})

@@ -12,6 +12,7 @@ from matinee.queries.ingestion import READ_RATINGS_CSV_SQL
 from matinee.queries.inputs import CATALOG, IS_LATEST, IS_VALID, SCORE, UTC_DATE, output_folder
 from matinee.queries.scoring import COUNTS, PASSED, RMSE
 from matinee.queries.serving import NEWEST, PROFILE
+from matinee.sources.deliveries import stream_csv_delivery
 from matinee.sources.models import load_model
 from matinee.sources.tables import stream_table
 from matinee.streaming import ingest, model_updates, monitoring, trends
@@ -21,7 +22,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Convert ratings CSV lines as they arrive, and count per file what became of them."""
-    return ingest.ingest_csv(stream_table(spark, data_dir, "ratings_csv"), output_folder(spark, output_dir), every)
+    return ingest.ingest_csv(stream_csv_delivery(spark, data_dir, "ratings"), output_folder(spark, output_dir), every)
 
 
 STREAM_CSV_INGEST_SQL = f"""

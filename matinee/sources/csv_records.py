@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.sources.tables import LINKS, MOVIES, RATINGS
+from matinee.sources.tables import LINKS, MOVIES, RATINGS, column_types
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -32,7 +32,7 @@ class CsvLayout:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.schema.split(","))
+        return column_types(self.schema)
 
 
 LAYOUTS = {

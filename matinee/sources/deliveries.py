@@ -4,27 +4,33 @@ CSV text for a table NAME comes as NAME.csv (a file or a folder), as NAME_*.csv,
 NAME_csv.parquet, in which an upstream collector has already numbered the lines.
 """
 
+from posixpath import join
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.sources.csv_records import LAYOUTS, accepted, parse_lines
-from matinee.sources.files import MissingInputError, exists, find
+from matinee.sources.files import MissingInputError, exists, find, literal_pattern
 from matinee.sources.scratch import materialize
-from matinee.sources.tables import read_table, table_path
+from matinee.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 
 
 def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Text files as `file_name`, `line_no` and `line`.
 
-    A large file is still read in parallel: each split numbers its own lines, and a first pass
-    that only counts them tells where in the file its numbers start.
+    A large file is still read in parallel: each split numbers its own lines, and the sizes of the
+    splits before it tell where in the file its numbers start. The lines are stored in between,
+    because a cluster that has gained or lost executors would split the files differently.
     """
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    text = spark.read.text([literal_pattern(path) for path in paths], lineSep="\n")
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split"))
     shifts = (
@@ -36,19 +42,20 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
-def _csv_files(spark: SparkSession, folder: str, name: str) -> list[str]:
-    return find(spark, folder, f"{name}.csv") + find(spark, folder, f"{name}_*.csv")
+def _csv_pattern(name: str) -> str:
+    return f"{{{name}.csv,{name}_*.csv}}"
 
 
 def has_csv(spark: SparkSession, folder: str, name: str) -> bool:
-    return exists(spark, table_path(folder, f"{name}_csv")) or bool(_csv_files(spark, folder, name))
+    """Whether a folder holds a CSV delivery of the table, in any of its forms."""
+    return exists(spark, table_path(folder, f"{name}_csv")) or bool(find(spark, folder, _csv_pattern(name)))
 
 
 def read_csv_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The numbered lines of the CSV delivery of 'ratings', 'movies' or 'links'."""
     if not has_csv(spark, folder, name):
         raise MissingInputError(f"missing input: no {name} CSV in {folder}")
-    paths = _csv_files(spark, folder, name)
+    paths = find(spark, folder, _csv_pattern(name))
     return read_text_lines(spark, paths) if paths else read_table(spark, folder, f"{name}_csv")
 
 
@@ -57,11 +64,39 @@ def read_csv_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return parse_lines(read_csv_lines(spark, folder, name), LAYOUTS[name])
 
 
+def stream_csv_delivery(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow a CSV delivery as it grows; `delivered_lines` turns each batch into numbered lines.
+
+    A stream can't number lines, so of text files it carries only the paths.
+    """
+    if exists(spark, table_path(folder, f"{name}_csv")):
+        return stream_table(spark, folder, f"{name}_csv")
+    if not has_csv(spark, folder, name):
+        raise MissingInputError(f"missing input: no {name} CSV in {folder}")
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .load(join(literal_pattern(folder), _csv_pattern(name)))
+    )
+    return files.select("path")
+
+
+def delivered_lines(batch: DataFrame) -> DataFrame:
+    """The numbered lines of one batch of `stream_csv_delivery`."""
+    if "line" in batch.columns:
+        return batch
+    return read_text_lines(batch.sparkSession, [row.path for row in batch.collect()])
+
+
 def read_raw_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Raw tables by name, from Parquet where it exists and else from well-formed CSV lines."""
     as_csv = [name for name in names if not exists(spark, table_path(folder, name))]
     missing = [name for name in as_csv if not has_csv(spark, folder, name)]
     if missing:
         raise MissingInputError(f"missing input: no {', '.join(missing)} in {folder}")
-    converted = {name: accepted(materialize(read_csv_records(spark, folder, name)), LAYOUTS[name]) for name in as_csv}
-    return {name: converted[name] if name in converted else read_table(spark, folder, name) for name in names}
+    converted = {name: materialize(read_csv_records(spark, folder, name)) for name in as_csv}
+    return {
+        name: accepted(converted[name], LAYOUTS[name]) if name in converted else read_table(spark, folder, name)
+        for name in names
+    }

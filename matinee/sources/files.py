@@ -28,9 +28,14 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise MissingInputError("missing input: " + ", ".join(missing))
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, in order."""
-    file_system, location = locate(spark, join(re.sub(r"([*?\[\]{}\\])", r"\\\1", folder), pattern))
+    file_system, location = locate(spark, join(literal_pattern(folder), pattern))
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 

@@ -2,6 +2,7 @@
 
 Each write goes to a numbered folder of its own and counts only once its marker file exists. So a
 write that stops midway leaves the table as it was, and a replayed one is recognised by its number.
+A table must have one writer at a time.
 """
 
 from dataclasses import dataclass
@@ -9,13 +10,18 @@ from posixpath import basename, dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.frames import literal_rows, union_all
+from matinee.sizes import broadcast_if_small
 from matinee.sources.files import find, write_text
 
 MARKER = "_COMMITTED"
 FULL, CHANGES = "full", "changes"
 
+# A finished write: its number, and whether it holds the full table or changed rows.
+Write = tuple[int, str]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -33,17 +39,17 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the write numbered `before`."""
-        full, changes = self._empty(), []
-        for version, kind in self._live_writes(before):
-            rows = self.spark.read.schema(self.schema).parquet(self._folder(version, kind))
-            if kind == FULL:
-                full = rows
-            else:
-                changes.append(rows.withColumn("_version", F.lit(version)))
-        if not changes:
-            return full
-        newest = F.max_by(F.struct(*self._value_columns()), "_version").alias("newest")
-        return self._overlay(full, union_all(changes).groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*"))
+        writes = self._live_writes(before)
+        if len(writes) <= 1:
+            return self._newest(writes)
+        return self._overlay(self._newest(writes[:1]), self._newest(writes[1:]))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` whose keys occur in `wanted`.
+
+        Unless those keys are too many to broadcast, the table is only scanned and never shuffled.
+        """
+        return self._newest(self._live_writes(before), wanted.select(*self.keys).distinct())
 
     def next_version(self) -> int:
         """The number after the last finished write; 0 for a table that was never written."""
@@ -72,33 +78,45 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs any more."""
         needed = self._live_writes() + self._live_writes(before=self.next_version() - 1)
-        return [self._folder(*write) for write in self._writes() if write not in needed]
+        return [self._folder(write) for write in self._writes() if write not in needed]
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
         unused = self.next_version()
         if version is None or version >= unused:
-            folder = self._folder(unused if version is None else version, kind)
-            rows.to(self._empty().schema).write.mode("overwrite").parquet(folder)
+            folder = self._folder((unused if version is None else version, kind))
+            rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(folder)
             write_text(self.spark, join(folder, MARKER), "")
 
+    def _newest(self, writes: list[Write], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row, or each `wanted` key's, from the last of these writes that holds it."""
+        if not writes:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        rows = union_all(reader.parquet(self._folder(write)).withColumn("_write", F.lit(write[0])) for write in writes)
+        if wanted is not None:
+            rows = rows.join(broadcast_if_small(wanted), list(self.keys), "left_semi")
+        if len(writes) == 1:
+            return rows.drop("_write")
+        newest = F.max_by(F.struct(*self._value_columns()), "_write").alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+
     def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        untouched = stored.join(rows, list(self.keys), "left_anti")
+        untouched = stored.join(broadcast_if_small(rows.select(*self.keys)), list(self.keys), "left_anti")
         return rows.select(*stored.columns).unionByName(untouched)
 
-    def _writes(self) -> list[tuple[int, str]]:
+    def _writes(self) -> list[Write]:
         names = (basename(dirname(marker)).split("-") for marker in find(self.spark, self.path, f"*/{MARKER}"))
         return [(int(version), kind) for version, kind in names]
 
-    def _live_writes(self, before: int | None = None) -> list[tuple[int, str]]:
+    def _live_writes(self, before: int | None = None) -> list[Write]:
+        """The last full write and the changes since."""
         writes = [write for write in self._writes() if before is None or write[0] < before]
         last_full = max((i for i, (_, kind) in enumerate(writes) if kind == FULL), default=0)
         return writes[last_full:]
 
-    def _folder(self, version: int, kind: str) -> str:
+    def _folder(self, write: Write) -> str:
+        version, kind = write
         return join(self.path, f"{version:012d}-{kind}")
 
-    def _empty(self) -> DataFrame:
-        return literal_rows(self.spark, [], self.schema)
-
     def _value_columns(self) -> list[str]:
-        return [name for name in self._empty().columns if name not in self.keys]
+        return [name for name in StructType.fromDDL(self.schema).names if name not in self.keys]

@@ -1,7 +1,8 @@
 """Saving and loading models, singly or as versions of which one is current.
 
 A model folder holds `user_factors.parquet` and `movie_factors.parquet`, keyed by the original
-64-bit ids. A model saved from here also has `model.json` and `id_mapping.parquet`.
+64-bit ids. A model saved from here also has `model.json` and `id_mapping.parquet`. Folders that
+MLlib's `ALSModel` saved can be loaded too.
 """
 
 from dataclasses import asdict, dataclass
@@ -10,13 +11,14 @@ from functools import partial
 from posixpath import basename, join
 from uuid import uuid4
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from matinee.model import AlsParams, FactorModel
 from matinee.session import concurrently
 from matinee.sources.exports import read_json, write_json
-from matinee.sources.files import MissingInputError, exists, find, write_text
+from matinee.sources.files import MissingInputError, exists, find, require, write_text
 from matinee.sources.tables import read_table, read_tables, write_table
 
 DESCRIPTION = "model.json"
@@ -40,8 +42,18 @@ def save_model(model: FactorModel, folder: str, overwrite: bool = True) -> Facto
     return load_model(spark, folder)
 
 
+def _load_mllib_model(spark: SparkSession, folder: str) -> FactorModel:
+    require(spark, join(folder, "userFactors"), join(folder, "itemFactors"))
+    fitted = ALSModel.load(folder)
+    users = fitted.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    movies = fitted.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
+    return FactorModel(users, movies, fitted.rank)
+
+
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
     """Open a saved model, or stop and name what is missing."""
+    if not exists(spark, join(folder, DESCRIPTION)) and find(spark, folder, "metadata/part-*"):
+        return _load_mllib_model(spark, folder)
     users, movies = read_tables(spark, folder, "user_factors", "movie_factors")
     if not exists(spark, join(folder, DESCRIPTION)):
         first = movies.select(F.array_size("features").alias("rank")).first()
@@ -93,3 +105,10 @@ class ModelVersions:
 
     def _promotions(self) -> list[str]:
         return find(self.spark, self.root, "promotions/[0-9]*")
+
+
+def load_current_model(spark: SparkSession, folder: str) -> FactorModel:
+    """The version promoted last below a folder, or else the model in the folder itself."""
+    versions = ModelVersions(spark, folder)
+    current = versions.current()
+    return versions.load(current) if current else load_model(spark, folder)

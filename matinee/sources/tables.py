@@ -4,7 +4,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import require
+from matinee.sources.files import MissingInputError, literal_pattern, require
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 MOVIES = "movie_id bigint, title string, genres string"
@@ -25,30 +25,57 @@ SCHEMAS = {
     "movie_factors": "movie_id bigint, features array<float>",
     "id_mapping": "side string, original_id bigint, n_ratings bigint, n_parts int, part int, model_id int",
     "served_recs": "user_id bigint, movie_id bigint, title string, predicted_rating float",
+    "recommendations": "user_id bigint, movie_id bigint, title string, predicted_rating double",
     "lookup_requests": "request_id bigint, requested_at timestamp_ntz, route string, user_id bigint, max_rows int",
 }
 
+# The columns' names in CSV headers, which tables converted by other tools still carry.
+HEADER_NAMES = {"user_id": "userId", "movie_id": "movieId", "ts": "timestamp", "imdb_id": "imdbId", "tmdb_id": "tmdbId"}
+
+FILES_PER_BATCH = 1000
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The types by column name of one of the schemas above."""
+    return dict(column.split() for column in schema.split(","))
+
 
 def table_path(folder: str, name: str) -> str:
     return join(folder, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Open Parquet files under a schema. Narrower numbers are widened, and header names accepted.
+
+    Spark would fill an absent column with nulls, and cleaning would then drop every row without a
+    word. Here it is an error.
+    """
+    stored, types = spark.read.parquet(path).columns, column_types(schema)
+    found = {name: name if name in stored else HEADER_NAMES.get(name) for name in types}
+    missing = [name for name in types if found[name] not in stored]
+    if missing:
+        raise MissingInputError(f"missing input: no column {', '.join(missing)} in {path}")
+    stored_schema = ", ".join(f"`{found[name]}` {kind}" for name, kind in types.items())
+    return spark.read.schema(stored_schema).parquet(path).toDF(*types)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Open several tables, or stop with one message that lists all the missing ones."""
     require(spark, *(table_path(folder, name) for name in names))
-    return [spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)) for name in names]
+    return [read_parquet(spark, table_path(folder, name), SCHEMAS[name]) for name in names]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table, or stop and say that it is missing."""
     return read_tables(spark, folder, name)[0]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a table as files are added to it."""
     require(spark, table_path(folder, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Only a glob pattern lets the file source read a single file as well as a folder.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return reader.parquet(table_path(literal_pattern(folder), "{" + name + "}"))
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from matinee.frames import PAIR, union_all
 from matinee.operators.cleaning import latest_ratings, valid_ratings
 from matinee.session import concurrently
 from matinee.sources.csv_records import LAYOUTS, accepted, holds_record, parse_lines, rejected
+from matinee.sources.deliveries import delivered_lines
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import RATINGS, table_path, write_parquet
@@ -17,13 +18,13 @@ from matinee.streaming.runner import run_stream
 FILE_COUNTS = "file_name string, n_skipped bigint, n_written bigint, n_malformed bigint, max_ts bigint"
 
 
-def ingest_csv(lines: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
-    """Append a stream of ratings CSV lines to `ratings`, and malformed ones to `ratings_malformed`.
+def ingest_csv(delivery: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
+    """Append the lines of a `stream_csv_delivery` to `ratings`, and malformed ones to `ratings_malformed`.
 
     Each batch has a partition of its own in both tables, which a replay overwrites. Returns what
     became of each file's lines, and the newest `ts` that it held.
     """
-    spark = lines.sparkSession
+    spark = delivery.sparkSession
     layout = LAYOUTS["ratings"]
     file_counts = KeyedTable(spark, join(output_dir, "file_counts"), FILE_COUNTS, ("file_name",))
 
@@ -31,8 +32,9 @@ def ingest_csv(lines: DataFrame, output_dir: str, every: str | None = None) -> D
         def append(rows: DataFrame, table: str) -> None:
             write_parquet(rows, join(table_path(output_dir, table), f"batch={batch_id}"))
 
-        records = materialize(parse_lines(batch, layout))
-        skipped = batch.filter(~holds_record()).select("file_name")
+        lines = delivered_lines(batch)
+        records = materialize(parse_lines(lines, layout))
+        skipped = lines.filter(~holds_record()).select("file_name")
         counts = union_all([records, skipped]).groupBy("file_name").agg(
             F.count_if(F.isnull("malformed")).alias("n_skipped"),
             F.count_if(~F.col("malformed")).alias("n_written"),
@@ -46,7 +48,7 @@ def ingest_csv(lines: DataFrame, output_dir: str, every: str | None = None) -> D
             lambda: file_counts.add(counts, batch_id, maxima=("max_ts",)),
         )
 
-    run_stream(lines, output_dir, convert, every)
+    run_stream(delivery, output_dir, convert, every)
     return file_counts.read()
 
 
@@ -54,5 +56,9 @@ def track_current_ratings(ratings: DataFrame, output_dir: str, every: str | None
     """Keep and return each pair's newest valid rating, with its number of valid deliveries."""
     schema = f"{RATINGS}, n_deliveries bigint"
     table = KeyedTable(ratings.sparkSession, join(output_dir, "current_ratings"), schema, tuple(PAIR))
-    run_stream(latest_ratings(valid_ratings(ratings), n_deliveries=F.count("*")), output_dir, table.upsert, every)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(materialize(changed), batch_id)
+
+    run_stream(latest_ratings(valid_ratings(ratings), n_deliveries=F.count("*")), output_dir, store, every)
     return table.read()

@@ -5,8 +5,17 @@ from posixpath import join
 
 from pyspark.sql import DataFrame
 
-from matinee.sources.scratch import scratch_folder, scratch_scope
-from matinee.sources.tables import write_parquet
+from matinee.session import unless_set
+from matinee.sources.scratch import scratch_scope
+
+# No rating is too late, so state only grows. It is kept on disk, not on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
@@ -16,25 +25,25 @@ def run_stream(
 
     Returns once all input present at the start is handled. With `every`, such as '1 minute', it
     keeps looking for more at that interval instead.
+
+    If the stream has state, `handle` must `materialize` the batch first: state advances when the
+    batch is computed, which has to happen exactly once.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # Stored first, so that state advances exactly once, however often `handle` reads the
-            # batch, and so that its queries run in the main session, with adaptive execution.
-            path = scratch_folder(spark, "batch")
-            write_parquet(batch, path)
-            handle(spark.read.schema(batch.schema).parquet(path), batch_id)
+            handle(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
-        .option("checkpointLocation", join(output_dir, "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    with unless_set(spark, STATE_ON_DISK):
+        query = (
+            stream.writeStream.foreachBatch(on_batch)
+            .outputMode("update")
+            .option("checkpointLocation", join(output_dir, "checkpoint"))
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

@@ -13,6 +13,7 @@ from matinee.operators.profiles import N_REVIEWS, PROFILE_LENGTH, newest_ratings
 from matinee.operators.ranking import in_order
 from matinee.plans.merge import current_ratings, merge_ratings
 from matinee.sources.keyed_table import KeyedTable
+from matinee.sources.scratch import materialize
 from matinee.streaming.runner import run_stream
 
 VOTES = "n_ratings bigint, rating_sum double"
@@ -47,6 +48,18 @@ def track_top_rated(
     return ranking.read()
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregate merges them before
+    the shuffle. In a stream `current_timestamp` is the batch's time, so a row is new if all its
+    sightings have the same one.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sightings = stream.withColumn("batch_time", F.current_timestamp())
+    return sightings.groupBy(*stream.columns).agg(is_new.alias("is_new")).filter("is_new").drop("is_new")
+
+
 def track_daily_genres(ratings: DataFrame, movies: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep and return the number and mean of ratings per genre and day on which they were given.
 
@@ -57,10 +70,10 @@ def track_daily_genres(ratings: DataFrame, movies: DataFrame, output_dir: str, e
     rating_day = utc_date(F.col("ts"))
 
     def count_events(batch: DataFrame, batch_id: int) -> None:
-        votes = movie_votes(batch.withColumn("rating_day", rating_day), "rating_day")
+        votes = movie_votes(materialize(batch).withColumn("rating_day", rating_day), "rating_day")
         days.add(genre_votes(votes, movies, "rating_day"), batch_id)
 
-    events = valid_ratings(ratings).filter(rating_day.isNotNull()).select(*RATING_COLUMNS).dropDuplicates()
+    events = _first_sightings(valid_ratings(ratings).filter(rating_day.isNotNull()).select(*RATING_COLUMNS))
     run_stream(events, output_dir, count_events, every)
     return days.read().select("rating_day", "genre", "n_ratings", mean_rating())
 
@@ -74,8 +87,7 @@ def track_profiles(ratings: DataFrame, output_dir: str, every: str | None = None
     profiles = KeyedTable(ratings.sparkSession, join(output_dir, "profiles"), PROFILES, ("user_id",))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = profiles.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        known = latest_ratings(touched.select("user_id", F.inline("newest")).unionByName(batch))
+        known = latest_ratings(profiles.lookup(batch).select("user_id", F.inline("newest")).unionByName(batch))
         changed = newest_ratings(known, PROFILE_LENGTH).groupBy("user_id").agg(
             *profile_figures(), F.max("ts").alias("last_ts"), in_order("movie_id", "rating", "ts").alias("newest")
         )

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from matinee.operators.joins import BROADCAST_SETTING
 from matinee.session import start_session
+from matinee.sizes import BROADCAST_SETTING
 from tests import datasets
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import passes_gate
 from matinee.functions.text import score_text
 from matinee.operators import quantiles as quantile_search
-from matinee.operators.joins import LookupJoin, fits_broadcast, measured_bytes
+from matinee.operators.joins import LookupJoin
 from matinee.operators.quantiles import quantiles
 from matinee.operators.ranking import with_position
+from matinee.sizes import fits_broadcast, measured_bytes
 from tests.datasets import GREATEST, LEAST
 from tests.support import as_tuples, assert_same_rows, frame
 
