@@ -31,4 +31,5 @@ def rows_between(sorted_rows: np.ndarray, first: int, n_rows: int) -> slice:
 
 
 def rows_per_block(n_columns: int) -> int:
+    """How many rows of this width make a block."""
     return max(1, BLOCK_CELLS // max(1, n_columns))

@@ -58,9 +58,7 @@ class TrainingSet:
             .withColumn("n_parts", F.ceil(F.col("n_ratings") / ratings_per_part).cast("int"))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         )
-        id_mapping = materialize(
-            with_position(parts, ["original_id", "part"], within="side").withColumnRenamed("pos", "model_id")
-        )
+        id_mapping = with_position(parts, ["original_id", "part"], within="side").withColumnRenamed("pos", "model_id")
         first_parts = id_mapping.filter(F.col("part") == 0).select("side", "original_id", "n_parts", "model_id")
 
         indexed = ratings.select("user_id", "movie_id", "rating", F.lit(False).alias("is_split"))
@@ -148,6 +146,7 @@ def search_grid(
 
     The lowest error comes first; of equally good trials, that of the simpler model.
     """
+
     def run(params: AlsParams) -> Trial:
         return Trial(params, holdout_error(training.fit(params), validation, training.mean_rating))
 

@@ -97,10 +97,11 @@ def top_rated_fallback(
     ratings: DataFrame, movies: DataFrame, served: DataFrame, k: int = LIST_LENGTH, min_votes: int = MIN_VOTES
 ) -> DataFrame:
     """For users who have ratings but no served list, the best-rated movies they haven't rated."""
+    raters, listed = (table.select("user_id").distinct() for table in (ratings, served))
     ranking, unserved = concurrently(
         ratings.sparkSession,
-        lambda: materialize(rank_movies(movie_votes(ratings), movies, min_votes).select("pos", "movie_id", "mean_rating")),
-        lambda: materialize(ratings.select("user_id").distinct().join(served.select("user_id").distinct(), "user_id", "left_anti")),
+        lambda: rank_movies(movie_votes(ratings), movies, min_votes).select("pos", "movie_id", "mean_rating"),
+        lambda: materialize(raters.join(listed, "user_id", "left_anti")),
     )
     return first_unseen(ranking, unserved, ratings, k).select("user_id", "pos", "movie_id", "mean_rating")
 
@@ -108,7 +109,7 @@ def top_rated_fallback(
 def popularity_metrics(evaluation: Evaluation, k: int = LIST_LENGTH, threshold: float = LIKED_FROM) -> DataFrame:
     """List metrics of giving everyone the most rated movies, with and without those they have seen."""
     history = evaluation.history
-    ranking = materialize(with_position(history.groupBy("movie_id").count(), [F.desc("count"), "movie_id"]))
+    ranking = with_position(history.groupBy("movie_id").count(), [F.desc("count"), "movie_id"])
 
     def measure(exclude_seen: bool) -> DataFrame:
         lists = first_unseen(ranking, evaluation.evaluable_users, history if exclude_seen else None, k)

@@ -30,7 +30,9 @@ def _solve_users(users: pa.RecordBatch, rank: int, reg_param: float) -> pa.Recor
     vectors = solve_nonnegative(grams, targets)
     losses = moments[:, rank, rank] + (vectors * (np.einsum("nij,nj->ni", grams, vectors) - 2 * targets)).sum(axis=1)
     features = pa.array(list(vectors.astype(np.float32)), pa.list_(pa.float32()))
-    return pa.record_batch({"user_id": users["user_id"], "n_ratings": users["n_ratings"], "features": features, "loss": losses})
+    return pa.record_batch(
+        {"user_id": users["user_id"], "n_ratings": users["n_ratings"], "features": features, "loss": losses}
+    )
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, reg_param: float = TUNED_PARAMS.reg_param) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import SEED
-from matinee.functions.numeric import bucket
 from matinee.sizes import fits_broadcast
 
 SALT = "_salt"
@@ -52,7 +51,9 @@ class LookupJoin:
         if not self.hot:
             return facts.join(lookup, self.key, how)
         is_hot = F.col(self.key).isin(*self.hot)
-        own_salt = F.when(is_hot, bucket(self.n_salts, *facts.columns)).otherwise(0)
+        # Unlike a hash of the row this parts equal rows, and unlike a random number it is the same
+        # when a lost task runs again.
+        own_salt = F.when(is_hot, F.spark_partition_id() % self.n_salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.n_salts - 1).otherwise(0)))
         joined = facts.withColumn(SALT, own_salt).join(lookup.withColumn(SALT, every_salt), [self.key, SALT], how)
         return joined.drop(SALT)
@@ -61,7 +62,6 @@ class LookupJoin:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a lookup with few rows per key.
 
-    The lookup is computed once more to be measured, so a costly one should be materialized. Equal
-    rows of `facts` get the same salt, so many copies of a row should be counted into one first.
+    The lookup is computed once more to be measured, so a costly one should be materialized.
     """
     return LookupJoin.choose(facts, lookup, key)(facts, lookup, how)

@@ -85,7 +85,7 @@ def _match_shards(users: DataFrame, movies: DataFrame, seen: DataFrame | None, p
         return _match_block(block, shard, pick, k)
 
     if seen is not None:
-        seen = join_lookup(seen.distinct(), movies.select("movie_id"), "movie_id", "left_semi")
+        seen = join_lookup(seen, movies.select("movie_id"), "movie_id", "left_semi")
         seen = seen.withColumn("shard", own_shard)
     user_copies = _with_seen(users.withColumn("shard", each_bucket(n_shards)), seen, "user_id", "shard")
     user_copies = user_copies.withColumn("block", bucket(n_blocks, "user_id"))

@@ -54,7 +54,8 @@ def _look_ahead(ratings: DataFrame, min_ratings: int, pass_no: int) -> DataFrame
     fragile = materialize(activity(ratings).filter(F.col("n_ratings") < 3 * min_ratings))
     links = ratings.select(*PAIR)
     for side in SIDES:
-        links = join_lookup(links, one_side(fragile, side).withColumnRenamed("n_ratings", f"{side}_ratings"), f"{side}_id")
+        counts = one_side(fragile, side).withColumnRenamed("n_ratings", f"{side}_ratings")
+        links = join_lookup(links, counts, f"{side}_id")
     links = materialize(links)
     n_tasks = n_parts(links.count(), RATINGS_PER_LOOKAHEAD)
     parts = one_task_each(links.withColumn("part", bucket(n_tasks, "movie_id", F.lit(pass_no))), "part", n_tasks)

@@ -30,11 +30,13 @@ class _Search:
     rank: int
 
     def answer(self, slack: float) -> int | None:
+        """An end of the range, if its rank is within `slack` of the wanted one."""
         if self.low == self.high or self.rank - 1 <= min(slack, self.n_rows - self.rank):
             return self.low
         return self.high if self.n_rows - self.rank <= slack else None
 
     def cell(self, value: Column) -> Column:
+        """The cell of a value in the next pass."""
         if self.n_rows <= 2**CELL_BITS:
             return value
         return F.shiftright(value, max(0, (self.high - self.low).bit_length() - CELL_BITS))

@@ -31,11 +31,12 @@ def in_order(*columns: str, first: int | None = None) -> Column:
     return F.sort_array(F.collect_list(entry if first is None else F.when(F.col("pos") <= first, entry)))["entry"]
 
 
-def with_position(frame: DataFrame, order: Order, within: str | None = None) -> DataFrame:
+def with_position(frame: DataFrame, order: Order, within: str | None = None, wide: bool = False) -> DataFrame:
     """Number all rows by a total order: `pos` counts from 1, anew for each value of `within`.
 
-    Rows are sorted into ranges, each range numbers its own rows, and the sizes of the ranges
-    before it shift those numbers. `within` must have only a few values.
+    Rows are sorted into ranges and stored. Each range numbers its own rows, and the sizes of the
+    ranges before it shift those numbers. `within` must have only a few values, none of them null.
+    `pos` has 32 bits, and more rows are an error, unless it is to be `wide`.
     """
     group = F.col(within) if within else F.lit(0)
     keys = [within, *order] if within else order
@@ -44,13 +45,20 @@ def with_position(frame: DataFrame, order: Order, within: str | None = None) ->
         .sortWithinPartitions(*keys)
         .withColumns({"_group": group, "_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    last_pos = F.sum("n_rows").over(Window.partitionBy("_group").orderBy("_range"))
-    shifts = (
-        ranges.groupBy("_group", "_range")
-        .agg(F.count("*").alias("n_rows"), F.max("_serial").alias("last_serial"))
-        .select("_group", "_range", (last_pos - F.col("last_serial")).alias("_shift"))
-    )
-    pos = (F.col("_serial") + F.col("_shift")).try_cast("int")
-    checked = F.coalesce(pos, F.raise_error("too many rows to number with 32 bits"))
-    # There is one shift per shuffle partition and group, however many rows there are.
-    return ranges.join(F.broadcast(shifts), ["_group", "_range"]).select(*frame.columns, checked.alias("pos"))
+    # There is one run per shuffle partition or group, however many rows there are.
+    runs = ranges.groupBy("_range", "_group").agg(F.min("_serial").alias("first"), F.count("*")).collect()
+
+    n_before, group_starts = 0, {}
+    shifts = [0] * (1 + max((run["_range"] for run in runs), default=0))
+    for range_no, value, first_serial, n_rows in sorted(runs, key=lambda run: run.first):
+        shifts[range_no] = n_before - first_serial
+        group_starts.setdefault(value, n_before)
+        n_before += n_rows
+
+    # Spark folds this into one constant array, which is quicker to build than one of many literals.
+    shift = F.split(F.lit(" ".join(map(str, shifts))), " ").cast("array<bigint>")[F.col("_range")]
+    starts = (F.when(F.col("_group") == value, start) for value, start in group_starts.items())
+    pos = F.col("_serial") + shift - F.coalesce(*starts, F.lit(0)) + 1
+    if not wide:
+        pos = F.coalesce(pos.try_cast("int"), F.raise_error("too many rows to number with 32 bits"))
+    return ranges.select(*frame.columns, pos.alias("pos"))

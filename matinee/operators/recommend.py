@@ -24,8 +24,9 @@ def _pick_by_dot_product(users: pa.Table, movies: pa.Table, hide: Hide, k: int)
     """
     user_vectors, movie_vectors = matrix(users["features"]), matrix(movies["features"])
     tiny = np.finfo(np.float64).tiny
-    user_screen = (user_vectors / (np.linalg.norm(user_vectors, axis=1, keepdims=True) + tiny)).astype(np.float32)
-    movie_screen = (movie_vectors / (np.linalg.norm(movie_vectors, axis=1).max() + tiny)).T.astype(np.float32, order="C")
+    user_lengths, movie_lengths = (np.linalg.norm(side, axis=1) + tiny for side in (user_vectors, movie_vectors))
+    user_screen = (user_vectors / user_lengths[:, None]).astype(np.float32)
+    movie_screen = (movie_vectors / movie_lengths.max()).T.astype(np.float32, order="C")
     slack = (user_vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
     step = rows_per_block(len(movie_vectors))

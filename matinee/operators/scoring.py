@@ -1,6 +1,6 @@
 """Predicting given ratings with a model, and reports on the errors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from matinee.operators.joins import join_lookup
 from matinee.operators.ranking import with_position
 from matinee.operators.sampling import sample_rows, sample_users
 from matinee.operators.splits import SPLIT_NAMES, Splits
+from matinee.sizes import broadcast_if_small
 from matinee.sources.scratch import materialize
 
 ERROR_COLUMNS = [*PAIR, "title", "rating", "prediction", "abs_error"]
@@ -38,6 +39,12 @@ def predict(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False, cl
     return scored.withColumn("prediction", F.when(F.isnotnull("prediction"), clipped))
 
 
+def narrowed(model: FactorModel, rows: DataFrame) -> FactorModel:
+    """A stored copy of the model for just the users of a few rows, so that scoring them moves no others."""
+    users = broadcast_if_small(rows.select("user_id").distinct())
+    return replace(model, user_factors=materialize(model.user_factors.join(users, "user_id", "left_semi")))
+
+
 def scorable(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """The rows whose user and movie the model knows, found without reading any vector."""
     with_user = join_lookup(pairs, model.user_factors.select("user_id"), "user_id", "left_semi")
@@ -55,13 +62,13 @@ def example_predictions(
 ) -> DataFrame:
     """`prediction_errors` for `n` ratings drawn at random. Only the drawn ones are scored."""
     drawn = materialize(sample_rows(scorable(model, ratings), PAIR, n, seed))
-    return prediction_errors(model.for_users(drawn), drawn, movies, "draw_no")
+    return prediction_errors(narrowed(model, drawn), drawn, movies, "draw_no")
 
 
 def example_users(model: FactorModel, ratings: DataFrame, movies: DataFrame, n: int = 5, seed: int = SEED) -> DataFrame:
     """All scorable ratings of `n` users drawn at random, each user's by falling prediction."""
     users = materialize(sample_users(scorable(model, ratings), n, seed))
-    ranked = with_position(predict(model.for_users(users), ratings), [F.desc("prediction"), "movie_id"], "user_id")
+    ranked = with_position(predict(narrowed(model, users), ratings), [F.desc("prediction"), "movie_id"], "user_id")
     return with_titles(ranked, movies).select(*PAIR, "pos", "title", "rating", "prediction")
 
 
@@ -75,6 +82,7 @@ class HoldoutError:
 
 
 def holdout_error(model: FactorModel, holdout: DataFrame, mean_rating: float | None = None) -> HoldoutError:
+    """Score held-out ratings now. `mean_rating`, usually that of the training set, is the baseline."""
     figures = F.count("*"), rmse(F.col("prediction")), rmse(F.lit(mean_rating))
     return HoldoutError(*predict(model, holdout).agg(*figures).first())
 
@@ -98,9 +106,14 @@ def error_by_month(model: FactorModel, ratings: DataFrame, limit: float = RMSE_L
     """Month by month, the model's RMSE and the share of ratings that it can't score."""
     dated = ratings.withColumn("rating_month", utc_month(F.col("ts"))).filter(F.isnotnull("rating_month"))
     errors = predict(model, dated, keep_unknown=True).groupBy("rating_month").agg(*_error_figures())
-    cold_share = (F.col("n_ratings") - F.col("n_scored")) / F.col("n_ratings")
-    passed = passes_gate("rmse", limit)
-    return errors.select("rating_month", "n_ratings", "n_scored", cold_share.alias("cold_share"), "rmse", passed.alias("passed"))
+    return errors.select(
+        "rating_month",
+        "n_ratings",
+        "n_scored",
+        ((F.col("n_ratings") - F.col("n_scored")) / F.col("n_ratings")).alias("cold_share"),
+        "rmse",
+        passes_gate("rmse", limit).alias("passed"),
+    )
 
 
 def error_by_rarity(model: FactorModel, splits: Splits, rare_below: int = RARE_BELOW) -> DataFrame:
@@ -110,5 +123,6 @@ def error_by_rarity(model: FactorModel, splits: Splits, rare_below: int = RARE_B
     for side in SIDES:
         marked = join_lookup(marked, one_side(frequent, side), f"{side}_id", "left")
         marked = marked.withColumn(f"rare_{side}", F.isnull("n_ratings")).drop("n_ratings")
-    groups = group_by_every(predict(model, marked, keep_unknown=True), rare_user=(False, True), rare_movie=(False, True))
+    scored = predict(model, marked, keep_unknown=True)
+    groups = group_by_every(scored, rare_user=(False, True), rare_movie=(False, True))
     return groups.agg(*_error_figures(), F.avg(F.abs(F.col("rating") - F.col("prediction"))).alias("mean_abs_error"))

@@ -10,7 +10,7 @@ from matinee.defaults import LIST_LENGTH
 from matinee.frames import PAIR, union_all
 from matinee.functions.numeric import ratio
 from matinee.operators.catalog import with_titles
-from matinee.operators.ranking import top_per_group
+from matinee.operators.ranking import in_order, top_per_group
 from matinee.sources.scratch import materialize
 
 # The range of scores that the lookup service promises its callers.
@@ -33,23 +33,53 @@ def served_lists(served: DataFrame, k: int) -> DataFrame:
     return top_per_group(entries, "user_id", [best_first, "movie_id"], k)
 
 
-def audit_lists(served: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per list, its repeats, movies already rated, missing or outdated titles and impossible scores."""
-    in_range = F.col("predicted_rating").between(LOWEST_SCORE, HIGHEST_SCORE)
-    variants = served.groupBy(*PAIR, F.col("title").alias("stored_title")).agg(
-        F.count("*").alias("n_rows"), F.count_if(~in_range).alias("n_bad_score")
+def audit_lists(served: DataFrame, seen: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per list, its repeats, movies already `seen`, missing or outdated titles and impossible scores.
+
+    `seen` may hold a pair any number of times: one aggregate both merges its repeats and finds it
+    among the entries.
+    """
+    entries = with_titles(served.withColumnRenamed("title", "stored_title"), movies).select(
+        *PAIR,
+        F.isnull("title").alias("untitled"),
+        (~F.col("stored_title").eqNullSafe(F.col("title"))).alias("wrong_title"),
+        (~F.col("predicted_rating").between(LOWEST_SCORE, HIGHEST_SCORE)).alias("bad_score"),
+    )
+    mentions = union_all([entries, seen.select(*PAIR, F.lit(True).alias("seen"))])
+    pairs = mentions.groupBy(*PAIR).agg(
+        F.count("untitled").alias("n_rows"),
+        F.bool_or("seen").alias("seen"),
+        F.bool_or("untitled").alias("untitled"),
+        F.count_if("wrong_title").alias("n_wrong_title"),
+        F.count_if("bad_score").alias("n_bad_score"),
+    )
+    listed = pairs.filter(F.col("n_rows") > 0)
+    return listed.groupBy("user_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_movies"),
+        F.count_if("seen").alias("n_seen"),
+        F.count_if("untitled").alias("n_untitled"),
+        F.sum("n_wrong_title").alias("n_wrong_title"),
+        F.sum("n_bad_score").alias("n_bad_score"),
     )
-    n_wrong_title = F.when(F.col("stored_title").eqNullSafe(F.col("title")), 0).otherwise(F.col("n_rows"))
-    checked = with_titles(variants, movies).select(
-        *PAIR, "n_rows", "n_bad_score", n_wrong_title.alias("n_wrong_title"), F.isnull("title").alias("untitled")
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user who has either list, how many movies a switch from `old` to `new` keeps, adds and drops.
+
+    `same_first` tells whether the movie at the top stays.
+    """
+    before, after = (
+        lists.groupBy("user_id").agg(in_order("movie_id")["movie_id"].alias(name))
+        for name, lists in (("old", old), ("new", new))
     )
-    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_wrong_title", "n_bad_score")]
-    pairs = checked.groupBy(*PAIR).agg(*sums, F.bool_or("untitled").alias("untitled"))
-    return (
-        pairs.join(ratings.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
-        .groupBy("user_id")
-        .agg(*sums, F.count("*").alias("n_movies"), F.count("seen").alias("n_seen"), F.count_if("untitled").alias("n_untitled"))
-        .select("user_id", "n_rows", "n_movies", "n_seen", "n_untitled", "n_wrong_title", "n_bad_score")
+    n_kept = F.zeroifnull(F.array_size(F.array_intersect("old", "new")))
+    return before.join(after, "user_id", "full").select(
+        "user_id",
+        n_kept.alias("n_kept"),
+        (F.zeroifnull(F.array_size("new")) - n_kept).alias("n_added"),
+        (F.zeroifnull(F.array_size("old")) - n_kept).alias("n_dropped"),
+        F.col("old")[0].eqNullSafe(F.col("new")[0]).alias("same_first"),
     )
 
 

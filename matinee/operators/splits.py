@@ -26,18 +26,22 @@ class Splits:
     cuts: tuple[int | None, int | None] = (None, None)
 
     def part(self, *names: str) -> DataFrame:
+        """The ratings of the named splits, without their label."""
         return self.labelled.filter(F.col("split_name").isin(*names)).drop("split_name")
 
     @property
     def train(self) -> DataFrame:
+        """What models learn from while they are tuned."""
         return self.part(TRAIN)
 
     @property
     def validation(self) -> DataFrame:
+        """What settings are chosen on."""
         return self.part(VALIDATION)
 
     @property
     def test(self) -> DataFrame:
+        """What the final model is judged on."""
         return self.part(TEST)
 
     @property

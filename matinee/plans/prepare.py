@@ -33,7 +33,9 @@ def _convert(spark: SparkSession, input_dir: str, output_dir: str, name: str) ->
     )
 
 
-def prepare(spark: SparkSession, input_dir: str, output_dir: str, names: tuple[str, ...] = ("ratings", "movies")) -> DataFrame:
+def prepare(
+    spark: SparkSession, input_dir: str, output_dir: str, names: tuple[str, ...] = ("ratings", "movies")
+) -> DataFrame:
     """Write each delivery as the table NAME, and its malformed lines as NAME_malformed.
 
     Nothing is cleaned here, so repeats and impossible ratings stay. Returns the counts per table;

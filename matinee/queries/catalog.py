@@ -26,7 +26,8 @@ def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.top_rated_movies(_votes(spark, data_dir), inputs.movies(spark, data_dir))
 
 
-TOP_RATED_MOVIES_SQL = f"WITH {RANKING} SELECT pos, movie_id, title, n_ratings, mean_rating FROM ranking WHERE pos <= 10"
+TOP_RATED_MOVIES_SQL = f"""
+WITH {RANKING} SELECT pos, movie_id, title, n_ratings, mean_rating FROM ranking WHERE pos <= 10"""
 
 
 def genre_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,16 @@
 """Queries that judge lists and predictors on the newest tenth of the ratings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matinee.defaults import LIKED_FROM, LIST_LENGTH
-from matinee.frames import side_by_side, union_all
+from matinee.defaults import LIKED_FROM, LIST_LENGTH, PUBLISHED_LENGTH
 from matinee.operators import baselines
-from matinee.operators.evaluation import LIST_METRICS
+from matinee.operators.evaluation import LIST_METRICS, Evaluation
 from matinee.operators.served import served_lists
 from matinee.plans.tune import LONG_RUN_K, LONG_RUN_THRESHOLD
 from matinee.queries import inputs
 from matinee.queries.inputs import SERVED, SPLITS, output_folder
 from matinee.queries.recommending import BEST_SCORED
 from matinee.queries.scoring import PASSED, RMSE, SCORED
-from matinee.session import concurrently
 from matinee.sources.exports import write_reports
 from matinee.sources.models import load_model
 from matinee.sources.tables import read_table
@@ -38,8 +33,9 @@ SELECT count(*) AS n_listed_users, avg(precision_at_k) AS precision_at_k, avg(re
 FROM ({USER_METRICS})"""
 
 
-def _served(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return served_lists(read_table(spark, data_dir, "served_recs").drop("title"), k)
+def _served_lists(spark: SparkSession, data_dir: str, evaluation: Evaluation) -> DataFrame:
+    served = read_table(spark, data_dir, "served_recs").drop("title")
+    return served_lists(evaluation.of_evaluable_users(served), LIST_LENGTH)
 
 
 def evaluation_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +53,8 @@ FROM labelled GROUP BY user_id HAVING n_test > 0"""
 
 def topk_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, precision and recall of the served top-10 lists, user by user."""
-    return inputs.evaluation(spark, data_dir).user_metrics(_served(spark, data_dir, LIST_LENGTH))
+    evaluation = inputs.evaluation(spark, data_dir)
+    return evaluation.user_metrics(_served_lists(spark, data_dir, evaluation))
 
 
 TOPK_USER_METRICS_SQL = f"WITH {SPLITS}, {SERVED} {USER_METRICS.format(lists='served WHERE pos <= 10', threshold=4.0)}"
@@ -66,12 +63,7 @@ TOPK_USER_METRICS_SQL = f"WITH {SPLITS}, {SERVED} {USER_METRICS.format(lists='se
 def topk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and coverage of the served lists under both evaluation settings."""
     evaluation = inputs.evaluation(spark, data_dir)
-
-    def measure(k: int, threshold: float) -> DataFrame:
-        figures = side_by_side(evaluation.user_counts(), evaluation.list_metrics(_served(spark, data_dir, k), threshold))
-        return figures.select(F.lit(k).alias("k"), F.lit(threshold).alias("relevance_threshold"), "*")
-
-    return union_all(concurrently(spark, *(partial(measure, *setting) for setting in EVALUATION_SETTINGS)))
+    return evaluation.metrics_by_setting(_served_lists(spark, data_dir, evaluation), EVALUATION_SETTINGS)
 
 
 TOPK_METRICS_SQL = f"WITH {SPLITS}, {SERVED}" + " UNION ALL ".join(
@@ -102,12 +94,31 @@ SELECT 'ALS' AS method_name, 10 AS k, 4.0::DOUBLE AS relevance_threshold,
 FROM ({MEAN_METRICS.format(lists="best", threshold=4.0)})"""
 
 
+def list_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's precision, recall and coverage for every list length from 1 to 50."""
+    return inputs.evaluation(spark, data_dir).metrics_by_length(load_model(spark, data_dir), PUBLISHED_LENGTH)
+
+
+LIST_LENGTH_TRADEOFF_SQL = f"""
+WITH {SPLITS}, {BEST_SCORED.format(k=50, allowed="SEMI JOIN evaluable USING (user_id)")},
+lengths AS (SELECT unnest(range(1, 51))::INT AS k),
+cut AS (SELECT * FROM lengths JOIN best ON pos <= k LEFT JOIN test USING (user_id, movie_id)),
+per_user AS (SELECT k, user_id, count(*) AS n_rec, count(*) FILTER (rating >= 4) AS hits FROM cut GROUP BY ALL),
+liked AS (SELECT user_id, count(*) AS n_rel FROM test WHERE rating >= 4 GROUP BY user_id),
+listed AS (SELECT k, count(DISTINCT movie_id) AS n FROM cut GROUP BY k)
+SELECT k, coalesce(sum(hits), 0)::BIGINT AS n_hits, avg(hits / n_rec) AS precision_at_k,
+    avg(hits / coalesce(n_rel, 1)) AS recall_at_k, coalesce(n, 0) AS n_listed_movies,
+    coalesce(n, 0) / (SELECT greatest(count(DISTINCT movie_id), 1) FROM history) AS coverage_at_k
+FROM lengths LEFT JOIN listed USING (k) LEFT JOIN per_user USING (k) LEFT JOIN liked USING (user_id) GROUP BY k, n"""
+
+
 def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of four predictors made of means, which any trained model should beat."""
     splits = inputs.splits(spark, data_dir)
     return baselines.mean_predictor_errors(splits.history, splits.test)
 
 
+MEAN_PREDICTORS = {"global_mean": "g", "user_mean": "u", "movie_mean": "m", "user_plus_movie": "u + m - g"}
 BIAS_BASELINE_RMSE_SQL = f"""
 WITH {SPLITS}, known AS (
     SELECT rating, u, m, (SELECT avg(rating) FROM history) AS g
@@ -118,7 +129,7 @@ WITH {SPLITS}, known AS (
     f"""
     SELECT '{method}' AS method_name, count(*) AS n_scored, {RMSE}, {PASSED}
     FROM (SELECT rating, {formula} AS prediction FROM known)"""
-    for method, formula in {"global_mean": "g", "user_mean": "u", "movie_mean": "m", "user_plus_movie": "u + m - g"}.items()
+    for method, formula in MEAN_PREDICTORS.items()
 )
 
 

@@ -32,7 +32,9 @@ def _fields_sql(name: str) -> str:
 def _records_sql(name: str) -> str:
     columns = [(column, kind, f"field[{i}]") for i, (column, kind) in enumerate(LAYOUTS[name].types.items(), 1)]
     sound = " AND ".join(f"({value} IS NULL OR {FITS_TYPE[kind].format(value=value)})" for _, kind, value in columns)
-    typed = ", ".join(f"if(malformed, NULL, try_cast({value} AS {kind})) AS {column}" for column, kind, value in columns)
+    typed = ", ".join(
+        f"if(malformed, NULL, try_cast({value} AS {kind})) AS {column}" for column, kind, value in columns
+    )
     return f"""
         SELECT file_name, line_no, {typed}, malformed
         FROM (SELECT *, NOT (fits AND {sound}) AS malformed FROM ({_fields_sql(name)}))"""
@@ -64,10 +66,11 @@ READ_LINKS_CSV_SQL = _records_sql("links")
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type, inferred from all its values, and how many values need which type."""
-    return by_table({
+    reports = {
         f"{name}_csv": infer_csv_types(read_csv_lines(spark, data_dir, name), layout.header)
         for name, layout in LAYOUTS.items()
-    })
+    }
+    return by_table(reports)
 
 
 INFER_CSV_SCHEMA_SQL = " UNION ALL ".join(

@@ -10,6 +10,7 @@ from matinee.sources.tables import read_table
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder for a job's files, or else a new one in scratch space."""
     return output_dir or scratch_folder(spark, "output")
 
 

@@ -7,6 +7,7 @@ from matinee.operators.cleaning import clean_ratings, valid_ratings
 from matinee.operators.fold_in import fold_in_new_users
 from matinee.operators.lookups import on_route
 from matinee.operators.recommend import nest_lists, recommend, recommend_from_shortlist
+from matinee.operators.served import list_changes, served_lists
 from matinee.plans import publish
 from matinee.queries.inputs import CATALOG, CLEAN, IS_VALID, SCORE, SERVED, output_folder
 from matinee.sources.models import load_model
@@ -61,6 +62,19 @@ def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_from_shortlist(load_model(spark, data_dir), PUBLISHED_LENGTH)
 
 
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each user's top 10 would change if the saved model's lists replaced the served ones."""
+    online = served_lists(read_table(spark, data_dir, "served_recs").drop("title"), LIST_LENGTH)
+    return list_changes(online, recommend(load_model(spark, data_dir), LIST_LENGTH))
+
+
+RELEASE_IMPACT_SQL = f"""
+WITH {SERVED}, {BEST_SCORED.format(k=10, allowed="")}
+SELECT user_id, count(online.pos + best.pos)::INT AS n_kept, count(best.pos)::INT - n_kept AS n_added,
+    count(online.pos)::INT - n_kept AS n_dropped, count(*) FILTER (online.pos = 1 AND best.pos = 1) = 1 AS same_first
+FROM (SELECT * FROM served WHERE pos <= 10) AS online FULL JOIN best USING (user_id, movie_id) GROUP BY user_id"""
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored top-10 lists of the users who rated something new, and return all lists."""
     return publish.refresh(spark, data_dir, output_folder(spark, output_dir))

@@ -46,7 +46,8 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_of(inputs.ratings(spark, data_dir), "user_id")
 
 
-USER_ACTIVITY_SQL = f"WITH {CLEAN} SELECT user_id, count(*) AS n_ratings, n_ratings < 5 AS is_rare FROM clean GROUP BY 1"
+USER_ACTIVITY_SQL = f"""
+WITH {CLEAN} SELECT user_id, count(*) AS n_ratings, n_ratings < 5 AS is_rare FROM clean GROUP BY user_id"""
 
 
 def movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def movie_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_of(inputs.ratings(spark, data_dir), "movie_id")
 
 
-MOVIE_ACTIVITY_SQL = f"WITH {CLEAN} SELECT movie_id, count(*) AS n_ratings, n_ratings < 5 AS is_rare FROM clean GROUP BY 1"
+MOVIE_ACTIVITY_SQL = f"""
+WITH {CLEAN} SELECT movie_id, count(*) AS n_ratings, n_ratings < 5 AS is_rare FROM clean GROUP BY movie_id"""
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

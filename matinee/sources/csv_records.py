@@ -32,6 +32,7 @@ class CsvLayout:
 
     @property
     def types(self) -> dict[str, str]:
+        """The columns' types by name, in the order of the fields."""
         return column_types(self.schema)
 
 
@@ -64,10 +65,14 @@ def split_fields(text: Column) -> Column:
     return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
 
 
+def _is_empty(field: Column) -> Column:
+    return field.isin("", '""')
+
+
 def unquote(field: Column) -> Column:
     """A field's value; null if it is empty, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(_is_empty(field), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -82,16 +87,18 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .withColumn("text", line_text())
         .withColumn("fields", F.when(matches(text, pattern), split_fields(text)))
     )
-    values = split.withColumns({name: unquote(F.col("fields")[i]) for i, name in enumerate(layout.types)})
+    fields = {name: unquote(F.col("fields")[i]) for i, name in enumerate(layout.types)}
+    typed = split.withColumns({name: fields[name].try_cast(kind) for name, kind in layout.types.items()})
 
-    malformed = F.col("fields").isNull()
-    for name, kind in layout.types.items():
+    # The pattern lets any number of digits pass; a cast that fails means there were too many.
+    malformed = F.isnull("fields")
+    for i, (name, kind) in enumerate(layout.types.items()):
         if kind == "bigint":
-            malformed |= F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()
-    return values.withColumn("malformed", malformed).select(
+            malformed |= F.isnull(name) & ~_is_empty(F.col("fields")[i])
+    return typed.withColumn("malformed", malformed).select(
         "file_name",
         "line_no",
-        *(F.when(~F.col("malformed"), F.col(name).try_cast(kind)).alias(name) for name, kind in layout.types.items()),
+        *(F.when(~F.col("malformed"), F.col(name)).alias(name) for name in layout.types),
         "malformed",
         F.when(F.col("malformed"), text).alias("bad_line"),
     )

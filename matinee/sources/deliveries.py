@@ -23,10 +23,12 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     because a cluster that has gained or lost executors would split the files differently.
     """
     text = spark.read.text([literal_pattern(path) for path in paths], lineSep="\n")
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_name").alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),

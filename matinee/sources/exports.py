@@ -39,10 +39,12 @@ def write_reports(spark: SparkSession, folder: str, reports: dict[str, DataFrame
 
 
 def write_json(spark: SparkSession, path: str, record: dict) -> None:
+    """Write one record as a JSON file, replacing an earlier one."""
     write_text(spark, path, json.dumps(record, indent=2) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
+    """Read what `write_json` wrote."""
     return json.loads(read_text(spark, path))
 
 
@@ -58,5 +60,6 @@ def write_rmse(spark: SparkSession, folder: str, rmse: float | None) -> None:
 
 
 def read_rmse(spark: SparkSession, folder: str) -> float | None:
+    """The RMSE stored in a folder; None if it could not be measured."""
     text = read_text(spark, join(folder, RMSE_FILE)).strip()
     return float(text) if text else None

@@ -17,6 +17,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 

@@ -79,9 +79,11 @@ class ModelVersions:
     root: str
 
     def model_folder(self, version: str) -> str:
+        """Where a version's model lies."""
         return join(self.root, "models", version)
 
     def report_folder(self, version: str) -> str:
+        """Where the reports of the run that made a version lie."""
         return join(self.root, "runs", version)
 
     def add(self, model: FactorModel) -> str:
@@ -91,6 +93,7 @@ class ModelVersions:
         return version
 
     def load(self, version: str) -> FactorModel:
+        """Open a version's model."""
         return load_model(self.spark, self.model_folder(version))
 
     def promote(self, version: str) -> None:

@@ -13,10 +13,12 @@ def _resolve(root: str, source: str, known: dict[str, str]) -> str:
 
 
 def raw_folder(root: str, source: str) -> str:
+    """The folder of a raw source; any other name is an error."""
     return _resolve(root, source, RAW_SOURCES)
 
 
 def processed_folder(root: str, source: str) -> str:
+    """The folder of a processed source; any other name is an error."""
     return _resolve(root, source, PROCESSED_SOURCES)
 
 

@@ -41,6 +41,7 @@ def column_types(schema: str) -> dict[str, str]:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the named table lies in a folder."""
     return join(folder, f"{name}.parquet")
 
 

@@ -61,24 +61,26 @@ class LiveModel:
         if self.lists.next_version() == 0:
             self.ratings.replace(history, 0)
             self._install(start, 0)
-            self._publish(self.model(), self.ratings.read(), 0, "initial")
+            self._publish(self.ratings.read(), 0, "initial")
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of raw ratings, which makes the next version of every table."""
         version = batch_id + 1
-        model = self.model(before=version)
         changes = merge_ratings(self.ratings, batch, version)
-        ratings = self.ratings.read()
+        users = materialize(changes.select("user_id").distinct())
+        model, ratings = self.model(version, users), self.ratings.read()
         if self._has_drifted(model, changes, version):
             self._install(TrainingSet.of(ratings).fit(self.policy.params), version)
-            self._publish(self.model(), ratings, version, "retrained")
+            self._publish(ratings, version, "retrained")
         else:
-            users = materialize(changes.select("user_id").distinct())
             theirs = materialize(join_lookup(ratings, users, "user_id", "left_semi"))
-            self.users.upsert(fold_in(model, theirs, self.policy.params.reg_param), version)
-            self._publish(self.model().for_users(users), theirs, version, "folded_in", users)
+            self.users.upsert(materialize(fold_in(model, theirs, self.policy.params.reg_param)), version)
+            self._publish(theirs, version, "folded_in", users)
 
-    def model(self, before: int | None = None) -> FactorModel:
-        return FactorModel(self.users.read(before), self.movies.read(before), self.policy.params.als_rank)
+    def model(self, before: int | None = None, users: DataFrame | None = None) -> FactorModel:
+        """The model as it is or was `before` a version, for everyone or for just some `users`."""
+        user_factors = self.users.read(before) if users is None else materialize(self.users.lookup(users, before))
+        return FactorModel(user_factors, self.movies.read(before), self.policy.params.als_rank)
 
     def _install(self, model: FactorModel, version: int) -> None:
         self.users.replace(model.user_factors, version)
@@ -97,12 +99,11 @@ class LiveModel:
         self.checks.upsert(literal_rows(self.spark, [check], CHECKS), version)
         return drifted
 
-    def _publish(self, model: FactorModel, seen: DataFrame, version: int, reason: str, users: DataFrame | None = None) -> None:
+    def _publish(self, seen: DataFrame, version: int, reason: str, users: DataFrame | None = None) -> None:
         """Write the lists that differ from the stored ones, among those of `users` or of everyone."""
-        fresh = nest_lists(recommend(model, self.policy.k, seen), "movie_id", "score")
-        stored = self.lists.read(before=version).select("user_id", F.col("recommendations").alias("stored"))
-        if users is not None:
-            stored = stored.join(users, "user_id", "left_semi")
+        fresh = nest_lists(recommend(self.model(users=users), self.policy.k, seen), "movie_id", "score")
+        earlier = self.lists.read(version) if users is None else self.lists.lookup(users, version)
+        stored = earlier.select("user_id", F.col("recommendations").alias("stored"))
         changed = fresh.join(stored, "user_id", "full").filter(~F.col("recommendations").eqNullSafe(F.col("stored")))
         self.lists.upsert(changed.withColumns({"version": F.lit(version), "reason": F.lit(reason)}), version)
 

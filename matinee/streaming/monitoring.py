@@ -10,7 +10,7 @@ from matinee.frames import PAIR
 from matinee.functions.numeric import passes_gate, squared_error
 from matinee.model import FactorModel
 from matinee.operators.cleaning import valid_ratings
-from matinee.operators.scoring import predict
+from matinee.operators.scoring import narrowed, predict
 from matinee.sources.keyed_table import KeyedTable
 from matinee.streaming.runner import run_stream
 
@@ -24,12 +24,11 @@ def track_model_error(
     days = KeyedTable(ratings.sparkSession, join(output_dir, "daily_errors"), DAILY_ERRORS, ("received_day",))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        # Every copy of a row counts, but is joined and scored only once.
-        scored = predict(model, batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")), keep_unknown=True)
+        scored = predict(narrowed(model, batch), batch, keep_unknown=True)
         sums = scored.groupBy("received_day").agg(
-            F.sum("copies").alias("n_ratings"),
-            F.sum(F.when(F.isnotnull("prediction"), F.col("copies")).otherwise(0)).alias("n_scored"),
-            F.sum(F.col("copies") * squared_error(F.col("prediction"))).alias("squared_errors"),
+            F.count("*").alias("n_ratings"),
+            F.count("prediction").alias("n_scored"),
+            F.sum(squared_error(F.col("prediction"))).alias("squared_errors"),
         )
         days.add(sums, batch_id)
 

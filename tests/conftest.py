@@ -24,20 +24,32 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcast(spark):
-    """Make every lookup too large to broadcast, and every shuffle too large to merge, as on big data."""
-    settings = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def without_broadcast(configure):
+    """Make every lookup too large to broadcast, and every shuffle too large to merge, as on big data."""
+    configure(
+        {
+            BROADCAST_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

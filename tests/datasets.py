@@ -44,11 +44,11 @@ ODD_TITLES = [
     "#comment",
     "null",
     "title",
-    "﻿Marked",
+    "\N{BYTE ORDER MARK}Marked",
     "Nul\0Inside",
     "～ sorts before an emoji by code point",
     "🎬" * 45,
-    "é" * 30,
+    "e\N{COMBINING ACUTE ACCENT}" * 30,
     "Long " * 2000 + "(1950)",
 ]
 
@@ -71,23 +71,25 @@ def numbered(file_name: str, lines: list[str]) -> list[tuple]:
 
 def awkward_csv() -> dict[str, list[tuple]]:
     ratings = [
-        "﻿userId,movieId,rating,timestamp",
+        "\N{BYTE ORDER MARK}userId,movieId,rating,timestamp",
         *["1,2,3.5,100", "1,2,3.5,100\r", "1,2,3.5,100\r\r", "", "\r", " ", ",,,", '"","","",""', '"7","8","4.0","9"'],
         *[f"{GREATEST},{LEAST},-1,-0", f"{GREATEST + 1},1,1,1", f"1,1,1,{LEAST - 1}", "0" * 30 + "5,2,05.50,3"],
         *["2147483647,2147483648,4,-2147483649", "1,2,NaN,3", "1,2,3,5,4", "1,2,3.,4", "1,2,.5,4", "1,2,1e0,4"],
         *[" 1,2,3,4", "+1,2,3,4", "1.0,2,3,4", "１,2,3,4", '"1,2,3,4', '1",2,3,4', '"1"2,2,3,4', '"1,5",2,3,4', "1,2,3"],
         *["userId,movieId,rating,timestamp", "1,2,3,2019-03-07", "1,2,3,4 ", "1," * 5000, "-,2,3,4"],
     ]
-    rated = [f"{user},{movie},{(user * movie) % 10 / 2 + 0.5},{user}" for user in range(20, 32) for movie in range(1, 9)]
+    rated = [f"{user},{movie},{user * movie % 10 / 2 + 0.5},{user}" for user in range(20, 32) for movie in range(1, 9)]
     movies = [
         "movieId,title,genres\r",
-        *['1,"Errand, The (2001)",Drama|Heist', '2,"""Go"", She Said",', '3,Back\\slash\\,"a\\"', ",No Id,x", '4,"",""'],
-        *["5,  spaced  , y \r", '6,"Unclosed,Drama', '7,Mid"dle,Drama', '8,"a"b,Drama', "9,Too,Many,Fields", "x,Text Id,g"],
+        *['1,"Errand, The (2001)",Drama|Heist', '2,"""Go"", She Said",', '3,Back\\slash\\,"a\\"'],
+        *[",No Id,x", '4,"",""', "5,  spaced  , y \r", '6,"Unclosed,Drama', '7,Mid"dle,Drama', '8,"a"b,Drama'],
+        *["9,Too,Many,Fields", "x,Text Id,g"],
         *['10,"Return\rInside",g', "11,🎬 λ,g", '12,"' + 'long ""quoted"", ' * 3000 + '",g', '13,"""",","', "1,Again,g"],
     ]
     links = ["movieId,imdbId,tmdbId", "1,0000123,007", '"2","0,1",', ",,", "3,tt1, 4", "x,1,2", "4,1", "1,0000123,007"]
+    header = ratings[0]
     return {
-        "ratings_csv": numbered("a.csv", ratings) + numbered("b.csv", [ratings[0]]) + numbered("c.csv", [ratings[0], *rated]),
+        "ratings_csv": numbered("a.csv", ratings) + numbered("b.csv", [header]) + numbered("c.csv", [header, *rated]),
         "movies_csv": numbered("m.csv", movies),
         "links_csv": numbered("l.csv", links),
     }
@@ -119,7 +121,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ratings = [rating(draw.choice(users), draw.choice(movies[: draw.choice([12, 40, 130])])) for _ in range(900)]
     ratings += [rating(hot_user, movie) for movie in movies[:-6] * 2]
     ratings += [rating(user, movie) for user in users[:75] for movie in (hot_movie, *movies[30:44])]
-    ratings += [rating(500 + i // 2, draw.choice(movies)) for i in range(30)] + [rating(users[7], 900 + i) for i in range(9)]
+    ratings += [rating(500 + i // 2, draw.choice(movies)) for i in range(30)]
+    ratings += [rating(users[7], 900 + i) for i in range(9)]
     ratings += [(users[8], hot_movie, 4.0, 1_500_000_000)] * 800
     delivered = [rating(draw.choice(users + [700, 701, 702] * 9), draw.choice(movies)) for _ in range(400)]
     delivered += draw.sample(ratings, 60) + [(hot_user, movie, 3.0, 1) for movie in movies]

@@ -21,7 +21,7 @@ from tests.support import as_tuples, assert_same_rows, frame
 @pytest.fixture
 def skewed_facts(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 100 != 1, F.col("id") % 5000)
-    return spark.range(60_000).select("id", key.alias("key"))
+    return spark.range(60_000, numPartitions=8).select("id", key.alias("key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -32,9 +32,10 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed_facts, withou
     assert_same_rows(join(skewed_facts, lookup, how), skewed_facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, skewed_facts, without_broadcast):
-    lookup = spark.range(5000).select(F.col("id").alias("key"))
-    joined = LookupJoin.choose(skewed_facts, lookup, "key")(skewed_facts, lookup)
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "equal rows"])
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, skewed_facts, without_broadcast, columns):
+    facts, lookup = skewed_facts.select(*columns), spark.range(5000).select(F.col("id").alias("key"))
+    joined = LookupJoin.choose(facts, lookup, "key")(facts, lookup)
     per_task = joined.select("key", F.spark_partition_id().alias("task")).filter("key = 7").groupBy("task").count()
     assert max(row["count"] for row in per_task.collect()) < 20_000 / 2
 

@@ -64,16 +64,26 @@ def test_the_random_split_is_fair_to_every_kind_of_row(spark, medium_dir):
         assert abs(sum(row[4] == "train" for row in group) - 0.8 * len(group)) <= 2 * sqrt(len(group)) + 1
 
 
-def test_splits_and_samples_follow_the_seed_and_not_the_layout(spark, small_dir):
+@pytest.mark.parametrize(
+    "draw",
+    [
+        lambda rows, seed: split_at_random(rows, seed=seed).labelled,
+        lambda rows, seed: sample_rows(rows, PAIR, 20, seed),
+    ],
+    ids=["split", "sample"],
+)
+def test_draws_follow_the_seed_and_not_the_layout(spark, small_dir, draw):
     ratings = inputs.stored_ratings(spark, small_dir)
-    for draw in (lambda rows, seed: split_at_random(rows, seed=seed).labelled, lambda rows, seed: sample_rows(rows, PAIR, 20, seed)):
-        first, relaid, reseeded = (sorted(as_tuples(draw(ratings.repartition(n), seed))) for n, seed in ((1, 42), (7, 42), (1, 43)))
-        assert first == relaid != reseeded
+    first, relaid, reseeded = (
+        sorted(as_tuples(draw(ratings.repartition(n), seed))) for n, seed in ((1, 42), (7, 42), (1, 43))
+    )
+    assert first == relaid != reseeded
 
 
 def test_approximate_cuts_describe_the_written_splits(spark, data_dir, tmp_path):
     times = [ts for (ts,) in sql_rows(data_dir, f"WITH {CLEAN} SELECT ts FROM clean ORDER BY ts")]
-    report = {row.split_name: row for row in splitting.explore_and_split_large(spark, data_dir, str(tmp_path)).collect()}
+    periods = splitting.explore_and_split_large(spark, data_dir, str(tmp_path))
+    report = {row.split_name: row for row in periods.collect()}
     n, start = len(times), 0
     for name, share in (("train", 0.8), ("validation", 0.9), ("test", None)):
         cut = report[name].upper_cut
@@ -83,7 +93,8 @@ def test_approximate_cuts_describe_the_written_splits(spark, data_dir, tmp_path)
             assert times.index(cut) <= (share + 0.001) * n + 1 and end >= (share - 0.001) * n - 1
         part, start = times[start:end], end
         assert sorted(row.ts for row in spark.read.parquet(str(tmp_path / "splits" / name)).collect()) == part
-        assert report[name][2:] == (len(part), len(part) / max(n, 1), min(part, default=None), max(part, default=None), n)
+        period = min(part, default=None), max(part, default=None)
+        assert report[name][2:] == (len(part), len(part) / max(n, 1), *period, n)
 
 
 def test_example_predictions_are_scored_test_ratings(spark, data_dir):

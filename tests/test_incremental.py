@@ -76,6 +76,25 @@ def test_ingested_lines_are_stored_exactly_once(spark, tmp_path, monkeypatch):
     assert_same_rows(aside.select("file_name", "line_no"), [row[:2] for row in records if row[6]])
 
 
+@pytest.mark.parametrize("place", ["ratings_{} of 2+.csv", "ratings.csv/part{}"])
+def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path, place):
+    expected = []
+    for number in (1, 2):
+        path = tmp_path / "data" / place.format(number)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"userId,movieId,rating,timestamp\n1,2,3.5,{number}\n\nbroken\n")
+        expected.append((path.name, 2, 1, 1, number))
+        assert_same_rows(streams.stream_csv_ingest(spark, str(tmp_path / "data"), str(tmp_path / "output")), expected)
+    aside = spark.read.parquet(str(tmp_path / "output" / "ratings_malformed.parquet"))
+    assert_same_rows(aside.drop("batch"), [(name, 4, "broken") for name, *_ in expected])
+
+
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, empty_dir):
+    before = spark.conf.getAll
+    streams.stream_clean_ratings(spark, empty_dir)
+    assert spark.conf.getAll == before
+
+
 def test_a_merge_can_stop_and_be_repeated(spark, awkward_dir, tmp_path, monkeypatch):
     expected = sql_rows(awkward_dir, cleaning.MERGE_NEW_RATINGS_SQL)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
@@ -102,8 +121,8 @@ def follow(spark, tmp_path: Path, policy: UpdatePolicy, monkeypatch):
     data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
 
     def catch_up():
-        stream = stream_table(spark, data_dir, "new_ratings")
-        return keep_model_fresh(stream, inputs.ratings(spark, data_dir), load_model(spark, data_dir), output_dir, policy=policy)
+        stream, history = stream_table(spark, data_dir, "new_ratings"), inputs.ratings(spark, data_dir)
+        return keep_model_fresh(stream, history, load_model(spark, data_dir), output_dir, policy=policy)
 
     for number in deliveries(tmp_path / "data", "new_ratings", 3):
         if number == 1:
@@ -121,14 +140,16 @@ def follow(spark, tmp_path: Path, policy: UpdatePolicy, monkeypatch):
 def test_without_drift_only_the_users_who_rated_are_renewed(spark, tmp_path, monkeypatch):
     live, lists = follow(spark, tmp_path, UpdatePolicy(rmse_limit=99.0), monkeypatch)
     start = load_model(spark, str(tmp_path / "data"))
-    active = {row[0] for row in sql_rows(str(tmp_path / "data"), cleaning.MERGE_NEW_RATINGS_SQL) if row[4] != "unchanged"}
+    merged = sql_rows(str(tmp_path / "data"), cleaning.MERGE_NEW_RATINGS_SQL)
+    active = {row[0] for row in merged if row[4] != "unchanged"}
     refitted = vectors(fold_in(start, live.ratings.read()).select("user_id", "features"))
     expected = vectors(start.user_factors) | {user: refitted[user] for user in active & refitted.keys()}
 
     current = vectors(live.model().user_factors)
-    assert current.keys() == expected.keys() and all(np.allclose(current[user], expected[user], atol=1e-5) for user in current)
+    assert current.keys() == expected.keys()
+    assert all(np.allclose(current[user], expected[user], atol=1e-5) for user in current)
     assert_same_rows(live.model().movie_factors, start.movie_factors)
-    assert all((reason == "folded_in") == (user in active) for user, reason in as_tuples(lists.select("user_id", "reason")))
+    assert all((row.reason == "folded_in") == (row.user_id in active) for row in lists.collect())
 
 
 def test_drift_over_several_small_batches_retrains_the_model(spark, tmp_path, monkeypatch):

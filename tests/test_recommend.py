@@ -77,7 +77,9 @@ def test_the_pilot_grows_when_tastes_have_little_in_common(spark):
     assert share_among_the_best(model, recommend_from_shortlist(model, 10, pilot_size=50), 10) >= 0.95
 
 
-@pytest.mark.parametrize("data, movies_per_chunk", [("medium_dir", 16_384), ("awkward_dir", 16_384), ("awkward_dir", 60)])
+@pytest.mark.parametrize(
+    "data, movies_per_chunk", [("medium_dir", 16_384), ("awkward_dir", 16_384), ("awkward_dir", 60)]
+)
 def test_folded_in_vectors_attain_the_least_loss(spark, request, monkeypatch, data, movies_per_chunk):
     monkeypatch.setattr(fold_in, "MOVIES_PER_CHUNK", movies_per_chunk)
     data_dir = request.getfixturevalue(data)
@@ -104,7 +106,7 @@ def test_folded_in_vectors_attain_the_least_loss(spark, request, monkeypatch, da
     ],
     ids=["factors", "genres"],
 )
-def test_a_catalogue_in_many_shards_gives_the_same_lists(spark, awkward_dir, without_broadcast, monkeypatch, query, statement):
+def test_a_sharded_catalogue_gives_the_same_lists(spark, awkward_dir, without_broadcast, monkeypatch, query, statement):
     monkeypatch.setattr(matching, "SHARD_BYTES", 2500)
     monkeypatch.setattr(matching, "USERS_PER_BLOCK", 30)
     assert_same_rows(query(spark, awkward_dir), sql(awkward_dir, statement))
@@ -114,14 +116,16 @@ def test_a_catalogue_in_many_shards_gives_the_same_lists(spark, awkward_dir, wit
 def test_shared_fans_add_up_over_many_tiles(spark, awkward_dir, monkeypatch, likes_per_tile):
     monkeypatch.setattr(also_liked, "MOVIES_PER_BLOCK", 30)
     monkeypatch.setattr(also_liked, "LIKES_PER_TILE", likes_per_tile)
-    assert_same_rows(alternatives.also_liked_movies(spark, awkward_dir), sql(awkward_dir, alternatives.ALSO_LIKED_MOVIES_SQL))
+    expected = sql(awkward_dir, alternatives.ALSO_LIKED_MOVIES_SQL)
+    assert_same_rows(alternatives.also_liked_movies(spark, awkward_dir), expected)
 
 
 def test_a_common_ranking_is_followed_as_deep_as_a_user_needs(spark, monkeypatch):
     monkeypatch.setattr(baselines, "PLACES_PER_CHUNK", 16)
     ranking = frame(spark, [(place, -place) for place in range(1, 101)], "pos int, movie_id bigint")
     users = frame(spark, [(1,), (2,), (3,)], "user_id bigint")
-    pairs = [(2, -place) for place in range(1, 101) if place not in (16, 17, 100)] + [(3, -place) for place in range(1, 101)]
+    pairs = [(2, -place) for place in range(1, 101) if place not in (16, 17, 100)]
+    pairs += [(3, -place) for place in range(1, 101)]
     lists = baselines.first_unseen(ranking, users, frame(spark, pairs, "user_id bigint, movie_id bigint"), 4)
     assert lists_by_user(lists, "movie_id") == {1: [(-1,), (-2,), (-3,), (-4,)], 2: [(-16,), (-17,), (-100,)]}
 

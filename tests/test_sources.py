@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from matinee.plans.prepare import prepare
 from matinee.queries import ingestion, serving
@@ -26,15 +25,14 @@ def write_lines(path: Path, lines: list[str]) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
-def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
-    files = {f"ratings_{n}.csv": ["header", "", "odd\rline\r", *(f"{n},{i},4.0,{i}" for i in range(n))] for n in (5, 4000)}
+def test_line_numbers_hold_however_large_files_are_split(spark, configure, tmp_path):
+    start = ["header", "", "odd\rline\r"]
+    files = {f"ratings_{n}.csv": start + [f"{n},{i},4.0,{i}" for i in range(n)] for n in (5, 4000)}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
-        found = as_tuples(read_csv_lines(spark, str(tmp_path), "ratings"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    found = read_csv_lines(spark, str(tmp_path), "ratings")
+    configure({"spark.sql.files.maxPartitionBytes": "7000"})
     assert_same_rows(found, [row for name, lines in files.items() for row in datasets.numbered(name, lines)])
 
 
@@ -44,7 +42,8 @@ def test_csv_files_and_their_line_table_give_the_same_records(spark, awkward_dir
 
 
 def test_prepare_keeps_malformed_lines_aside_and_goes_on_without_an_input(spark, tmp_path, caplog):
-    write_lines(tmp_path / "in" / "ratings.csv", ["userId,movieId,rating,timestamp", "1,2,9.5,", "", "1,x,4,5", '"3",2,4,5'])
+    lines = ["userId,movieId,rating,timestamp", "1,2,9.5,", "", "1,x,4,5", '"3",2,4,5']
+    write_lines(tmp_path / "in" / "ratings.csv", lines)
     output = str(tmp_path / "out")
     for _ in range(2):
         counts = prepare(spark, str(tmp_path / "in"), output)
@@ -66,6 +65,18 @@ def test_missing_inputs_are_all_named(spark, tmp_path):
         serving.lookup_recommendations(spark, folder)
 
 
+def test_tables_under_header_names_and_narrow_types_are_read(spark, tmp_path):
+    converted = frame(spark, [(7, 1, 2, 3.5)], "timestamp int, userId int, movieId int, rating float")
+    converted.write.parquet(str(tmp_path / "ratings.parquet"))
+    assert as_tuples(read_table(spark, str(tmp_path), "ratings")) == [(1, 2, 3.5, 7)]
+
+
+def test_a_table_without_its_columns_is_refused(spark, tmp_path):
+    frame(spark, [(1, 3.5)], "user_id bigint, rating double").write.parquet(str(tmp_path / "ratings.parquet"))
+    with pytest.raises(MissingInputError, match="no column movie_id, ts in"):
+        read_table(spark, str(tmp_path), "ratings")
+
+
 def test_only_known_sources_resolve():
     assert named.processed_folder("/data", named.processed_source("raw_big")) == "/data/processed/big"
     with pytest.raises(ValueError, match="processed_small or processed_big"):
@@ -115,6 +126,8 @@ def test_a_keyed_table_keeps_its_history_through_compaction(spark, totals):
         states.append(states[-1] | {key: states[-1].get(key, 0) + n for key, n in increments.items()})
     for version, state in enumerate(states):
         assert dict(as_tuples(totals.read(before=version))) == state
+    wanted = frame(spark, [(0,), (0,), (101,), (104,), (999,)], "key bigint")
+    assert dict(as_tuples(totals.lookup(wanted, before=6))) == {0: 20, 101: 1, 104: 1}
     assert [int(Path(folder).name.split("-")[0]) for folder in totals.superseded()] == [0, 1, 2]
 
 
@@ -123,7 +136,7 @@ def test_a_keyed_table_ignores_replayed_and_unfinished_writes(spark, totals):
     totals.add(one, 0)
     totals.add(one, 0)
     with pytest.raises(PySparkException):
-        totals.upsert(spark.range(5).select(F.col("id").alias("key"), F.raise_error("stop").cast("bigint").alias("total")), 1)
+        totals.upsert(spark.range(5).selectExpr("id AS key", "bigint(raise_error('stop')) AS total"), 1)
     assert as_tuples(totals.read()) == [(1, 1)]
     totals.add(one, 1)
     assert as_tuples(totals.read()) == [(1, 2)]
