@@ -1,21 +1,55 @@
 """Picking the best columns of each row of a score matrix without sorting the rows."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
+from matinee.kernels.arrays import ranges
+
+# The score of an excluded cell, among scores that lie between -1 and 1.
+HIDDEN = -2.0
+
+# Winners, a few rows at a time, as their rows, positions from 1, columns and scores.
+Picks = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Exclusions(NamedTuple):
+    """The cells of a matrix that may not be picked, ordered by row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+
+    def hide(self, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Overwrite the excluded cells of a block that holds the first columns of the given rows."""
+        starts = np.searchsorted(self.rows, rows)
+        owners, at = ranges(starts, np.searchsorted(self.rows, rows, side="right") - starts)
+        columns = self.columns[at]
+        in_block = columns < scores.shape[1]
+        scores[owners[in_block], columns[in_block]] = HIDDEN
+        return scores
+
+
+def bar_for_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that its `k` best are sure to reach and few others do.
+
+    It is the k-th highest of the peaks of some stripes, which is much cheaper than the k-th highest score.
+    """
+    n_rows, width = scores.shape
+    if width < k:
+        return np.full(n_rows, -np.inf, scores.dtype)
+    n_stripes = min(width, 4 * k + 128)
+    peaks = scores[:, : width - width % n_stripes].reshape(n_rows, -1, n_stripes).max(axis=1)
+    return np.partition(peaks, -k, axis=1)[:, -k]
+
 
 def contenders(scores: np.ndarray, k: int, above: float, slack: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of a few scores, among them each row's `k` best that exceed `above`.
 
-    Scores within `slack` of those are included too. The k-th highest of the peaks of 8k stripes
-    is a cheap bar that the k best are sure to reach and few others do.
+    Scores within `slack` of those are included too.
     """
-    n_rows, width = scores.shape
-    bar = np.full(n_rows, np.nextafter(scores.dtype.type(above), np.inf), scores.dtype)
-    if width > k:
-        n_stripes = min(width, 8 * k + 128)
-        peaks = scores[:, : width - width % n_stripes].reshape(n_rows, -1, n_stripes).max(axis=1)
-        bar = np.maximum(bar, np.partition(peaks, -k, axis=1)[:, -k] - slack)
-    return np.divmod(np.flatnonzero(scores >= bar[:, None]), width)
+    bar = np.maximum(bar_for_best(scores, k) - slack, np.nextafter(scores.dtype.type(above), np.inf))
+    return np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
 
 
 def first_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

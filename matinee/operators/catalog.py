@@ -11,15 +11,22 @@ from matinee.defaults import MIN_VOTES
 from matinee.frames import union_all
 from matinee.functions.numeric import nine_decimals
 from matinee.functions.text import display_title, genre_pieces, genre_set, release_year
-from matinee.operators.joins import join_lookup
+from matinee.operators.joins import LookupJoin
 from matinee.operators.ranking import top_rows, with_position
+from matinee.sizes import fits_broadcast
+from matinee.sources.scratch import materialize
 
 RANKING_COLUMNS = ["movie_id", "title", "n_ratings", "mean_rating"]
 
 
 def with_titles(frame: DataFrame, movies: DataFrame) -> DataFrame:
     """Add each movie's `title`; a movie outside the catalogue keeps its rows and gets null."""
-    return join_lookup(frame, movies.select("movie_id", "title"), "movie_id", "left")
+    titles = movies.select("movie_id", "title")
+    if fits_broadcast(titles):
+        return frame.join(F.broadcast(titles), "movie_id", "left")
+    # Titles come last, after the costly work, which the search for hot movies must not repeat.
+    stored = materialize(frame)
+    return LookupJoin.salted(stored, "movie_id")(stored, titles, "left")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

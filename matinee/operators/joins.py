@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import SEED
+from matinee.session import shuffle_partitions
 from matinee.sizes import fits_broadcast
 
 SALT = "_salt"
@@ -42,7 +43,7 @@ class LookupJoin:
     @classmethod
     def salted(cls, facts: DataFrame, key: str) -> "LookupJoin":
         """The join for a lookup that is known to be large."""
-        n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = shuffle_partitions(facts.sparkSession)
         return cls(key, broadcast=False, hot=tuple(hot_keys(facts, key, n_tasks)), n_salts=n_tasks)
 
     def __call__(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -62,6 +63,7 @@ class LookupJoin:
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a lookup with few rows per key.
 
-    The lookup is computed once more to be measured, so a costly one should be materialized.
+    The lookup is computed once more to be measured, so a costly one should be materialized. If it
+    is too large to broadcast, the keys of `facts` are computed once more too, to find the hot ones.
     """
     return LookupJoin.choose(facts, lookup, key)(facts, lookup, how)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from matinee.frames import PAIR, n_parts, one_task_each
 from matinee.functions.numeric import bucket, each_bucket
-from matinee.kernels.arrays import list_items, rows_between
+from matinee.kernels.arrays import list_items
+from matinee.kernels.selection import Exclusions, Picks
 from matinee.operators.joins import join_lookup
 from matinee.operators.ranking import top_per_group
+from matinee.session import shuffle_partitions
 from matinee.sizes import fits_broadcast, measured_bytes
 from matinee.sources.scratch import materialize
 
@@ -26,29 +28,22 @@ USERS_PER_BLOCK = 50_000
 LIST_SCHEMA = "user_id bigint, pos int, movie_id bigint, score double"
 LIST_FIELDS = pa.schema({"user_id": pa.int64(), "pos": pa.int32(), "movie_id": pa.int64(), "score": pa.float64()})
 
-# Pickers scale their scores to lie between -1 and 1. hide(scores, first_row) sets those of the
-# movies that a block's users have seen to this value.
-HIDDEN = -2.0
-Hide = Callable[[np.ndarray, int], None]
-# pick(users, movies, hide, k) yields the winners' user rows, positions, movie rows and scores.
-Picks = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-Picker = Callable[[pa.Table, pa.Table, Hide, int], Picks]
+# pick(users, movies, seen, k) finds the winners in the matrix of users by movies.
+Picker = Callable[[pa.Table, pa.Table, Exclusions, int], Picks]
 
 
 def _match_block(users: pa.Table, movies: pa.Table, pick: Picker, k: int) -> pa.Table:
+    """The lists of a block of users, in the users' order."""
     if users.num_rows == 0 or movies.num_rows == 0:
         return LIST_FIELDS.empty_table()
     movies = movies.sort_by("movie_id")
     movie_ids = movies["movie_id"].to_numpy()
     seen_rows, seen_ids = list_items(users["seen"])
-    seen_columns = np.searchsorted(movie_ids, seen_ids)
+    seen = Exclusions(seen_rows, np.searchsorted(movie_ids, seen_ids))
 
-    def hide(scores: np.ndarray, first_row: int) -> None:
-        part = rows_between(seen_rows, first_row, len(scores))
-        scores[seen_rows[part] - first_row, seen_columns[part]] = HIDDEN
-
-    rows, positions, columns, scores = map(np.concatenate, zip(*pick(users, movies, hide, k)))
-    return pa.table([users["user_id"].to_numpy()[rows], positions, movie_ids[columns], scores], LIST_FIELDS)
+    rows, positions, columns, scores = map(np.concatenate, zip(*pick(users, movies, seen, k)))
+    lists = pa.table([users["user_id"].to_numpy()[rows], positions, movie_ids[columns], scores], LIST_FIELDS)
+    return lists.take(np.argsort(rows, kind="stable"))
 
 
 def _with_seen(users: DataFrame, seen: DataFrame | None, *keys: str) -> DataFrame:
@@ -67,10 +62,10 @@ def _match_broadcast(users: DataFrame, movies: DataFrame, seen: DataFrame | None
 
     if seen is not None:
         seen = seen.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
-    # Scoring a user costs far more than moving one. Lists that leave in order of user also let a
-    # lookup of one user skip most of the table that they are written to.
-    blocks = _with_seen(users.repartition("user_id"), seen, "user_id").sortWithinPartitions("user_id")
-    return blocks.mapInArrow(match, LIST_SCHEMA)
+    # Scoring a user costs far more than moving one, so tasks must not be merged for being small.
+    spread = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+    # Lists in order of user let a later lookup of one user skip most of the table.
+    return _with_seen(spread, seen, "user_id").sortWithinPartitions("user_id").mapInArrow(match, LIST_SCHEMA)
 
 
 def _match_shards(users: DataFrame, movies: DataFrame, seen: DataFrame | None, pick: Picker, k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.frames import group_by_every, union_all
+from matinee.frames import group_by_every, literal_rows, union_all
 from matinee.functions.text import has_text
 from matinee.sources import csv_records as csv
 
@@ -12,8 +12,8 @@ CSV_TYPES = ("int", "bigint", "double", "string")
 
 
 def preview(table: DataFrame, n_rows: int = 10) -> DataFrame:
-    """The first rows by all columns, so the same ones on every run."""
-    return table.orderBy(*(F.asc_nulls_last(name) for name in table.columns)).limit(n_rows)
+    """The first rows as stored, without reading the rest of the table."""
+    return literal_rows(table.sparkSession, (row.asDict() for row in table.take(n_rows)), table.schema)
 
 
 def _is_missing(name: str, data_type: str) -> Column:

@@ -2,41 +2,23 @@
 
 from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import SEED
 from matinee.functions.numeric import uniform
-from matinee.kernels.arrays import matrix, rows_per_block
-from matinee.kernels.selection import contenders, first_per_row
+from matinee.kernels.arrays import matrix
+from matinee.kernels.dense import greatest_products
+from matinee.kernels.selection import Exclusions, Picks
 from matinee.model import FactorModel
-from matinee.operators.matching import HIDDEN, Hide, Picks, best_matches
+from matinee.operators.matching import best_matches
 from matinee.operators.ranking import in_order
 from matinee.sources.scratch import materialize
 
 
-def _pick_by_dot_product(users: pa.Table, movies: pa.Table, hide: Hide, k: int) -> Picks:
-    """Screen all movies in single precision, then score the contenders in double precision.
-
-    The screen allows for its worst rounding error, so the lists are exact.
-    """
-    user_vectors, movie_vectors = matrix(users["features"]), matrix(movies["features"])
-    tiny = np.finfo(np.float64).tiny
-    user_lengths, movie_lengths = (np.linalg.norm(side, axis=1) + tiny for side in (user_vectors, movie_vectors))
-    user_screen = (user_vectors / user_lengths[:, None]).astype(np.float32)
-    movie_screen = (movie_vectors / movie_lengths.max()).T.astype(np.float32, order="C")
-    slack = (user_vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
-
-    step = rows_per_block(len(movie_vectors))
-    for first in range(0, len(user_vectors), step):
-        screened = user_screen[first : first + step] @ movie_screen
-        hide(screened, first)
-        rows, columns = contenders(screened, k, above=HIDDEN, slack=slack)
-        scores = (user_vectors[first + rows] * movie_vectors[columns]).sum(axis=1)
-        chosen, positions = first_per_row(rows, scores, k)
-        yield first + rows[chosen], positions, columns[chosen], scores[chosen]
+def _pick_by_dot_product(users: pa.Table, movies: pa.Table, seen: Exclusions, k: int) -> Picks:
+    return greatest_products(matrix(users["features"]), matrix(movies["features"]), k, seen)
 
 
 def recommend(model: FactorModel, k: int, seen: DataFrame | None = None) -> DataFrame:

@@ -11,38 +11,64 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 4
 
+# Settings that are fixed once a session has started.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs hundreds of short queries, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of spark-submit or the cluster.
+QUERY_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Ratings pack into a few bytes each, so even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+
+def _set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen, and return their names."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs; without `master`, the one given to spark-submit applies.
 
-    Results depend on none of these settings, so any existing session works as well.
+    Results depend on none of the settings made here, so any existing session works as well.
     """
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        # Ratings pack into a few bytes each, so even a megabyte of them is worth a task.
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        # A job runs hundreds of short queries, many of them alike.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName("matinee").config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("matinee").config(map=START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_defaults(spark, QUERY_SETTINGS)
+    if is_local(spark):
+        _set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session's owner has chosen."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, settings[name])
+    applied = _set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unchosen:
+        for name in applied:
             spark.conf.unset(name)
 
 

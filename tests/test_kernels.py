@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from matinee.kernels import arrays, sparse
+from matinee.kernels import arrays, dense, sparse
 from matinee.kernels.least_squares import solve_nonnegative
-from matinee.kernels.selection import best_positive
+from matinee.kernels.selection import Exclusions, best_positive
 
 
-def as_sparse(dense: np.ndarray) -> sparse.SparseRows:
-    rows, columns = np.nonzero(dense)
-    return sparse.SparseRows(len(dense), rows, (columns - 40) * 2**40, dense[rows, columns])
+def as_sparse(full: np.ndarray) -> sparse.SparseRows:
+    rows, columns = np.nonzero(full)
+    return sparse.SparseRows(len(full), rows, (columns - 40) * 2**40, full[rows, columns])
 
 
 @pytest.mark.parametrize("n_left, n_right", [(1, 1), (3, 200), (150, 90), (5, 0)])
@@ -37,6 +37,25 @@ def test_the_best_positive_columns_with_ties(width, filled):
     assert list(zip(*best_positive(scores, 5, decimals=0))) == expected
 
 
+@pytest.mark.parametrize("n_right", [1, 4, 30, 2000])
+@pytest.mark.parametrize("lowest", [0, -3], ids=["non-negative", "signed"])
+def test_the_greatest_products_are_those_of_a_full_sort(monkeypatch, n_right, lowest):
+    monkeypatch.setattr(arrays, "BLOCK_CELLS", 5000)
+    monkeypatch.setattr(dense, "HEAD_LENGTH", 20)
+    draw = np.random.default_rng(n_right)
+    # Small whole numbers give zero vectors, parallel ones and many exact ties.
+    left, right = (draw.integers(lowest, 4, (n, 3)) * draw.integers(0, 5, (n, 1)) * 1.0 for n in (120, n_right))
+    excluded = draw.random((120, n_right)) < draw.choice([0, 0.1, 0.9, 1], (120, 1))
+    scores = left @ right.T
+    expected = [
+        (row, position, column, scores[row, column])
+        for row in range(120)
+        for position, column in enumerate(sorted(np.flatnonzero(~excluded[row]), key=lambda c: -scores[row, c])[:5], 1)
+    ]
+    picks = dense.greatest_products(left, right, 5, Exclusions(*np.nonzero(excluded)))
+    assert sorted(winner for block in picks for winner in zip(*block)) == expected
+
+
 @pytest.mark.parametrize("n_equations", [1, 7, 300])
 @pytest.mark.parametrize("ridge", [1e-4, 0.1])
 def test_nonnegative_solutions_are_optimal(n_equations, ridge):

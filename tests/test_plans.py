@@ -46,7 +46,10 @@ def test_a_huge_group_is_cut_to_its_head_before_every_shuffle_for_a_window(spark
     assert len(re.findall(r"row_number\(\), \d+, Partial", text)) == operators.count("Window") > 0
 
 
-@pytest.mark.parametrize("query", [scoring.score_ratings, recommending.recommend_unseen, serving.lookup_history])
+@pytest.mark.parametrize(
+    "query",
+    [scoring.score_ratings, scoring.model_drift_by_month, recommending.recommend_unseen, serving.lookup_history],
+)
 def test_large_tables_are_neither_broadcast_nor_crossed(spark, small_dir, without_broadcast, plan_of, query):
     operators, text = plan_of(query(spark, small_dir))
     assert "Exchange" in operators and "SinglePartition" not in text
