@@ -11,6 +11,15 @@ from matinee.kernels.selection import HIDDEN, Exclusions, Picks, bar_for_best, c
 HEAD_LENGTH = 1024
 
 
+def _longest_first(vectors: np.ndarray, lengths: np.ndarray, n_copies: int) -> np.ndarray:
+    """Row numbers by falling length. Of a run of equal vectors, only the first `n_copies` are listed."""
+    order = np.argsort(-lengths, kind="stable")
+    is_copy = np.append(False, (vectors[order[1:]] == vectors[order[:-1]]).all(axis=1))
+    places = np.arange(len(order))
+    run_starts = np.maximum.accumulate(np.where(is_copy, 0, places))
+    return order[places - run_starts < n_copies]
+
+
 def _blocks_of_like_depth(depths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """All rows in blocks of bounded size, each with the greatest depth among its rows."""
     waiting = np.argsort(-depths)
@@ -30,12 +39,15 @@ def greatest_products(left: np.ndarray, right: np.ndarray, k: int, excluded: Exc
     """
     tiny = np.finfo(np.float64).tiny
     left_lengths, right_lengths = (np.linalg.norm(side, axis=1) + tiny for side in (left, right))
-    longest_first = np.argsort(-right_lengths)
+    # Equal vectors tie, so a later copy can only win in place of an excluded earlier one.
+    longest_first = _longest_first(right, right_lengths, k + np.bincount(excluded.rows).max(initial=0))
     left_screen = (left / left_lengths[:, None]).astype(np.float32)
     right_screen = (right[longest_first] / right_lengths.max()).astype(np.float32)
     reach = right_lengths[longest_first] / right_lengths.max()
     slack = (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
-    excluded = excluded._replace(columns=np.argsort(longest_first)[excluded.columns])
+    place_of = np.full(len(right), len(right))
+    place_of[longest_first] = np.arange(len(longest_first))
+    excluded = excluded._replace(columns=place_of[excluded.columns])
 
     def screen(rows: np.ndarray, depth: int) -> np.ndarray:
         return excluded.hide(left_screen[rows] @ right_screen[:depth].T, rows)

@@ -68,3 +68,13 @@ def best_positive(scores: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray
     rows, columns = contenders(scores, k, above=0.0, slack=2 * 10.0**-decimals)
     chosen, positions = first_per_row(rows, np.rint(scores[rows, columns] * 10.0**decimals), k)
     return rows[chosen], columns[chosen], positions
+
+
+def highest_counts(counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's `k` highest positive counts; the lower column wins a tie."""
+    # Whole rows of counts can be equal. A fraction that falls from column to column settles such
+    # ties before they all become contenders.
+    keys = counts + np.linspace(0.5, 0, counts.shape[1])
+    rows, columns = contenders(keys, k, above=0.5)
+    chosen, _ = first_per_row(rows, keys[rows, columns], k)
+    return rows[chosen], columns[chosen]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matinee.defaults import LIKED_FROM, LIST_LENGTH
 from matinee.frames import PAIR, n_parts, one_task_each
 from matinee.functions.numeric import bucket, each_bucket
-from matinee.kernels.selection import best_positive
+from matinee.kernels.selection import highest_counts
 from matinee.kernels.sparse import SparseRows, products
 from matinee.operators.ranking import top_per_group
 from matinee.sources.scratch import materialize
@@ -50,7 +50,7 @@ def _count_shared_fans(block: Block, other_block: Block, keep: int | None) -> It
         own = movies[first : first + len(counts)]
         _, rows, columns = np.intersect1d(own, others, assume_unique=True, return_indices=True)
         counts[rows, columns] = 0
-        rows, columns = best_positive(counts, keep, decimals=1)[:2] if keep else np.nonzero(counts)
+        rows, columns = highest_counts(counts, keep) if keep else np.nonzero(counts)
         n_both = counts[rows, columns].astype(np.int64)
         yield pa.record_batch({"movie_id": own[rows], "other_movie_id": others[columns], "n_both": n_both})
 

@@ -1,8 +1,10 @@
 """Joining a large table, in which one key may hold any share of the rows, to a lookup table."""
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import SEED
@@ -10,16 +12,19 @@ from matinee.session import shuffle_partitions
 from matinee.sizes import fits_broadcast
 
 SALT = "_salt"
+# Salts are hashed to tasks, and some will share one. Small portions keep that harmless.
+SALTS_PER_TASK_SHARE = 4
 
 
-def hot_keys(facts: DataFrame, key: str, n_tasks: int, sample_share: float = 0.01) -> list:
-    """The keys, at most `n_tasks` of them, that each hold more than one task's share of the rows.
+def hot_keys(facts: DataFrame, key: str, n_tasks: int, sample_share: float = 0.01) -> dict:
+    """The keys that hold more than one task's share of the rows, each with its number of such shares.
 
-    The sample only decides which keys get salted, and so has no bearing on a join's result.
+    These add up to `n_tasks` at most. The sample only decides which keys get salted, and so has no
+    bearing on a join's result.
     """
     counts = facts.select(key).sample(sample_share, SEED).groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / n_tasks).scalar()
-    return [row[key] for row in counts.filter(F.col("count") > fair_share).collect()]
+    shares = counts.select(key, (F.col("count") * n_tasks / counts.agg(F.sum("count")).scalar()).alias("shares"))
+    return dict(shares.filter(F.col("shares") > 1).collect())
 
 
 @dataclass(frozen=True)
@@ -27,13 +32,13 @@ class LookupJoin:
     """A way to join on one key, chosen once and usable for any tables of the same shape.
 
     A lookup that measures below the broadcast limit is broadcast. A larger one is shuffled: the
-    rows of each hot key are then dealt out over `n_salts` tasks, and its lookup row goes to all.
+    rows of each `hot` key are then dealt out over as many salts as its size calls for, and its
+    lookup row is copied to each.
     """
 
     key: str
     broadcast: bool
-    hot: tuple = ()
-    n_salts: int = 1
+    hot: dict = field(default_factory=dict)
 
     @classmethod
     def choose(cls, facts: DataFrame, lookup: DataFrame, key: str) -> "LookupJoin":
@@ -43,21 +48,26 @@ class LookupJoin:
     @classmethod
     def salted(cls, facts: DataFrame, key: str) -> "LookupJoin":
         """The join for a lookup that is known to be large."""
-        n_tasks = shuffle_partitions(facts.sparkSession)
-        return cls(key, broadcast=False, hot=tuple(hot_keys(facts, key, n_tasks)), n_salts=n_tasks)
+        return cls(key, broadcast=False, hot=hot_keys(facts, key, shuffle_partitions(facts.sparkSession)))
 
     def __call__(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self.broadcast:
             return facts.join(F.broadcast(lookup), self.key, how)
         if not self.hot:
             return facts.join(lookup, self.key, how)
-        is_hot = F.col(self.key).isin(*self.hot)
+        n_salts = self._n_salts()
         # Unlike a hash of the row this parts equal rows, and unlike a random number it is the same
         # when a lost task runs again.
-        own_salt = F.when(is_hot, F.spark_partition_id() % self.n_salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.n_salts - 1).otherwise(0)))
-        joined = facts.withColumn(SALT, own_salt).join(lookup.withColumn(SALT, every_salt), [self.key, SALT], how)
-        return joined.drop(SALT)
+        dealt = facts.withColumn(SALT, F.spark_partition_id() % n_salts)
+        copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(copied, [self.key, SALT], how).drop(SALT)
+
+    def _n_salts(self) -> Column:
+        """The salts of a row's key. As powers of two they take few values, and so few tests per row."""
+        keys_by_salts = defaultdict(list)
+        for value, shares in self.hot.items():
+            keys_by_salts[2 ** ceil(log2(shares * SALTS_PER_TASK_SHARE))].append(value)
+        return F.coalesce(*(F.when(F.col(self.key).isin(keys), n) for n, keys in keys_by_salts.items()), F.lit(1))
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -28,7 +28,7 @@ def skewed_facts(spark):
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed_facts, without_broadcast, how):
     lookup = spark.range(0, 4000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     join = LookupJoin.choose(skewed_facts, lookup, "key")
-    assert not join.broadcast and join.hot == (7,)
+    assert not join.broadcast and join.hot == {7: pytest.approx(8 / 3, rel=0.2)}
     assert_same_rows(join(skewed_facts, lookup, how), skewed_facts.join(lookup, "key", how))
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from matinee.kernels import arrays, dense, sparse
 from matinee.kernels.least_squares import solve_nonnegative
-from matinee.kernels.selection import Exclusions, best_positive
+from matinee.kernels.selection import Exclusions, best_positive, highest_counts
 
 
 def as_sparse(full: np.ndarray) -> sparse.SparseRows:
@@ -35,17 +35,20 @@ def test_the_best_positive_columns_with_ties(width, filled):
         for position, column in enumerate(sorted(np.flatnonzero(values), key=lambda c: -values[c])[:5], 1)
     ]
     assert list(zip(*best_positive(scores, 5, decimals=0))) == expected
+    assert list(zip(*highest_counts(scores, 5))) == [winner[:2] for winner in expected]
 
 
 @pytest.mark.parametrize("n_right", [1, 4, 30, 2000])
 @pytest.mark.parametrize("lowest", [0, -3], ids=["non-negative", "signed"])
-def test_the_greatest_products_are_those_of_a_full_sort(monkeypatch, n_right, lowest):
+@pytest.mark.parametrize("excluded_shares", [[0], [0.001], [0, 0.1, 0.9, 1]])
+def test_the_greatest_products_are_those_of_a_full_sort(monkeypatch, n_right, lowest, excluded_shares):
     monkeypatch.setattr(arrays, "BLOCK_CELLS", 5000)
     monkeypatch.setattr(dense, "HEAD_LENGTH", 20)
     draw = np.random.default_rng(n_right)
     # Small whole numbers give zero vectors, parallel ones and many exact ties.
     left, right = (draw.integers(lowest, 4, (n, 3)) * draw.integers(0, 5, (n, 1)) * 1.0 for n in (120, n_right))
-    excluded = draw.random((120, n_right)) < draw.choice([0, 0.1, 0.9, 1], (120, 1))
+    right[::3] = 12
+    excluded = draw.random((120, n_right)) < draw.choice(excluded_shares, (120, 1))
     scores = left @ right.T
     expected = [
         (row, position, column, scores[row, column])
