@@ -5,6 +5,7 @@ ids are numbered densely first, and an id with very many ratings gets several nu
 random part of them. Every part estimates the same vector; the model keeps their mean.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -25,6 +26,8 @@ from matinee.session import concurrently
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 RATINGS_PER_PART = 1_000_000
 
 # Ratings in one of MLlib's blocks.
@@ -89,6 +92,7 @@ class TrainingSet:
             factors = [literal_rows(spark, [], SCHEMAS[f"{side}_factors"]) for side in SIDES]
             return FactorModel(*factors, params.als_rank, params, self.id_mapping)
 
+        log.info("fitting %s to %d ratings", params, self.n_ratings)
         fitted = ALS(
             userCol="user",
             itemCol="movie",
@@ -100,12 +104,16 @@ class TrainingSet:
             nonnegative=True,
             numUserBlocks=self.n_blocks,
             numItemBlocks=self.n_blocks,
+            finalStorageLevel="NONE",
         ).fit(self.indexed)
         factors = concurrently(
             spark,
             lambda: materialize(self._by_original_id(fitted.userFactors, "user")),
             lambda: materialize(self._by_original_id(fitted.itemFactors, "movie")),
         )
+        # The iterations' shuffle files are many times the size of the ratings. Left to the next
+        # garbage collection, those of a few fits could fill the executors' disks.
+        fitted.userFactors.rdd.cleanShuffleDependencies()
         return FactorModel(*factors, params.als_rank, params, self.id_mapping)
 
     def _by_original_id(self, factors: DataFrame, side: str) -> DataFrame:
@@ -148,7 +156,9 @@ def search_grid(
     """
 
     def run(params: AlsParams) -> Trial:
-        return Trial(params, holdout_error(training.fit(params), validation, training.mean_rating))
+        error = holdout_error(training.fit(params), validation, training.mean_rating)
+        log.info("%s reaches a validation RMSE of %s", params, error.rmse)
+        return Trial(params, error)
 
     trials = [trial for trial in earlier if trial.params in grid]
     untried = set(grid) - {trial.params for trial in trials}

@@ -14,7 +14,7 @@ from matinee.operators.ranking import top_per_group, with_position
 from matinee.session import concurrently
 from matinee.sources.scratch import materialize
 
-PLACES_PER_CHUNK = 4096
+PLACES_PER_CHUNK = 65_536
 
 
 def mean_predictor_errors(history: DataFrame, holdout: DataFrame, limit: float = RMSE_LIMIT) -> DataFrame:
@@ -68,6 +68,21 @@ def fit_biases(ratings: DataFrame, n_sweeps: int = 10, damping: float = 5.0) ->
     return biases.select("side", "original_id", "n_ratings", (F.col("bias") + overall).alias("adjusted_rating"))
 
 
+def _free_places(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """Some places that a user has not taken, among them the first `k`.
+
+    Taken places are gathered per chunk of the ranking, which bounds their number. A chunk can only
+    run out if one of its last `k` places is taken, so such a place opens the next chunk as well.
+    """
+    size = max(PLACES_PER_CHUNK, k)
+    place, start = F.col("place"), F.col("start")
+    starts = F.array_distinct(F.array(*(reached - (reached - 1) % size for reached in (place, place + k))))
+    mentions = [users.withColumn("start", F.lit(1)), taken.withColumn("start", F.explode(starts))]
+    chunks = union_all(mentions).groupBy("user_id", "start").agg(F.collect_list("place").alias("taken"))
+    offered = F.sequence(start, start + F.least(F.array_size("taken") + k, F.lit(size)) - 1)
+    return chunks.select("user_id", F.explode(F.slice(F.array_except(offered, "taken"), 1, k)).alias("place"))
+
+
 def first_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame | None, k: int) -> DataFrame:
     """For each user the first `k` rows of one common ranking whose movies they haven't seen.
 
@@ -80,17 +95,9 @@ def first_unseen(ranking: DataFrame, users: DataFrame, seen: DataFrame | None, k
         return join_lookup(offered.withColumn("pos", F.col("place")), places, "place").drop("place")
 
     theirs = join_lookup(seen.select(*PAIR), users, "user_id", "left_semi")
-    taken = materialize(join_lookup(theirs, places.select("movie_id", "place"), "movie_id").drop("movie_id"))
-    offered = (
-        union_all([users, taken])
-        .groupBy("user_id")
-        .agg((F.count("place") + k).cast("int").alias("depth"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_CHUNK))))
-        .repartition("user_id", "start")
-        .withColumn("place", F.explode(F.sequence("start", F.least("depth", F.col("start") + PLACES_PER_CHUNK - 1))))
-    )
-    free = offered.select("user_id", "place").join(taken, ["user_id", "place"], "left_anti")
-    return join_lookup(top_per_group(free, "user_id", ["place"], k), places, "place").drop("place")
+    taken = join_lookup(theirs, places.select("movie_id", "place"), "movie_id")
+    first_free = top_per_group(_free_places(users, taken, k), "user_id", ["place"], k)
+    return join_lookup(first_free, places, "place").drop("place")
 
 
 def top_rated_fallback(

@@ -7,13 +7,13 @@ holds the wanted rank. Time stamps take two or three passes over the one column.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.frames import union_all
-
 # The first pass knows no range, so its cells widen with the values: 4,096 per factor of e,
 # and fewer than 360,000 over all 64-bit numbers. Later passes cut one cell into 2^16 at most.
 CELLS_PER_E_FOLD = 4096
@@ -35,24 +35,31 @@ class _Search:
             return self.low
         return self.high if self.n_rows - self.rank <= slack else None
 
+    def covers(self, value: Column) -> Column:
+        """Whether a value lies in the range."""
+        return value.between(self.low, self.high)
+
     def cell(self, value: Column) -> Column:
-        """The cell of a value in the next pass."""
+        """The next pass's cell of a value in the range, named by the least value that it can hold."""
         if self.n_rows <= 2**CELL_BITS:
             return value
-        return F.shiftright(value, max(0, (self.high - self.low).bit_length() - CELL_BITS))
+        bits = max(0, (self.high - self.low).bit_length() - CELL_BITS)
+        return F.greatest(F.shiftleft(F.shiftright(value, bits), bits), F.lit(self.low))
 
-
-def _count_cells(values: DataFrame, *cell: Column | str) -> list[Row]:
-    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_rows")
-    return sorted(values.groupBy(*cell).agg(*figures).collect(), key=lambda row: row.low)
+    def narrowed(self, cells: list[Row]) -> "_Search":
+        """The search within the one cell of its range that holds its rank."""
+        rank = self.rank
+        for cell in cells:
+            if self.low <= cell.low <= self.high:
+                if rank <= cell.n_rows:
+                    return _Search(cell.low, cell.high, cell.n_rows, rank)
+                rank -= cell.n_rows
+        raise RuntimeError("the table changed while its quantiles were computed")
 
 
-def _narrow(cells: list[Row], rank: int) -> _Search:
-    for cell in cells:
-        if rank <= cell.n_rows:
-            return _Search(cell.low, cell.high, cell.n_rows, rank)
-        rank -= cell.n_rows
-    raise RuntimeError("the table changed while its quantiles were computed")
+def _count_cells(values: DataFrame, cell: Column) -> list[Row]:
+    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n_rows")
+    return sorted(values.groupBy(cell.alias("cell")).agg(*figures).drop("cell").collect())
 
 
 def quantiles(frame: DataFrame, column: str, shares: Sequence[float], rank_error: float = 0.0) -> list[int | None]:
@@ -66,20 +73,17 @@ def quantiles(frame: DataFrame, column: str, shares: Sequence[float], rank_error
     value = F.col("value")
     values = frame.select(F.col(column).alias("value")).filter(value.isNotNull())
     cells = _count_cells(values, F.signum(value) * F.floor(F.log1p(F.abs(value.cast("double"))) * CELLS_PER_E_FOLD))
-    n_rows = sum(cell.n_rows for cell in cells)
-    if n_rows == 0:
+    if not cells:
         return [None] * len(shares)
 
+    n_rows = sum(cell.n_rows for cell in cells)
     slack = rank_error * n_rows
-    searches = [_narrow(cells, ceil(Fraction(str(share)) * n_rows)) for share in shares]
-    while unfinished := {i: search for i, search in enumerate(searches) if search.answer(slack) is None}:
-        in_range = union_all(
-            values.filter(value.between(search.low, search.high)).withColumns(
-                {"search": F.lit(i), "cell": search.cell(value)}
-            )
-            for i, search in unfinished.items()
-        )
-        cells = _count_cells(in_range, "search", "cell")
-        for i, search in unfinished.items():
-            searches[i] = _narrow([cell for cell in cells if cell.search == i], search.rank)
+    ranks = (ceil(Fraction(str(share)) * n_rows) for share in shares)
+    searches = [_Search(cells[0].low, cells[-1].high, n_rows, rank).narrowed(cells) for rank in ranks]
+    # Two searches have the same range or disjoint ones, so one pass serves them all.
+    while unfinished := [search for search in searches if search.answer(slack) is None]:
+        in_range = reduce(or_, (search.covers(value) for search in unfinished))
+        cell = F.coalesce(*(F.when(search.covers(value), search.cell(value)) for search in unfinished))
+        cells = _count_cells(values.filter(in_range), cell)
+        searches = [search.narrowed(cells) if search in unfinished else search for search in searches]
     return [search.answer(slack) for search in searches]

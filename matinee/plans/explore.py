@@ -3,6 +3,7 @@
 The processed folder gets `ratings_clean`, `movies_clean`, `splits/` and CSV files in `reports/`.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +24,8 @@ from matinee.sources.scratch import materialize
 from matinee.sources.splits import write_splits
 from matinee.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = ("ratings", "movies", "links")
 
 # On the big source a cut may miss its rank by this share of the ratings.
@@ -105,6 +108,7 @@ def explore(
         "n_movies_clean": movies,
     }
     periods = _checked_periods(splits)
+    log.info("wrote the clean tables and their splits, cut at %s, to %s", splits.cuts, processed_dir)
     summary = _summarize(counted, distribution, splits, periods)
 
     reports = {"summary": summary, "split_periods": periods, "rarity_rates": activity.rarity_rates(distribution)}

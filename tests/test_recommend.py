@@ -123,11 +123,15 @@ def test_shared_fans_add_up_over_many_tiles(spark, awkward_dir, monkeypatch, lik
 def test_a_common_ranking_is_followed_as_deep_as_a_user_needs(spark, monkeypatch):
     monkeypatch.setattr(baselines, "PLACES_PER_CHUNK", 16)
     ranking = frame(spark, [(place, -place) for place in range(1, 101)], "pos int, movie_id bigint")
-    users = frame(spark, [(1,), (2,), (3,)], "user_id bigint")
+    users = frame(spark, [(1,), (2,), (3,), (4,)], "user_id bigint")
     pairs = [(2, -place) for place in range(1, 101) if place not in (16, 17, 100)]
-    pairs += [(3, -place) for place in range(1, 101)]
+    pairs += [(3, -place) for place in range(1, 101)] + [(4, -place) for place in range(1, 14)]
     lists = baselines.first_unseen(ranking, users, frame(spark, pairs, "user_id bigint, movie_id bigint"), 4)
-    assert lists_by_user(lists, "movie_id") == {1: [(-1,), (-2,), (-3,), (-4,)], 2: [(-16,), (-17,), (-100,)]}
+    assert lists_by_user(lists, "movie_id") == {
+        1: [(-1,), (-2,), (-3,), (-4,)],
+        2: [(-16,), (-17,), (-100,)],
+        4: [(-14,), (-15,), (-16,), (-17,)],
+    }
 
 
 @pytest.mark.parametrize("chain_length, ratings_per_task", [(2000, 250_000), (12, 20)])
