@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matinee.frames import PAIR
 from matinee.operators.cleaning import clean_ratings, rating_changes
-from matinee.sizes import broadcast_if_small
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import RATINGS, read_table
@@ -39,6 +38,6 @@ def merge_delivery(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     table = current_ratings(spark, output_dir)
     if table.next_version() == 0:
         table.replace(clean_ratings(read_table(spark, input_dir, "ratings")))
+    earlier = table.read().withColumn("outcome", F.lit("unchanged"))
     outcome = F.when(F.isnull("previous_rating"), "inserted").otherwise("updated")
-    outcomes = merge_ratings(table, delivery).select(*PAIR, outcome.alias("outcome"))
-    return table.read().join(broadcast_if_small(outcomes), PAIR, "left").fillna({"outcome": "unchanged"})
+    return table.overlay(earlier, merge_ratings(table, delivery).withColumn("outcome", outcome))

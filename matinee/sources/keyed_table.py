@@ -42,7 +42,7 @@ class KeyedTable:
         writes = self._live_writes(before)
         if len(writes) <= 1:
             return self._newest(writes)
-        return self._overlay(self._newest(writes[:1]), self._newest(writes[1:]))
+        return self.overlay(self._newest(writes[:1]), self._newest(writes[1:]))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `read` whose keys occur in `wanted`.
@@ -65,7 +65,7 @@ class KeyedTable:
         if n_live == 0:
             self._write(rows, version, FULL)
         elif n_live > self.compact_after:
-            self._write(self._overlay(self.read(), rows), version, FULL)
+            self._write(self.overlay(self.read(), rows), version, FULL)
         else:
             self._write(rows, version, CHANGES)
 
@@ -75,6 +75,11 @@ class KeyedTable:
         totals = [(F.max if name in maxima else F.sum)(name).alias(name) for name in self._value_columns()]
         self.upsert(earlier.unionByName(increments).groupBy(*self.keys).agg(*totals), version)
 
+    def overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """What an upsert of `rows` makes of `stored`. Both may have columns beyond the table's."""
+        untouched = stored.join(broadcast_if_small(rows.select(*self.keys)), list(self.keys), "left_anti")
+        return rows.select(*stored.columns).unionByName(untouched)
+
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs any more."""
         needed = self._live_writes() + self._live_writes(before=self.next_version() - 1)
@@ -100,10 +105,6 @@ class KeyedTable:
         newest = F.max_by(F.struct(*self._value_columns()), "_write").alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
-    def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        untouched = stored.join(broadcast_if_small(rows.select(*self.keys)), list(self.keys), "left_anti")
-        return rows.select(*stored.columns).unionByName(untouched)
-
     def _writes(self) -> list[Write]:
         names = (basename(dirname(marker)).split("-") for marker in find(self.spark, self.path, f"*/{MARKER}"))
         return [(int(version), kind) for version, kind in names]
