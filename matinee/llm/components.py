@@ -1,0 +1,42 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.llm.tables import store
+from matinee.operators.joins import join_lookup
+
+
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each node on the least parent of its parent, if that has one."""
+    above = _least_parents(edges).withColumnRenamed("node", "parent")
+    return join_lookup(edges, above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node, and all its parents, on the least of those."""
+    both = join_lookup(edges, _least_parents(edges), "node").select(F.explode(F.array("node", "parent")), "least")
+    return both.toDF("node", "parent").filter(F.col("node") != F.col("parent"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    degrees = ends.groupBy("end").agg(F.sum("is_child").alias("n_parents"), F.count("*").alias("n_edges"))
+    return degrees.filter((F.col("n_parents") > 0) & (F.col("n_edges") > 1)).isEmpty()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids: each `node` with its `component`, the least id that it reaches.
+
+    The least nodes themselves have no row. The steps needed grow with the logarithm of a component's
+    size, each is stored, and none gathers a node's neighbours.
+    """
+    ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+    edges = store(ends.filter(F.col("node") != F.col("parent")).distinct())
+    while not _are_stars(edges):
+        edges = store(_large_star(store(_small_star(edges).distinct())).distinct())
+    return edges.withColumnRenamed("parent", "component")

@@ -1,10 +1,19 @@
 """Named queries on a folder of corpus tables: each applies one operator, with its usual settings, to a whole table."""
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import packing
 from matinee.llm.byte_bpe import ByteBpe
+from matinee.llm.jaccard import Similarity, near_duplicate_groups
+from matinee.llm.passages import remove_repeated_passages
+from matinee.llm.pii import replace_personal_data
+from matinee.llm.quality_classifier import fit_scorer
+from matinee.llm.quality_rules import fit_references, judge_documents
+from matinee.llm.signals import Signals
 from matinee.llm.tables import read_corpus
 from matinee.llm.token_counts import count_tokens
 from matinee.llm.top_k import quantize, top_k_search
@@ -17,6 +26,10 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKEN_LIMIT = 2048
+KEY_VARIABLE = "MATINEE_SURROGATE_KEY"
+PUBLIC_KEY = "a key for trials, known to everybody"
+
+log = logging.getLogger(__name__)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +53,86 @@ FROM scores QUALIFY rank <= 20
 """
 
 
+def surrogate_key() -> str:
+    """The secret from which surrogates are drawn."""
+    if not os.environ.get(KEY_VARIABLE):
+        log.warning("%s is not set, so anybody can test guesses against these surrogates", KEY_VARIABLE)
+    return os.environ.get(KEY_VARIABLE) or PUBLIC_KEY
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data, and how many of which kinds there are."""
+    return replace_personal_data(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key())
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds, and where they were."""
+    return remove_repeated_passages(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, which share 85% of their four-word shingles."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=4, percent=85)).drop("n_rows")
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]
+    ) AS shingle FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+    ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, by a scorer trained on the corpus's own weak labels."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return fit_scorer(docs).score(docs, keep_text=False)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from the typical text of its language, and whether it is kept."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = judge_documents(docs, fit_references(docs), keep_text=False)
+    return judged.select("doc_id", *Signals._fields, "base_failed", "kept", "reason", "class_distance", "word_distance")
+
+
+# The columns of `quality_verdicts` up to `base_failed`.
+BASE_RULES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
+        unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
+    FROM split
+), repeated AS (
+    SELECT doc_id, unnest(range(place, place + 5)) AS place
+    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    length(regexp_replace(body, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS n FROM repeated GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and the decoded bytes."""
     codec = ByteBpe(spark, vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir))

@@ -1,11 +1,17 @@
 """The corpus tables, and the intermediate tables made from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from itertools import count
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.llm.batches import text_or_empty
 from matinee.session import unless_set
+from matinee.sizes import broadcast_if_small, fits_broadcast
 from matinee.sources.files import locate, require
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import read_parquet, table_path
+from matinee.sources.scratch import scratch_folder, scratch_scope
+from matinee.sources.tables import read_parquet, table_path, write_parquet
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -28,7 +34,44 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    with unless_set(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_parquet(frame, path)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, and free the shuffle files that it took at once."""
-    with unless_set(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(frame)
+    return _write(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that `build` returns, and free the tables that it stored on the way."""
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _write(build(), path)
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add `text` to a stored frame with one row per `doc_id`. If those are few, no other text is shuffled."""
+    texts, ids = docs.select("doc_id", text_or_empty().alias("text")), wanted.select("doc_id")
+    if fits_broadcast(ids):
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return wanted.join(texts, "doc_id")
+
+
+def with_edits(docs: DataFrame, edits: DataFrame) -> tuple[DataFrame, str]:
+    """Give each row its `edit` from a stored frame of `row_key` and `edit`, or null; also returns the column's name."""
+    key, edit = unused_name(docs, "row_key"), unused_name(docs, "edit")
+    renamed = edits.select(F.col("row_key").alias(key), F.col("edit").alias(edit))
+    return docs.join(broadcast_if_small(renamed), row_key() == F.col(key), "left").drop(key), edit
+
+
+def row_key() -> Column:
+    """What tells rows apart even where a `doc_id` is null or has several texts."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+
+
+def unused_name(frame: DataFrame, wish: str) -> str:
+    """A name for a helper column that none of the frame's columns has."""
+    taken = {name.lower() for name in frame.columns}
+    return next(name for n in count(1) if (name := "_" * n + wish) not in taken)
