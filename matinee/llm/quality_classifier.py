@@ -25,6 +25,7 @@ from matinee.sources.scratch import scratch_scope
 
 N_FEATURES = 2**16
 MAX_TRAINING_DOCS = 10_000
+REG_PARAM = 0.01
 # A word's shape: capitals become A, digits 0, and other letters and all bytes beyond ASCII a.
 SHAPES = bytes(
     ord("a" if byte > 127 or chr(byte).islower() else "A" if chr(byte).isupper() else "0")
@@ -126,7 +127,7 @@ def fit_scorer(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> Q
 
         last_draw = voted.select("draw").orderBy("draw").limit(max_training_docs).agg(F.max("draw")).first()[0]
         sample = texts.filter(F.col("draw") <= last_draw).distinct()
-        regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(weightCol="weight", regParam=REG_PARAM, elasticNetParam=0.5, maxIter=25)
         fitted = regression.fit(_examples(sample, labels))
     accuracies = dict(zip(LABELLERS, labels.accuracies().tolist()))
     return QualityScorer(fitted.coefficients.toArray(), fitted.intercept, accuracies)
