@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import arrow_schema, limit_batches, text_or_empty, with_computed
@@ -37,6 +38,11 @@ N_COMMON_WORDS = 24
 COMMON_WORD = r"^[\p{L}\p{M}]+$"
 LONGEST_COMMON_WORD_BYTES = 32
 MOST_WORDS_HELD = 2**19
+N_FALLBACK_LANGUAGES = 8
+VERDICT = (
+    f"{SIGNALS_SCHEMA}, base_failed boolean, kept boolean, reason string, "
+    "reference_lang string, class_distance double, word_distance double"
+)
 
 
 @dataclass(frozen=True)
@@ -50,9 +56,9 @@ class DistanceLimit:
     noise: float
     min_words: int
 
-    def is_exceeded(self, distance: Column, n_words: Column) -> Column:
-        """Null where the distance is."""
-        return (n_words >= self.min_words) & ((distance**2 - self.long_text**2) * n_words > self.noise)
+    def is_exceeded(self, distance: float | None, n_words: int) -> bool:
+        """False where there is no distance."""
+        return n_words >= self.min_words and ((distance or 0) ** 2 - self.long_text**2) * n_words > self.noise
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     classes: DistanceLimit = DistanceLimit(long_text=0.16, noise=2.5, min_words=10)
-    words: DistanceLimit = DistanceLimit(long_text=0.30, noise=5.0, min_words=50)
+    words: DistanceLimit = DistanceLimit(long_text=0.21, noise=5.0, min_words=50)
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> float:
@@ -163,46 +169,54 @@ def _distance(counts: np.ndarray, shares: list[float] | None) -> float | None:
     return jensen_shannon_distance(counts, np.array(shares)) if counts.any() and any(shares or []) else None
 
 
+class _Comparison(NamedTuple):
+    reference_lang: str | None = None
+    class_distance: float | None = None
+    word_distance: float | None = None
+
+    def fault(self, rules: Rules, n_words: int) -> str | None:
+        if rules.classes.is_exceeded(self.class_distance, n_words):
+            return "odd_characters"
+        return "odd_words" if rules.words.is_exceeded(self.word_distance, n_words) else None
+
+
+def _compare(text: bytes, classes: np.ndarray, reference: dict) -> _Comparison:
+    words = _word_histogram(text, _bins(reference["common_words"]))
+    distances = _distance(classes, reference["class_shares"]), _distance(words, reference["word_shares"])
+    return _Comparison(reference["lang"], *distances)
+
+
+def _judge(text: bytes, classes: np.ndarray, own: dict | None, largest: list[dict], rules: Rules) -> tuple:
+    counts = signals(text, text.split())
+    is_short = counts.n_words < rules.min_words
+    is_repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
+    nearest = _compare(text, classes, own) if own else _Comparison()
+    if not own or nearest.fault(rules, counts.n_words):
+        comparisons = [*(_compare(text, classes, reference) for reference in largest), nearest]
+        nearest = min(comparisons, key=lambda found: 1 if found.word_distance is None else found.word_distance)
+    reason = "too_short" if is_short else "repetitive" if is_repetitive else nearest.fault(rules, counts.n_words)
+    return *counts, is_short or is_repetitive, reason is None, reason, *nearest
+
+
 def judge_documents(
     docs: DataFrame, references: DataFrame, rules: Rules = Rules(), keep_text: bool = True
 ) -> DataFrame:
-    """Add the counts of `Signals`, `class_distance`, `word_distance`, `base_failed`, `kept` and its `reason`.
+    """Add the columns of `VERDICT`: the base counts, whether a document is `kept`, why not, and its distances.
 
     A null or empty text has no words and no distances, and fails the base rules; a long one is
-    counted whole. A document whose `lang` is null or has no reference is spared the word test, and
-    its characters are compared with the largest language's. Without any reference only the base rules
-    apply. A distance at its limit passes. Each row is judged on its own, repeated or not, and keeps
-    its other columns; those with the names of the added ones are replaced.
+    counted whole. A wrong label is no fault of the text: if `lang` is null, has no reference or
+    doesn't fit, the nearest of the largest languages counts. Without any reference only the base
+    rules apply. A distance at its limit passes. Each row is judged on its own, repeated or not, and
+    keeps its other columns; those with the names of the added ones are replaced.
     """
-    largest = references.orderBy(F.desc("n_docs"), "lang").first()
-    fallback = {"class_shares": largest and largest.class_shares, "word_shares": None, "common_words": None}
-
-    def measure(languages: pa.Array, texts: pa.Array, joined: pa.Array) -> list:
-        names, rows = languages.to_pylist(), []
-        known = {language: found or fallback for language, found in _by_language(names, joined).items()}
-        bins = {language: _bins(found["common_words"]) for language, found in known.items()}
-        for language, text, classes in zip(names, utf8(texts), _class_histograms(texts)):
-            class_distance = _distance(classes, known[language]["class_shares"])
-            word_distance = _distance(_word_histogram(text, bins[language]), known[language]["word_shares"])
-            rows.append((*signals(text, text.split()), class_distance, word_distance))
-        return list(zip(*rows))
+    largest = [row.asDict() for row in references.orderBy(F.desc("n_docs"), "lang").take(N_FALLBACK_LANGUAGES)]
+
+    def judge(languages: pa.Array, texts: pa.Array, joined: pa.Array) -> list:
+        names = languages.to_pylist()
+        known, rows = _by_language(names, joined), zip(names, utf8(texts), _class_histograms(texts))
+        return list(zip(*(_judge(text, classes, known[name], largest, rules) for name, text, classes in rows)))
 
     reference = unused_name(docs, "reference")
-    lookup = references.select("lang", F.struct(*fallback).alias(reference))
-    measured = with_computed(
-        join_lookup(docs, lookup, "lang", "left").select(docs["*"], reference),
-        ["lang", text_or_empty(), reference],
-        measure,
-        f"{SIGNALS_SCHEMA}, class_distance double, word_distance double",
-        drop=[reference] if keep_text else [reference, "text"],
-    )
-    n_words = F.col("n_words")
-    is_short = n_words < rules.min_words
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    reason = (
-        F.when(is_short, "too_short")
-        .when(is_repetitive, "repetitive")
-        .when(rules.classes.is_exceeded(F.col("class_distance"), n_words), "odd_characters")
-        .when(rules.words.is_exceeded(F.col("word_distance"), n_words), "odd_words")
-    )
-    return measured.withColumns({"base_failed": is_short | is_repetitive, "kept": reason.isNull(), "reason": reason})
+    joined = join_lookup(docs, references.select("lang", F.struct("*").alias(reference)), "lang", "left")
+    inputs, spent = ["lang", text_or_empty(), reference], [reference] if keep_text else [reference, "text"]
+    return with_computed(joined.select(docs["*"], reference), inputs, judge, VERDICT, drop=spent)

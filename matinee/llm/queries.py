@@ -13,7 +13,6 @@ from matinee.llm.passages import remove_repeated_passages
 from matinee.llm.pii import replace_personal_data
 from matinee.llm.quality_classifier import fit_scorer
 from matinee.llm.quality_rules import fit_references, judge_documents
-from matinee.llm.signals import Signals
 from matinee.llm.tables import read_corpus
 from matinee.llm.token_counts import count_tokens
 from matinee.llm.top_k import quantize, top_k_search
@@ -107,8 +106,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its distances from the typical text of its language, and whether it is kept."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    judged = judge_documents(docs, fit_references(docs), keep_text=False)
-    return judged.select("doc_id", *Signals._fields, "base_failed", "kept", "reason", "class_distance", "word_distance")
+    return judge_documents(docs, fit_references(docs), keep_text=False).drop("lang")
 
 
 # The columns of `quality_verdicts` up to `base_failed`.
