@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable
 from functools import partial
 from hashlib import sha256
-from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 * 2**20
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 256
 # Words, white space of several kinds, and marks next to it: what a tokenizer might join across a cut.
 PROBE = "It's a  test,\n\n of the 12 345\tcuts.\n Ünï ́x ΑΣ Σ. \n"
 
@@ -57,23 +57,53 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
-def _encode_by_word(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+def _encode_whole(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
+
+
+def _token_bytes(tokenizer: tokenizers.Tokenizer) -> np.ndarray | None:
+    """Each token's size, if the tokens of a text are just its bytes."""
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
+def _encode_together(tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray | None, words: pa.Array) -> pa.Array:
+    """Encode words that lay between two cuts as one text, which spares a call for each, and part the ids again.
+
+    Where the tokens' sizes add up to the text they tell the words apart, at half the cost of asking for offsets.
+    """
+
+    def parted(ids: np.ndarray, token_ends: np.ndarray, word_sizes: pa.Array) -> pa.Array:
+        word_ends = np.searchsorted(token_ends, word_sizes.to_numpy().cumsum(), "right")
+        return pa.LargeListArray.from_arrays(np.append(0, word_ends), ids)
+
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0].as_py()
+    if token_bytes is not None:
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        if token_bytes[ids].sum() == len(text.encode()):
+            return parted(ids, token_bytes[ids].cumsum(), pc.binary_length(words))
+    encoding = tokenizer.encode(text, add_special_tokens=False)
+    token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+    return parted(np.array(encoding.ids, np.int32), token_ends, pc.utf8_length(words))
+
+
+def _encode_by_word(tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray | None, texts: pa.Array) -> pa.Array:
     """Encode each distinct word of a batch once, and put the texts' ids together from those."""
     words, first_words = _cut_before_spaces(texts)
     coded = pc.dictionary_encode(words)
-    ids, sizes = [np.empty(0, np.int32)], [[0]]
-    for group in batched(coded.dictionary.to_pylist(), WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-    by_word = pa.LargeListArray.from_arrays(np.concatenate(sizes).cumsum(), np.concatenate(ids)).take(coded.indices)
+    codes, is_outer = coded.indices.to_numpy(), np.zeros(len(words) + 1, bool)
+    is_outer[first_words] = is_outer[first_words - 1] = True
+    is_inner = np.bincount(codes[~is_outer[:-1]], minlength=len(coded.dictionary)) > 0
+    inner = coded.dictionary.filter(is_inner)
+    groups = (inner[start : start + WORDS_PER_CALL] for start in range(0, len(inner), WORDS_PER_CALL))
+    outer_ids = _encode_whole(tokenizer, coded.dictionary.filter(~is_inner))
+    ids = pa.concat_arrays([outer_ids, *(_encode_together(tokenizer, token_bytes, group) for group in groups)])
+    by_word = ids.take(np.argsort(np.argsort(is_inner, kind="stable"))[codes])
     return pa.LargeListArray.from_arrays(by_word.offsets.to_numpy()[first_words], by_word.values)
 
 
-def _encode_whole(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
-
-
 def _keeps_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
     """Whether the tokenizer itself splits where white space begins, so that cutting there changes no id."""
     added = tokenizer.get_added_tokens_decoder().values()
@@ -92,7 +122,11 @@ def _open_tokenizers(content: bytes) -> Encode:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return partial(_encode_by_word if _keeps_words_apart(tokenizer) else _encode_whole, tokenizer)
+    # It would only add special tokens, or move the offsets by which words are told apart.
+    tokenizer.post_processor = None
+    if _keeps_words_apart(tokenizer):
+        return partial(_encode_by_word, tokenizer, _token_bytes(tokenizer))
+    return partial(_encode_whole, tokenizer)
 
 
 def _open_sentencepiece(content: bytes) -> Encode:
