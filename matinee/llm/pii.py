@@ -41,8 +41,8 @@ def _replacements(docs: DataFrame, key: str) -> DataFrame:
     """Per text with personal data: what replaces each mention, in order, the text's names, and the kinds found."""
     found = store(find_personal_data(docs)).withColumn("canonical", canonical(F.col("kind"), F.col("value")))
     parts = found.withColumn("entity", F.concat_ws(":", "kind", "canonical"))
-    resolved = join_lookup(parts, assign_surrogates(parts, key), "entity")
-    written = F.concat("lead", rendered(F.col("kind"), F.col("value"), F.col("surrogate"))).alias("written")
+    resolved = join_lookup(parts, assign_surrogates(parts.dropna(subset="kind"), key), "entity", "left")
+    written = F.concat_ws("", "lead", rendered(F.col("kind"), F.col("value"), F.col("surrogate"))).alias("written")
     name = F.when(F.col("kind").endswith("_name"), F.col("value")).alias("name")
     by_text = resolved.select("row_key", "mention_no", "part_no", "kind", written, name).distinct()
 
@@ -53,6 +53,7 @@ def _replacements(docs: DataFrame, key: str) -> DataFrame:
     )
     edit = F.struct(
         F.sort_array(F.collect_list(F.struct("mention_no", "written")))["written"].alias("written"),
+        F.count_if(F.size("kinds") > 0).alias("n_replaced"),
         *(F.sort_array(F.array_distinct(F.flatten(F.collect_list(sets)))).alias(sets) for sets in ("names", "kinds")),
     )
     return mentions.groupBy("row_key").agg(edit.alias("edit"))
@@ -75,7 +76,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return edited.withColumns(
         {
             "text": F.when(edit.isNull(), F.col("text")).otherwise(rewritten),
-            "n_replaced": F.coalesce(F.array_size(edit["written"]), F.lit(0)).cast("long"),
+            "n_replaced": F.zeroifnull(edit["n_replaced"]),
             "replaced_kinds": F.coalesce(edit["kinds"], F.array()),
         }
     ).drop(name)

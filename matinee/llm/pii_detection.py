@@ -1,7 +1,8 @@
 """Finding personal data with one regular expression, in Spark's own functions.
 
 A mention is what the expression matches. It consists of parts, each a `lead` that stays, such as
-`password=`, a country code or `Dr. `, and a `value` of some `kind` that is to be replaced.
+`password=`, a country code or `Dr. `, and a `value` of some `kind` that is to be replaced. A number
+that looks like a card's but fails its check is all lead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +46,7 @@ FORMATS = (
     ("secret", rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}\d))""", "[!#-&(-~]{5,}[A-Za-z0-9]"),
     ("secret", "AKIA|gh[pousr]_|sk[-_]|xox[abp]-", r"[\w-]{16,}"),
     ("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
-    ("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
+    ("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     ("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     ("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     ("ipv6", "", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}"),
@@ -70,6 +71,20 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(_BEFORE), F.concat_ws("|", F.lit(_ANY_FORM), names), F.lit(_AFTER))
 
 
+def luhn_digit(body: Column) -> Column:
+    """The check digit that completes a card number."""
+
+    def term(digit: Column, place: Column) -> Column:
+        return F.when((place % 2 == 0) & (digit < 9), digit * 2 % 9).otherwise(digit)
+
+    terms = F.transform(F.split(F.reverse(body), "").cast("array<int>"), term)
+    return F.pmod(-F.aggregate(terms, F.lit(0), lambda total, one: total + one), 10).cast("string")
+
+
+def _passes_luhn(number: Column) -> Column:
+    return number.endswith(luhn_digit(F.regexp_replace(number, r"\D|.$", "")))
+
+
 def _part(lead: Column, kind: Column, value: Column) -> Column:
     return F.struct(lead.alias("lead"), kind.alias("kind"), value.alias("value"))
 
@@ -97,7 +112,10 @@ def _parts(mention: Column, name_kinds: Column) -> Column:
     for kind, lead, value in FORMATS:
         whole = f"^({lead})({value})$"
         lead_found, value_found = (F.regexp_extract(mention, whole, group) for group in (1, 2))
-        forms.append(F.when(mention.rlike(whole), F.array(_part(lead_found, F.lit(kind), value_found))))
+        part = _part(lead_found, F.lit(kind), value_found)
+        if kind == "card":
+            part = F.when(_passes_luhn(mention), part).otherwise(_part(mention, F.lit(None), F.lit(None)))
+        forms.append(F.when(mention.rlike(whole), F.array(part)))
 
     def name_part(word: Column, place: Column) -> Column:
         lead = F.when(place == 0, F.regexp_extract(mention, f"^{_TITLE}", 0)).otherwise(" ")

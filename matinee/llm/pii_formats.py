@@ -7,7 +7,7 @@ one number. `rendered` then gives a drawn value the case and punctuation of each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.llm.pii_detection import GIVEN_NAMES
+from matinee.llm.pii_detection import GIVEN_NAMES, luhn_digit
 
 DIGITS = "0123456789"
 # The vowels and consonants of which made-up words consist, by script.
@@ -16,11 +16,12 @@ ALPHABETS = {
     "Cyrillic": ("аеиоу", "бвгдзклмнпрст"),
     "Greek": ("αειου", "βγδκλμνπρτφχ"),
 }
-# The endings of made-up names, by script. Cyrillic and Greek family names show their bearer's gender.
+# The endings of made-up names, by script and role. Cyrillic and Greek family names show their bearer's gender.
+NAME_ROLES = ("female_name", "male_name", "given_name", "family_name", "her_family")
 ENDINGS = {
-    "Latin": {"female_name": "na", "male_name": "rio", "given_name": "n", "family_name": "ner", "her_family": "ner"},
-    "Cyrillic": {"female_name": "на", "male_name": "слав", "given_name": "ша", "family_name": "нов", "her_family": "нова"},
-    "Greek": {"female_name": "νία", "male_name": "νής", "given_name": "ν", "family_name": "νίδης", "her_family": "νίδου"},
+    "Latin": ("na", "rio", "n", "ner", "ner"),
+    "Cyrillic": ("на", "слав", "ша", "нов", "нова"),
+    "Greek": ("νία", "νής", "ν", "νίδης", "νίδου"),
 }
 FEMALE_FAMILY_ENDING = "(?:[вн]а|ая|ο[υύ]|[ηήαά])$"
 # So many draws of a given name come from the list of real ones; later draws are ever longer made-up names.
@@ -70,9 +71,7 @@ def _phone(value: Column, seed: Column) -> Column:
 def _card(value: Column, seed: Column) -> Column:
     """The same first digit, which names the network, and a right Luhn check digit."""
     body = F.concat(F.left(value, F.lit(1)), _digits(F.length(value) - 2, seed))
-    digits = F.split(F.reverse(body), "").cast("array<int>")
-    terms = F.transform(digits, lambda digit, place: F.when((place % 2 == 0) & (digit < 9), digit * 2 % 9).otherwise(digit))
-    return F.concat(body, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10).cast("string"))
+    return F.concat(body, luhn_digit(body))
 
 
 def _iban(value: Column, seed: Column) -> Column:
@@ -93,7 +92,7 @@ def _name_in(script: str, kind: Column, word: Column, seed: Column, attempt: int
     n_syllables = 3 + max(0, attempt - DRAWS_FROM_LIST)
     syllables = [consonant + vowel for consonant in consonants for vowel in vowels]
     role = F.when((kind == "family_name") & word.rlike(FEMALE_FAMILY_ENDING), "her_family").otherwise(kind)
-    ending = F.coalesce(*(F.when(role == name, letters) for name, letters in ENDINGS[script].items()))
+    ending = F.coalesce(*(F.when(role == name, letters) for name, letters in zip(NAME_ROLES, ENDINGS[script])))
     made_up = F.concat(*(_pick(syllables, seed, F.lit(place)) for place in range(n_syllables)), ending)
     lists = GIVEN_NAMES.items() if attempt < DRAWS_FROM_LIST else ()
     listed = (F.when(kind == gender, _pick(names[script].lower().split(), seed)) for gender, names in lists)
