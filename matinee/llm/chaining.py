@@ -8,6 +8,9 @@ import numpy as np
 
 from matinee.llm.words import true_runs
 
+# After the first difference between two runs of words, so many are searched for further equal blocks.
+FUZZY_WORDS = 64
+
 
 class Match(NamedTuple):
     """`size` places of a text from `start` on, beside as many of its source from `source_start` on."""
@@ -102,7 +105,8 @@ def _equal_blocks(words: np.ndarray, source: np.ndarray) -> list[Match]:
     n_equal = int(np.append(words[:n_both] != source[:n_both], True).argmax())
     blocks = [Match(0, 0, n_equal)]
     if n_equal < n_both:
-        rest = SequenceMatcher(None, words[n_equal:].tolist(), source[n_equal:].tolist(), autojunk=False)
+        window = slice(n_equal, n_equal + FUZZY_WORDS)
+        rest = SequenceMatcher(None, words[window].tolist(), source[window].tolist(), autojunk=False)
         blocks += [Match(n_equal + here, n_equal + there, size) for here, there, size in rest.get_matching_blocks()]
     return [block for block in blocks if block.size]
 

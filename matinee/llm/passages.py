@@ -62,6 +62,11 @@ class PassageSearch:
         """How far apart the first and last seed of an exact passage begin, at least."""
         return self.min_words - self.seed_words - 2 * (self.window - 1)
 
+    @property
+    def reach(self) -> int:
+        """How far beyond its ends a chain is aligned."""
+        return 2 * self.min_words
+
     def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and places of a text's seeds; none if it is too short for a passage."""
         if len(words) < self.min_words:
@@ -74,7 +79,7 @@ class PassageSearch:
 
     def pages(self, chain: list[Match]) -> range:
         """The pages of its source that aligning a chain can touch."""
-        first, last = max(0, chain[0].source_start - self.min_words), chain[-1].source_end + self.min_words
+        first, last = max(0, chain[0].source_start - self.reach), chain[-1].source_end + self.reach
         return range(first // PAGE_WORDS, last // PAGE_WORDS + 1)
 
 
@@ -171,47 +176,65 @@ def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return answered.agg(F.sort_array(F.collect_list(F.struct("source_id", "page", "words"))).alias("pages"))
 
 
+def _along(chain: list[Match], source_id: int, words: np.ndarray, pages: dict, search: PassageSearch) -> Iterator[dict]:
+    """The passages that the alignment of one chain holds."""
+    numbers = search.pages(chain)
+    source = np.frombuffer(b"".join(takewhile(len, (pages[source_id, page] for page in numbers))), np.uint32)
+    skipped = numbers[0] * PAGE_WORDS
+    shifted = [Match(start, source_start - skipped, size) for start, source_start, size in chain]
+    # Where an id has several texts, a chain may belong to another of them.
+    if shifted[-1].end > len(words) or shifted[-1].source_end > len(source):
+        return
+    for segment in chaining.best_segments(chaining.align(shifted, words, source, search.reach), search.edit_cost):
+        if (n_words := segment[-1].end - segment[0].start) >= search.min_words:
+            yield {
+                "place": segment[0].start,
+                "n_words": n_words,
+                "n_equal": sum(block.size for block in segment),
+                "source_id": source_id,
+                "source_place": skipped + segment[0].source_start,
+            }
+
+
 def _aligned_passages(
     words: np.ndarray, chains: list[dict], pages: dict, is_covered: np.ndarray, search: PassageSearch
 ) -> Iterator[dict]:
-    """The passages along a document's chains. Each marks its words as covered, which spares later chains."""
-    for entry in chains:
-        chain, source_id = [Match(*match) for match in entry["matches"]], entry["source_id"]
-        if is_covered[chain[0].start : chain[-1].end].all():
-            continue
-        numbers = search.pages(chain)
-        source = np.frombuffer(b"".join(takewhile(len, (pages[source_id, page] for page in numbers))), np.uint32)
-        skipped = numbers[0] * PAGE_WORDS
-        shifted = [Match(start, source_start - skipped, size) for start, source_start, size in chain]
-        # Where an id has several texts, a chain may belong to another of them.
-        if shifted[-1].end > len(words) or shifted[-1].source_end > len(source):
-            continue
-        blocks = chaining.align(shifted, words, source, search.min_words)
-        for segment in chaining.best_segments(blocks, search.edit_cost):
-            place, n_words = segment[0].start, segment[-1].end - segment[0].start
-            if n_words >= search.min_words and not is_covered[place : place + n_words].all():
-                is_covered[place : place + n_words] = True
-                origin = {"source_id": source_id, "source_place": skipped + segment[0].source_start}
-                yield {"place": place, "n_words": n_words, "n_equal": sum(block.size for block in segment)} | origin
+    """The passages along a document's chains, each of which marks its words as covered.
+
+    A chain within covered words is put off, and aligned afterwards only if open words remain near it.
+    """
+    waiting = [([Match(*match) for match in entry["matches"]], entry["source_id"]) for entry in chains]
+    for margin in (0, search.min_words):
+        due, waiting = waiting, []
+        for chain, source_id in due:
+            if is_covered[max(0, chain[0].start - margin) : chain[-1].end + margin].all():
+                waiting.append((chain, source_id))
+                continue
+            for passage in _along(chain, source_id, words, pages, search):
+                own = slice(passage["place"], passage["place"] + passage["n_words"])
+                if not is_covered[own].all():
+                    is_covered[own] = True
+                    yield passage
+        waiting.reverse()
 
 
 def _unexplained(words: np.ndarray, dense: list[list[int]], is_covered: np.ndarray, n_words: int) -> Iterator[dict]:
-    """All k-mers of a passage's length in the dense ranges that no passage touches."""
-    is_open = np.zeros(len(words), bool)
+    """The k-mers of a passage's length in the dense ranges, unless all their words are covered."""
+    n_open_before = np.append(0, np.cumsum(~is_covered))
     for start, end in dense:
-        is_open[start:end] = True
-    for start, end in true_runs(is_open & ~is_covered).tolist():
-        for place, seed in enumerate(window_hashes(words[start:end], n_words).tolist(), start):
-            yield {"place": place, "n_words": n_words, "n_equal": n_words, "seed": seed}
+        seeds = window_hashes(words[start:end], n_words)
+        places = start + np.arange(len(seeds))
+        for place in places[n_open_before[places + n_words] > n_open_before[places]]:
+            yield {"place": place, "n_words": n_words, "n_equal": n_words, "seed": seeds[place - start]}
 
 
 def _findings(text: str, chains: list[dict], dense: list, pages: list[dict], search: PassageSearch) -> list[dict]:
-    words, spans = _words(text.encode()), word_spans(text)
+    words, (starts, ends) = _words(text.encode()), word_spans(text).T
     by_number = {(page["source_id"], page["page"]): page["words"] for page in pages}
     is_covered = np.zeros(len(words), bool)
     found = list(_aligned_passages(words.astype(np.uint32), chains, by_number, is_covered, search))
     found += _unexplained(words, dense, is_covered, search.min_words)
-    return [one | {"start": spans[one["place"], 0], "end": spans[one["place"] + one["n_words"] - 1, 1]} for one in found]
+    return [one | {"start": starts[one["place"]], "end": ends[one["place"] + one["n_words"] - 1]} for one in found]
 
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -261,8 +284,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     are searched whole. Rows that share an id are each cut by earlier documents, not by one another.
     Other columns pass through; those with the names of the added ones are replaced.
     """
-    ranges = find_passages(docs, search).groupBy("row_key").agg(F.collect_set(F.struct("place", "n_words")).alias("edit"))
-    edited, edit = with_edits(docs, store(ranges))
+    ranges = F.collect_set(F.struct("place", "n_words")).alias("edit")
+    edited, edit = with_edits(docs, store(find_passages(docs, search).groupBy("row_key").agg(ranges)))
 
     def compute(texts: pa.Array, passages: pa.Array) -> list:
         return list(zip(*map(_without, texts.to_pylist(), passages.to_pylist())))
