@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from matinee.llm.batches import text_or_empty, with_computed
-from matinee.llm.components import connected_components
 from matinee.llm.count_tree import CountTree
-from matinee.llm.jaccard_blocking import TILE, TILE_SETS, Blocking, with_possible_partner
+from matinee.llm.jaccard_blocking import TILE, TILE_SETS, Blocking, may_link
 from matinee.llm.tables import store, store_outcome, with_texts
 from matinee.llm.words import hashes, utf8, window_hashes
+from matinee.operators.components import connected_components
 from matinee.operators.joins import LookupJoin
+from matinee.operators.ranking import top_per_group
 from matinee.sizes import broadcast_if_small
 
 # The share of all shingles that is counted to rule sets out, over the share by which similar sets may differ.
-SAMPLE_MARGIN = 1.5
+SAMPLE_MARGIN = 2
+_ROW = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -45,44 +47,53 @@ class Similarity:
         return np.delete(windows, np.flatnonzero(windows[1:] == windows[:-1]))
 
 
+def _screened(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document, the `digest` of its set, whether it `is_first` with that set, and whether it `may_link` then."""
+    n_sampled = round(256 * SAMPLE_MARGIN * (1 - similarity.percent / 100))
+
+    def sketch(batch: pa.Array) -> list:
+        sets = [similarity.shingles(text) for text in utf8(batch)]
+        # 48 bits will do here, since a collision can only keep a set that might have been ruled out.
+        samples = [shingles[(shingles & 255) < n_sampled] >> 16 for shingles in sets]
+        return [[xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets], list(map(len, sets)), samples]
+
+    added = "digest string, n_shingles bigint, shingles array<bigint>"
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    sketches = store(with_computed(hashed, ["text"], sketch, added, drop=["text"]))
+    chosen = F.min(F.struct("text_hash", "digest", "n_shingles")).alias("row")
+    by_id = sketches.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
+    documents = store(by_id.select("doc_id", "n_rows", "row.*"))
+    first = F.min(F.struct(*_ROW, "n_shingles")).alias("first")
+    firsts = store(documents.filter(F.col("n_shingles") > 0).groupBy("digest").agg(first).select("first.*"))
+
+    samples = sketches.join(broadcast_if_small(firsts.select(_ROW)), _ROW, "left_semi")
+    marks = may_link(samples, firsts, similarity.percent).withColumn("is_first", F.lit(True))
+    return documents.join(marks, "doc_id", "left")
+
+
 @dataclass(frozen=True)
 class _Corpus:
-    """Each document with the `digest` of its set, each class's first document, and the sets worth comparing."""
+    """The screened documents, and the whole sets of those that may link."""
 
     documents: DataFrame
-    classes: DataFrame
     sets: DataFrame
     percent: int
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity) -> "_Corpus":
-        n_sampled = min(256, round(256 * SAMPLE_MARGIN * (1 - similarity.percent / 100)))
-
-        def sketch(texts: pa.Array) -> list:
-            sets = [similarity.shingles(text) for text in utf8(texts)]
-            samples = [shingles[(shingles & 255) < n_sampled] for shingles in sets]
-            return [[xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets], list(map(len, sets)), samples]
-
-        def whole_sets(texts: pa.Array) -> list:
-            return [[similarity.shingles(text) for text in utf8(texts)]]
+        def whole_sets(batch: pa.Array) -> list:
+            return [[similarity.shingles(text) for text in utf8(batch)]]
 
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna()
-        hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-        added = "digest string, n_shingles bigint, shingles array<bigint>"
-        sketches = store(with_computed(hashed, ["text"], sketch, added, drop=["text"]))
-        chosen = F.min(F.struct("text_hash", "digest", "n_shingles")).alias("row")
-        by_id = sketches.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
-        documents = store(by_id.select("doc_id", "n_rows", "row.*"))
-        first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-        by_set = documents.filter(F.col("n_shingles") > 0).groupBy("digest", "n_shingles").agg(first)
-        classes = store(by_set.select("digest", "n_shingles", "first.*"))
-
-        row = ["doc_id", "text_hash"]
-        samples = sketches.join(broadcast_if_small(classes.select(row)), row, "left_semi")
-        wanted = store(with_possible_partner(samples, classes.drop("digest"), similarity.percent))
-        found = with_texts(wanted, texts).filter(F.xxhash64("text") == F.col("text_hash")).dropDuplicates(["doc_id"])
-        sets = store(with_computed(found, ["text"], whole_sets, "shingles array<bigint>", drop=["text", "text_hash"]))
-        return cls(documents, classes, sets, similarity.percent)
+        documents = store_outcome(docs.sparkSession, lambda: _screened(texts, similarity))
+        found = with_texts(documents.filter("may_link").select("doc_id", "n_shingles"), texts)
+        chosen = top_per_group(found, "doc_id", [F.xxhash64("text")], 1)
+        sets = with_computed(chosen, ["text"], whole_sets, "shingles array<bigint>", drop=["text", "pos"])
+        return cls(documents, store(sets), similarity.percent)
+
+    @property
+    def classes(self) -> DataFrame:
+        return self.documents.filter("is_first").select("digest", "doc_id")
 
     def join_tiles(self, seats: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Index each tile, and let `report` search it; its sets are numbered in the order of their ids."""

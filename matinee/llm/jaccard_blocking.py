@@ -31,8 +31,8 @@ def least_overlap(n_shingles: Column, percent: int) -> Column:
     return F.call_function("div", n_shingles * percent + 99, F.lit(100))
 
 
-def with_possible_partner(samples: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The rows of `sizes` whose set isn't ruled out by the shingles that nobody else holds.
+def may_link(samples: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Each `doc_id` of `sizes` with `may_link`, which is false if too many of its shingles are nobody else's.
 
     `samples` has each set's shingles within one range of hashes, so one that occurs once there does
     so in the whole corpus. A narrower range rules out fewer sets, but never a wrong one.
@@ -40,8 +40,8 @@ def with_possible_partner(samples: DataFrame, sizes: DataFrame, percent: int) ->
     shingles = samples.select("doc_id", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
     own = holders.filter(F.col("doc_id") == F.col("last_id")).groupBy("doc_id").agg(F.count("*").alias("n_own"))
-    n_left = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    return sizes.join(own, "doc_id", "left").filter(n_left >= least_overlap(F.col("n_shingles"), percent)).drop("n_own")
+    has_enough = F.col("n_shingles") - F.zeroifnull("n_own") >= least_overlap(F.col("n_shingles"), percent)
+    return sizes.join(own, "doc_id", "left").select("doc_id", has_enough.alias("may_link"))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
