@@ -103,9 +103,12 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, tolerance: float =
 
 def _take(steps: Pattern, repeats: int, step: int, left: Counter, plan: Counter) -> None:
     """Make up to `repeats` sequences of a pattern, as far as pieces of its lengths are left."""
+
+    def longest_left(size: int) -> int:
+        return next((n for n in range(size * step, (size - 1) * step, -1) if left[n] >= steps.count(size)), 0)
+
     while repeats:
-        choices = ((n for n in range(size * step, (size - 1) * step, -1) if left[n] >= steps.count(size)) for size in steps)
-        pattern = tuple(next(lengths, 0) for lengths in choices)
+        pattern = tuple(longest_left(size) for size in steps)
         if 0 in pattern:
             return
         made = min(repeats, *(left[length] // pattern.count(length) for length in pattern))
@@ -146,8 +149,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> Counter:
 
     fitted = fit_repeats(exact_patterns(histogram > 0), histogram)
     plan, left = Counter(), Counter(counts)
-    for steps, repeats in fitted:
-        _take(steps, int(repeats), step, left, plan)
-    for steps, repeats in sorted(fitted, key=lambda entry: -(entry[1] % 1)):
-        _take(steps, round(repeats % 1), step, left, plan)
+    # Rounding up would spend short pieces that the residual packing needs to fill its gaps.
+    for steps, repeats in sorted(fitted, key=lambda entry: (len(entry[0]), -entry[0][0])):
+        _take(steps, int(repeats + 1e-6), step, left, plan)
     return _pack_residuals(plan, left, capacity)
