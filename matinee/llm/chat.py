@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from matinee.llm import chat_template as template
 from matinee.llm.batches import BATCH_BYTES, arrow_schema, batch_of, limit_batches, text_or_empty
+from matinee.llm.tables import store
 from matinee.llm.vocabularies import TextEncoder
+from matinee.operators.joins import join_lookup
 
 PART_FIELDS = {
     "type": "string",
@@ -146,6 +148,19 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(F.struct(*fields)))
 
 
+def _with_sections(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Cut the turn numbers of each conversation with over `section_turns` rows into equal ranges, from 0."""
+    turn, key = F.col("turn").cast("double"), F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key")
+    sizes = rows.groupBy(key).agg(
+        F.ceil(F.count("*") / section_turns).alias("n_sections"),
+        F.min(turn).alias("first_turn"),
+        (F.max(turn) - F.min(turn) + 1).alias("span"),
+    )
+    sized = join_lookup(rows.select("*", key), store(sizes.filter(F.col("n_sections") > 1)), "key", "left")
+    section = F.floor((turn - F.col("first_turn")) / F.col("span") * F.col("n_sections"))
+    return sized.select(*rows.columns, F.zeroifnull(section).alias("section"))
+
+
 def format_chats(
     turns: DataFrame,
     tokenizer_path: str,
@@ -159,8 +174,8 @@ def format_chats(
     their references, places and expanded token counts, and `loss_spans` the assistant's text, in code
     points. `n_tokens` sums the texts' tokens, one per marker, and the attachments'.
 
-    A conversation is one row unless it is huge. It is spread over tasks in sections of `section_turns`
-    turn numbers, and a section goes on in a new segment after the turn that passes `segment_chars`.
+    A conversation is one row unless it is huge. It is spread over tasks in sections of about
+    `section_turns` turns, and a section goes on in a new segment after the turn that passes `segment_chars`.
     The rows in order of `section` and `segment` make up the whole; no turn is cut or dropped.
 
     Turns go by number, those without one first, ties by role and content; repeated rows are repeated
@@ -181,11 +196,9 @@ def format_chats(
         if waiting:
             yield batch_of(_with_token_counts(waiting, encoder), schema)
 
-    section = F.call_function("div", F.greatest("turn", F.lit(0)).cast("long"), F.lit(section_turns))
-    role = F.coalesce("role", F.lit(""))
-    rows = turns.select(F.col("conv_id").cast("long"), section.alias("section"), "turn", role.alias("role"), "parts")
-    order = ["conv_id", "section", "turn", "role", "parts"]
-    return rows.repartition("conv_id", "section").sortWithinPartitions(order).mapInArrow(flatten, FORMATTED)
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    spread = _with_sections(rows, section_turns).repartition("conv_id", "section")
+    return spread.sortWithinPartitions("conv_id", "section", "turn", "role", "parts").mapInArrow(flatten, FORMATTED)
 
 
 def _digest(conv_id: int | None, segments: Iterator[dict]) -> tuple:
