@@ -1,15 +1,15 @@
 """Collinear chaining of the seeds that two texts share, and aligning the words along a chain."""
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from matinee.llm.words import true_runs
 
-# After the first difference between two runs of words, so many are searched for further equal blocks.
-FUZZY_WORDS = 64
+# An alignment beyond a chain is given up once it has fallen behind its best score by the cost of so many edits.
+DROP_EDITS = 4
 
 
 class Match(NamedTuple):
@@ -99,29 +99,67 @@ def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list
             yield backwards[::-1]
 
 
-def _equal_blocks(words: np.ndarray, source: np.ndarray) -> list[Match]:
-    """An alignment of two short runs of words that begins with all they have in common at the start."""
-    n_both = min(len(words), len(source))
-    n_equal = int(np.append(words[:n_both] != source[:n_both], True).argmax())
-    blocks = [Match(0, 0, n_equal)]
-    if n_equal < n_both:
-        window = slice(n_equal, n_equal + FUZZY_WORDS)
-        rest = SequenceMatcher(None, words[window].tolist(), source[window].tolist(), autojunk=False)
-        blocks += [Match(n_equal + here, n_equal + there, size) for here, there, size in rest.get_matching_blocks()]
-    return [block for block in blocks if block.size]
-
-
-def align(chain: list[Match], words: np.ndarray, source: np.ndarray, reach: int) -> list[Match]:
-    """The blocks of equal words along a chain: within its matches, between them, and `reach` words beyond."""
+class _Point(NamedTuple):
+    """How far an alignment has come in the text, with its number of equal words and their blocks."""
+
+    place: int
+    n_equal: int
+    blocks: tuple[Match, ...]
+
+
+def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, _Point]]:
+    """For 0, 1, 2 ... edits, the furthest point that they reach on each diagonal (Ukkonen, 1985)."""
+    n_words, n_source = len(words), len(source)
+    starts = {0: (0, 0, ())}
+    while starts:
+        front, following = {}, {}
+        for shift, (start, n_equal, blocks) in starts.items():
+            place, limit = start, min(n_words, n_source - shift)
+            while place < limit and words[place] == source[place + shift]:
+                place += 1
+            if place > start:
+                n_equal, blocks = n_equal + place - start, (*blocks, Match(start, start + shift, place - start))
+            front[shift] = _Point(place, n_equal, blocks)
+            for moved, reached in ((shift, place + 1), (shift - 1, place + 1), (shift + 1, place)):
+                step = (reached, n_equal, blocks)
+                if reached <= n_words and reached + moved <= n_source and step > following.get(moved, ()):
+                    following[moved] = step
+        yield front
+        starts = following
+
+
+def _bridge(words: np.ndarray, source: np.ndarray) -> tuple[Match, ...]:
+    """The equal blocks of an alignment of two short runs of words with the fewest edits."""
+    ends = (front.get(len(source) - len(words)) for front in _wavefronts(words.tolist(), source.tolist()))
+    return next(end.blocks for end in ends if end and end.place == len(words))
+
+
+def _extend(words: np.ndarray, source: np.ndarray, edit_cost: float) -> tuple[Match, ...]:
+    """The equal blocks of the best-scoring alignment of the beginnings of two runs of words."""
+    best_score, best_blocks = 0, ()
+    for cost, front in zip(count(0, edit_cost), _wavefronts(words.tolist(), source.tolist())):
+        n_equal, blocks = max(point[1:] for point in front.values())
+        if n_equal - cost > best_score:
+            best_score, best_blocks = n_equal - cost, blocks
+        elif n_equal - cost <= best_score - DROP_EDITS * edit_cost:
+            break
+    return best_blocks
+
+
+def align(chain: list[Match], words: np.ndarray, source: np.ndarray, reach: int, edit_cost: float) -> list[Match]:
+    """The blocks of equal words along a chain: within its matches, between them, and up to `reach` words beyond."""
     start, source_start, _ = chain[0]
-    before = _equal_blocks(words[:start][::-1][:reach], source[:source_start][::-1][:reach])
+    before = _extend(words[:start][::-1][:reach], source[:source_start][::-1][:reach], edit_cost)
     blocks = [Match(start - block.end, source_start - block.source_end, block.size) for block in reversed(before)]
-    horizon = Match(chain[-1].end + reach, chain[-1].source_end + reach, 0)
-    for match, following in zip(chain, [*chain[1:], horizon]):
+    for match, following in zip(chain, [*chain[1:], None]):
         is_equal = words[match.start : match.end] == source[match.source_start : match.source_end]
-        blocks += [Match(match.start + a, match.source_start + a, b - a) for a, b in true_runs(is_equal).tolist()]
-        between = _equal_blocks(words[match.end : following.start], source[match.source_end : following.source_start])
-        blocks += [Match(match.end + here, match.source_end + there, size) for here, there, size in between]
+        runs = [(0, match.size)] if is_equal.all() else true_runs(is_equal).tolist()
+        blocks += [Match(match.start + first, match.source_start + first, last - first) for first, last in runs]
+        if following:
+            after = _bridge(words[match.end : following.start], source[match.source_end : following.source_start])
+        else:
+            after = _extend(words[match.end :][:reach], source[match.source_end :][:reach], edit_cost)
+        blocks += [Match(match.end + here, match.source_end + there, size) for here, there, size in after]
     return blocks
 
 

@@ -75,6 +75,11 @@ class PassageSearch:
         least = sliding_window_view(kmers, self.window).argmin(axis=1)
         places = least + np.arange(len(least))
         places = places[np.diff(places, prepend=-1) > 0]
+        # Where one word is repeated, every k-mer is the least; one per window is enough there.
+        is_inner = np.zeros(len(kmers), bool)
+        is_inner[1:-1] = (kmers[1:-1] == kmers[:-2]) & (kmers[1:-1] == kmers[2:])
+        is_inner[:: self.window] = False
+        places = places[~is_inner[places]]
         return kmers[places], places
 
     def pages(self, chain: list[Match]) -> range:
@@ -176,7 +181,7 @@ def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return answered.agg(F.sort_array(F.collect_list(F.struct("source_id", "page", "words"))).alias("pages"))
 
 
-def _along(chain: list[Match], source_id: int, words: np.ndarray, pages: dict, search: PassageSearch) -> Iterator[dict]:
+def _along(chain: list, source_id: int, words: np.ndarray, pages: dict, search: PassageSearch) -> Iterator[dict]:
     """The passages that the alignment of one chain holds."""
     numbers = search.pages(chain)
     source = np.frombuffer(b"".join(takewhile(len, (pages[source_id, page] for page in numbers))), np.uint32)
@@ -185,7 +190,8 @@ def _along(chain: list[Match], source_id: int, words: np.ndarray, pages: dict, s
     # Where an id has several texts, a chain may belong to another of them.
     if shifted[-1].end > len(words) or shifted[-1].source_end > len(source):
         return
-    for segment in chaining.best_segments(chaining.align(shifted, words, source, search.reach), search.edit_cost):
+    blocks = chaining.align(shifted, words, source, search.reach, search.edit_cost)
+    for segment in chaining.best_segments(blocks, search.edit_cost):
         if (n_words := segment[-1].end - segment[0].start) >= search.min_words:
             yield {
                 "place": segment[0].start,

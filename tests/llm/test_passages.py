@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
-import pytest
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import queries
-from matinee.llm.chaining import Match, chain_scores, chains
+from matinee.llm.chaining import Match, align, chain_scores, chains
 from matinee.llm.passages import find_passages, remove_repeated_passages
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing, words
 from tests.support import as_tuples, assert_same_rows, frame
@@ -40,6 +41,20 @@ def test_the_tree_finds_the_best_chains(matches):
     assert sorted(match for chain in chains(matches, 0.25, 10) for match in chain) == matches
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(*[st.lists(st.integers(1, 4), max_size=12)] * 2)
+def test_the_gap_between_two_matches_is_aligned_with_the_fewest_edits(here, there):
+    distances = list(range(len(there) + 1))
+    for word in here:
+        above, distances = distances, [distances[0] + 1]
+        for place, other in enumerate(there):
+            distances.append(min(above[place] + (word != other), above[place + 1] + 1, distances[-1] + 1))
+    text, source = np.array([0, *here, 9]), np.array([0, *there, 9])
+    blocks = align([Match(0, 0, 1), Match(len(here) + 1, len(there) + 1, 1)], text, source, 50, 4.0)
+    assert all((text[one.start : one.end] == source[one.source_start : one.source_end]).all() for one in blocks)
+    assert sum(first.gap_to(second) for first, second in pairwise(blocks)) == distances[-1]
+
+
 def test_exact_and_fuzzy_passages_are_found_to_the_word(spark):
     draw = random.Random(8)
     source = words(draw, 900)
