@@ -95,8 +95,8 @@ def _class_histograms(texts: pa.Array) -> list[np.ndarray]:
     return [np.bincount(class_of[own], minlength=len(CLASSES)) for own in points]
 
 
-def _word_histogram(text: bytes, bins: dict[bytes, int]) -> np.ndarray:
-    places = bytes(map(bins.get, text.lower().split(), repeat(N_COMMON_WORDS)))
+def _word_histogram(words: list[bytes], bins: dict[bytes, int]) -> np.ndarray:
+    places = bytes(map(bins.get, words, repeat(N_COMMON_WORDS)))
     return np.bincount(np.frombuffer(places, np.uint8), minlength=N_COMMON_WORDS + 1)
 
 
@@ -139,7 +139,7 @@ def _common_words(texts: DataFrame) -> DataFrame:
 def _profiles(languages: pa.Array, texts: pa.Array, common_words: pa.Array) -> list:
     names = languages.to_pylist()
     bins = {language: _bins(words) for language, words in _by_language(names, common_words).items()}
-    words = [_word_histogram(text, bins[language]) for language, text in zip(names, utf8(texts))]
+    words = [_word_histogram(text.lower().split(), bins[language]) for language, text in zip(names, utf8(texts))]
     shares = [[counts / max(1, counts.sum()) for counts in kind] for kind in (_class_histograms(texts), words)]
     return [[counts.sum() for counts in words], *shares]
 
@@ -180,22 +180,24 @@ class _Comparison(NamedTuple):
         return "odd_words" if rules.words.is_exceeded(self.word_distance, n_words) else None
 
 
-def _compare(text: bytes, classes: np.ndarray, reference: dict) -> _Comparison:
-    words = _word_histogram(text, _bins(reference["common_words"]))
-    distances = _distance(classes, reference["class_shares"]), _distance(words, reference["word_shares"])
+def _compare(words: list[bytes], classes: np.ndarray, reference: dict) -> _Comparison:
+    common = _word_histogram(words, _bins(reference["common_words"]))
+    distances = _distance(classes, reference["class_shares"]), _distance(common, reference["word_shares"])
     return _Comparison(reference["lang"], *distances)
 
 
 def _judge(text: bytes, classes: np.ndarray, own: dict | None, largest: list[dict], rules: Rules) -> tuple:
-    counts = signals(text, text.split())
-    is_short = counts.n_words < rules.min_words
-    is_repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
-    nearest = _compare(text, classes, own) if own else _Comparison()
+    counts, words = signals(text, text.split()), text.lower().split()
+    nearest = _compare(words, classes, own) if own else _Comparison()
+    if counts.n_words < rules.min_words:
+        return *counts, True, False, "too_short", *nearest
+    if 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words:
+        return *counts, True, False, "repetitive", *nearest
     if not own or nearest.fault(rules, counts.n_words):
-        comparisons = [*(_compare(text, classes, reference) for reference in largest), nearest]
+        comparisons = [*(_compare(words, classes, other) for other in largest if other != own), nearest]
         nearest = min(comparisons, key=lambda found: 1 if found.word_distance is None else found.word_distance)
-    reason = "too_short" if is_short else "repetitive" if is_repetitive else nearest.fault(rules, counts.n_words)
-    return *counts, is_short or is_repetitive, reason is None, reason, *nearest
+    fault = nearest.fault(rules, counts.n_words)
+    return *counts, False, fault is None, fault, *nearest
 
 
 def judge_documents(

@@ -52,7 +52,8 @@ def test_the_tree_loses_no_link_and_admits_few_other_pairs(percent, n_indexed):
     draw = np.random.default_rng(percent)
     centres = [draw.integers(-(2**62), 2**62, draw.integers(1, 90)) for _ in range(25)]
     sets = [{centre[0], *draw.choice(centre, 3 * len(centre))} for centre in centres * 12]
-    tree = CountTree(np.array([len(s) for s in sets]), np.array([t for s in sets for t in s]), np.arange(n_indexed), percent)
+    tokens = np.array([token for own in sets for token in own])
+    tree = CountTree(np.array(list(map(len, sets))), tokens, np.arange(n_indexed), percent)
     probes = np.arange(n_indexed % 300, 300)
     admitted = list(tree.candidates(probes))
     found = [tuple(sorted((member, other))) for member, others in admitted for other in tree.verify(member, others)[0]]

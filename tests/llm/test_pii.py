@@ -86,7 +86,8 @@ def test_an_entity_keeps_its_surrogate_in_any_spelling_and_document(replaced, su
     story, payment, long_text = (replaced[text] for text in STORIES)
     phone = ".".join(re.findall(r"\d+", surrogates["(422) 555-0170"]))
     email = surrogates["Jo.Doe78@mail3.example.com"].upper()
-    told = re.fullmatch(rf"Ms\. ({HER}) (\w+) met {HIS} \2\. \1's number is {phone}, and \2 writes {email}!!", story["text"])
+    form = rf"Ms\. ({HER}) (\w+) met {HIS} \2\. \1's number is {phone}, and \2 writes {email}!!"
+    told = re.fullmatch(form, story["text"])
     assert told and not re.search("Anna|John|Weller", story["text"])
     card = surrogates["4111 1111 1111 1111"].replace(" ", "")
     assert payment["text"] == f"Dr. {told[2]} paid 4111111111111112 with {card}"

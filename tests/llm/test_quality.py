@@ -11,7 +11,7 @@ from matinee.llm.quality_rules import fit_references, jensen_shannon_distance, j
 from matinee.llm.signals import Signals, signals
 from matinee.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, prose, with_clashing
-from tests.support import as_tuples, assert_same_rows, frame
+from tests.support import assert_same_rows, frame
 
 
 def kept_by_label(rows: dict, corpus_sql) -> dict[int, float]:
@@ -87,7 +87,8 @@ def test_the_label_model_recovers_accuracies_and_beats_the_majority():
     votes = np.where((draw.random((40_000, 5)) < accuracies) == is_good[:, None], GOOD, BAD)
     votes[draw.random(votes.shape) < 0.25] = ABSTAIN
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracies() == pytest.approx(accuracies, abs=0.02) and model.good_share == pytest.approx(0.7, abs=0.02)
+    assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
+    assert model.good_share == pytest.approx(0.7, abs=0.02)
     majority = (votes - ABSTAIN).sum(axis=1) >= 0
     assert np.mean((model.posterior(votes) > 0.5) == is_good) > np.mean(majority == is_good) + 0.04
 

@@ -41,7 +41,8 @@ def test_ties_copies_and_negative_scores_over_many_tiles(spark, n_lists, block_r
     rows = [(key, [draw.randint(-3, 3) for _ in range(6)]) for key in range(-20, 150)]
     rows += [(key, [3, 3, 3, 0, 0, -1]) for key in range(150, 240)] + [(240, [0] * 6)]
     asking = rows[::4] + [(999, [-9] * 6)]
-    assert_same_rows(search(spark, asking, rows, k, n_lists=n_lists, block_rows=block_rows), brute_force(asking, rows, k))
+    found = search(spark, asking, rows, k, n_lists=n_lists, block_rows=block_rows)
+    assert_same_rows(found, brute_force(asking, rows, k))
 
 
 def test_a_winner_that_heads_no_list_is_found(spark):
