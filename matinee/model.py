@@ -9,13 +9,18 @@ from matinee.defaults import SEED
 
 @dataclass(frozen=True, order=True)
 class AlsParams:
-    """Settings of one ALS fit. They sort from the simplest model up."""
+    """Settings of one ALS fit. They sort from the simplest model up.
+
+    MLlib deals users and movies into `n_blocks` blocks each, one per task. The blocks also decide the
+    random start, so their number is a setting like the seed. Aim at one to ten million ratings a block.
+    """
 
     als_rank: int
     reg_param: float
     max_iter: int
     seed: int = SEED
     checkpoint_interval: int = 10
+    n_blocks: int = 8
 
 
 # The settings in use: for the routine training job, as tuned on the small data set, and for the

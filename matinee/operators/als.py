@@ -2,24 +2,26 @@
 
 MLlib takes 32-bit ids and solves each user or movie in one task that holds all its ratings. So
 ids are numbered densely first, and an id with very many ratings gets several numbers, each with a
-random part of them. Every part estimates the same vector; the model keeps their mean.
+random part of them. A last iteration then joins the parts: each such id is solved once, exactly,
+from all its ratings, and so is every user whose movie has changed by that.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from math import inf, isqrt
+from math import inf
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.frames import literal_rows, n_parts
+from matinee.frames import PAIR, literal_rows, n_parts
 from matinee.functions.numeric import dot
 from matinee.model import GRID, AlsParams, FactorModel
 from matinee.operators.activity import SIDES, activity, both_sides, one_side
-from matinee.operators.joins import join_lookup
+from matinee.operators.fold_in import fold_in
+from matinee.operators.joins import LookupJoin, join_lookup
 from matinee.operators.ranking import with_position
 from matinee.operators.scoring import HoldoutError, holdout_error
 from matinee.session import concurrently
@@ -30,8 +32,7 @@ log = logging.getLogger(__name__)
 
 RATINGS_PER_PART = 1_000_000
 
-# Ratings in one of MLlib's blocks.
-USUAL_BLOCK = 1_000_000
+# Beyond so many ratings, one of MLlib's blocks strains a task's memory.
 LARGEST_BLOCK = 10_000_000
 
 GRID_SCHEMA = (
@@ -43,19 +44,40 @@ CURVE_SCHEMA = (
 )
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if("is_split") > 0).alias("has_split_ids"),
+    ]
+
+
+def _release(fitted: ALSModel) -> None:
+    """Free what MLlib keeps until the next garbage collection: cached factors, and all iterations' shuffle files."""
+    for factors in (fitted.userFactors, fitted.itemFactors):
+        cached = factors._jdf.queryExecution().analyzed().collectLeaves().head().rdd()
+        cached.unpersist(True)
+        cached.cleanShuffleDependencies(False)
+    # The last checkpoint stays cached too. A fit that is still running can read its own from the files.
+    for cached in fitted.userFactors.sparkSession._jsc.getPersistentRDDs().values():
+        if (cached.name() or "").startswith("itemFactors-") and cached.isCheckpointed():
+            cached.unpersist(True)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Ratings under 32-bit ids, stored once for any number of fits."""
 
     indexed: DataFrame
     id_mapping: DataFrame
-    n_ratings: int
-    mean_rating: float | None
-    has_split_ids: bool
+    n_ratings: int = 0
+    mean_rating: float | None = None
+    has_split_ids: bool = False
+    is_whole: bool = True
 
     @classmethod
-    def of(cls, ratings: DataFrame, ratings_per_part: int = RATINGS_PER_PART) -> "TrainingSet":
-        """Number the users and movies of a stored table of ratings."""
+    def of(cls, ratings: DataFrame, *carried: str, ratings_per_part: int = RATINGS_PER_PART) -> "TrainingSet":
+        """Number the users and movies of a stored table of ratings. The `carried` columns are kept for `where`."""
         parts = (
             activity(ratings)
             .withColumn("n_parts", F.ceil(F.col("n_ratings") / ratings_per_part).cast("int"))
@@ -64,35 +86,34 @@ class TrainingSet:
         id_mapping = with_position(parts, ["original_id", "part"], within="side").withColumnRenamed("pos", "model_id")
         first_parts = id_mapping.filter(F.col("part") == 0).select("side", "original_id", "n_parts", "model_id")
 
-        indexed = ratings.select("user_id", "movie_id", "rating", F.lit(False).alias("is_split"))
-        own_part = F.pmod(F.xxhash64("user_id", "movie_id"), F.col("n_parts")).cast("int")
+        indexed = ratings.select(*PAIR, "rating", *carried, F.lit(False).alias("is_split"))
+        own_part = F.pmod(F.xxhash64(*PAIR), F.col("n_parts")).cast("int")
         for side in SIDES:
-            indexed = join_lookup(indexed, one_side(first_parts, side), f"{side}_id")
+            numbers = one_side(first_parts, side)
+            indexed = LookupJoin.choose(ratings, numbers, f"{side}_id")(indexed, numbers)
             is_split = F.col("is_split") | (F.col("n_parts") > 1)
             indexed = indexed.withColumns({side: F.col("model_id") + own_part, "is_split": is_split})
             indexed = indexed.drop("n_parts", "model_id")
-        indexed = materialize(indexed.drop("user_id", "movie_id"))
-        n_ratings, mean_rating, is_split = indexed.agg(F.count("*"), F.avg("rating"), F.bool_or("is_split")).first()
-        return cls(indexed, id_mapping, n_ratings, mean_rating, bool(is_split))
-
-    @property
-    def n_blocks(self) -> int:
-        """MLlib's blocks per side. They decide the random start, so they depend on the data alone."""
-        if self.n_ratings < 300_000:
-            return 1 + isqrt(self.n_ratings) // 80
-        # Multiples of eight fill whole waves of tasks. Every block sends vectors to every other,
-        # so beyond a thousand blocks it is better to let each grow.
-        in_eights = 8 * n_parts(self.n_ratings, 8 * USUAL_BLOCK)
-        return max(min(in_eights, 1024), n_parts(self.n_ratings, LARGEST_BLOCK))
+        written = Observation()
+        return cls(materialize(indexed.drop(*PAIR).observe(written, *_totals())), id_mapping, **written.get)
+
+    def where(self, condition: Column) -> "TrainingSet":
+        """Some of these ratings under the same numbers. Its models know only the ids that occur in those."""
+        rows = self.indexed.filter(condition)
+        return TrainingSet(rows, self.id_mapping, *rows.agg(*_totals()).first(), is_whole=False)
 
     def fit(self, params: AlsParams) -> FactorModel:
         """Train a model. Its factors are stored, so losing an executor later costs no retraining."""
-        spark = self.indexed.sparkSession
         if self.n_ratings == 0:
-            factors = [literal_rows(spark, [], SCHEMAS[f"{side}_factors"]) for side in SIDES]
-            return FactorModel(*factors, params.als_rank, params, self.id_mapping)
+            factors = [literal_rows(self.indexed.sparkSession, [], SCHEMAS[f"{side}_factors"]) for side in SIDES]
+        else:
+            factors = self._fit_factors(params)
+        return FactorModel(*factors, params.als_rank, params, self.id_mapping if self.is_whole else None)
 
+    def _fit_factors(self, params: AlsParams) -> Sequence[DataFrame]:
         log.info("fitting %s to %d ratings", params, self.n_ratings)
+        if (n_needed := n_parts(self.n_ratings, LARGEST_BLOCK)) > params.n_blocks:
+            log.warning("%d ratings call for at least %d blocks, not %d", self.n_ratings, n_needed, params.n_blocks)
         fitted = ALS(
             userCol="user",
             itemCol="movie",
@@ -102,35 +123,46 @@ class TrainingSet:
             seed=params.seed,
             checkpointInterval=params.checkpoint_interval,
             nonnegative=True,
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-            finalStorageLevel="NONE",
+            numUserBlocks=params.n_blocks,
+            numItemBlocks=params.n_blocks,
         ).fit(self.indexed)
-        factors = concurrently(
-            spark,
-            lambda: materialize(self._by_original_id(fitted.userFactors, "user")),
-            lambda: materialize(self._by_original_id(fitted.itemFactors, "movie")),
-        )
-        # The iterations' shuffle files are many times the size of the ratings. Left to the next
-        # garbage collection, those of a few fits could fill the executors' disks.
-        fitted.userFactors.rdd.cleanShuffleDependencies()
-        return FactorModel(*factors, params.als_rank, params, self.id_mapping)
-
-    def _by_original_id(self, factors: DataFrame, side: str) -> DataFrame:
-        key = f"{side}_id"
+        try:
+            users, movies = concurrently(
+                self.indexed.sparkSession,
+                lambda: materialize(self._of_unsplit_ids(fitted.userFactors, "user")),
+                lambda: materialize(self._of_unsplit_ids(fitted.itemFactors, "movie")),
+            )
+            if self.has_split_ids:
+                return self._join_parts(fitted.userFactors, users, movies, params)
+            return users, movies
+        finally:
+            _release(fitted)
+
+    def _of_unsplit_ids(self, factors: DataFrame, side: str) -> DataFrame:
         named = one_side(self.id_mapping, side).join(factors.withColumnRenamed("id", "model_id"), "model_id")
-        whole = named.filter(F.col("n_parts") == 1).select(key, "features")
-        if not self.has_split_ids:
-            return whole
-        averaged = (
-            named.filter(F.col("n_parts") > 1)
-            .select(key, F.posexplode("features").alias("place", "value"))
-            .groupBy(key, "place")
-            .agg(F.avg("value").cast("float").alias("value"))
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("features"))
-        )
-        return whole.unionByName(averaged)
+        return named.filter(F.col("n_parts") == 1).select(f"{side}_id", "features")
+
+    def _join_parts(
+        self, user_parts: DataFrame, users: DataFrame, movies: DataFrame, params: AlsParams
+    ) -> tuple[DataFrame, DataFrame]:
+        """Solve the split movies from MLlib's user vectors, then the users concerned from the final movies."""
+
+        def solved(ratings: DataFrame, fixed: DataFrame) -> DataFrame:
+            """Half an iteration, on rows of the id to solve, the id of a `fixed` vector, and the rating."""
+            model = FactorModel(users, fixed.toDF("movie_id", "features"), params.als_rank)
+            return fold_in(model, ratings.toDF(*PAIR, "rating"), params.reg_param).select("user_id", "features")
+
+        def numbers(side: str) -> DataFrame:
+            return one_side(self.id_mapping, side).select(f"{side}_id", F.col("model_id").alias(side), "n_parts")
+
+        of_split_movies = join_lookup(self.indexed, numbers("movie").filter(F.col("n_parts") > 1), "movie")
+        movies = materialize(movies.union(solved(of_split_movies.select("movie_id", "user", "rating"), user_parts)))
+
+        concerned = self.indexed.filter("is_split").select("user").distinct()
+        theirs = join_lookup(self.indexed, materialize(numbers("user").join(concerned, "user")), "user")
+        named = LookupJoin.choose(self.indexed, numbers("movie"), "movie")(theirs, numbers("movie"))
+        renewed = materialize(solved(materialize(named.select(*PAIR, "rating")), movies))
+        return materialize(users.join(renewed, "user_id", "left_anti").union(renewed)), movies
 
 
 def factor_table(model: FactorModel) -> DataFrame:

@@ -15,6 +15,7 @@ from matinee.model import TUNED_PARAMS, FactorModel
 from matinee.operators.joins import join_lookup
 
 MOVIES_PER_CHUNK = 16_384
+CHUNKS_PER_MERGE = 256
 VECTOR_SCHEMA = "user_id bigint, n_ratings bigint, features array<float>, loss double"
 
 
@@ -42,7 +43,7 @@ def fold_in(model: FactorModel, ratings: DataFrame, reg_param: float = TUNED_PAR
 
     A user's ratings are gathered per chunk of the model's movies, which bounds their number. With
     several chunks, each is first condensed to the rank + 1 rows of its QR factor, which pose the
-    same problem.
+    same problem, and these are merged a bounded number at a time.
     """
     rank = model.rank
 
@@ -64,10 +65,11 @@ def fold_in(model: FactorModel, ratings: DataFrame, reg_param: float = TUNED_PAR
         .groupBy("user_id", bucket(n_chunks, "movie_id").alias("chunk"))
         .agg(F.count("*").alias("n_ratings"), F.flatten(F.collect_list(equation)).alias("equations"))
     )
-    if n_chunks > 1:
+    while n_chunks > 1:
+        n_chunks = n_parts(n_chunks, CHUNKS_PER_MERGE)
         problems = (
             problems.withColumn("equations", condense("equations"))
-            .groupBy("user_id")
+            .groupBy("user_id", (F.col("chunk") % n_chunks).alias("chunk"))
             .agg(F.sum("n_ratings").alias("n_ratings"), F.flatten(F.collect_list("equations")).alias("equations"))
         )
     return problems.mapInArrow(solve, VECTOR_SCHEMA)
