@@ -4,28 +4,35 @@ The counts are the product of the movie-by-fan matrix with itself. Joining the l
 would turn one user's n likes into n^2 rows, so the product is computed in tiles instead: a tile
 holds two blocks of movies and one bucket of users, and counts all their shared fans at once. A
 very active user is spread over the blocks, and a much-liked movie over the buckets.
+
+A tile's counts leave it as one pair of arrays per movie. These are summed over the buckets, a strip
+of the matrix at a time, and only each movie's highest sums become rows.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import LIKED_FROM, LIST_LENGTH
 from matinee.frames import PAIR, n_parts, one_task_each
 from matinee.functions.numeric import bucket, each_bucket
+from matinee.kernels.arrays import list_items
 from matinee.kernels.selection import highest_counts
 from matinee.kernels.sparse import SparseRows, products
 from matinee.operators.ranking import top_per_group
 from matinee.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 8192
+MOVIES_PER_STRIP = 1024
 LIKES_PER_TILE = 8_000_000
 # Each like is copied once per block. Three blocks make six tiles, so small inputs run in parallel too.
 MIN_BLOCKS = 3
 
+PACKED_SCHEMA = "movie_id bigint, others array<bigint>, counts array<int>"
 COUNT_SCHEMA = "movie_id bigint, other_movie_id bigint, n_both bigint"
 
 # A block's movies in order of id, and their fans as vectors of ones.
@@ -43,16 +50,35 @@ def _open_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield movies, SparseRows(len(movies), rows, user_ids[likes], np.ones(len(rows)))
 
 
-def _count_shared_fans(block: Block, other_block: Block, keep: int | None) -> Iterator[pa.RecordBatch]:
-    """The positive counts between two blocks: each movie's `keep` highest, or all."""
+def _count_shared_fans(block: Block, other_block: Block) -> Iterator[pa.RecordBatch]:
+    """The positive counts between two blocks, as one row for each movie that has any."""
     (movies, fans), (others, other_fans) = block, other_block
     for first, counts in products(fans, other_fans):
         own = movies[first : first + len(counts)]
         _, rows, columns = np.intersect1d(own, others, assume_unique=True, return_indices=True)
         counts[rows, columns] = 0
-        rows, columns = highest_counts(counts, keep) if keep else np.nonzero(counts)
-        n_both = counts[rows, columns].astype(np.int64)
-        yield pa.record_batch({"movie_id": own[rows], "other_movie_id": others[columns], "n_both": n_both})
+        rows, columns = np.nonzero(counts)
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        entries = others[columns], counts[rows, columns].astype(np.int32)
+        lists = (pa.ListArray.from_arrays(np.append(starts, len(rows)), values) for values in entries)
+        yield pa.record_batch([own[rows[starts]], *lists], ["movie_id", "others", "counts"])
+
+
+def _highest_sums(batches: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """Add up the packed counts of one strip, a batch at a time, and keep each movie's `k` highest."""
+    movies = others = np.empty(0, np.int64)
+    sums = np.zeros((0, 0))
+    for batch in batches:
+        own, (rows, ids) = batch["movie_id"].to_numpy(), list_items(batch["others"])
+        all_movies, all_others = np.union1d(movies, own), np.union1d(others, pc.unique(ids))
+        cells = np.searchsorted(all_movies, own)[rows] * len(all_others) + pc.index_in(ids, pa.array(all_others))
+        grown = np.bincount(cells, list_items(batch["counts"])[1], len(all_movies) * len(all_others))
+        grown = grown.reshape(len(all_movies), len(all_others))
+        grown[np.ix_(np.searchsorted(all_movies, movies), np.searchsorted(all_others, others))] += sums
+        movies, others, sums = all_movies, all_others, grown
+    rows, columns = highest_counts(sums, k)
+    n_both = sums[rows, columns].astype(np.int64)
+    return pa.record_batch({"movie_id": movies[rows], "other_movie_id": others[columns], "n_both": n_both})
 
 
 def also_liked(ratings: DataFrame, k: int = LIST_LENGTH, liked_from: float = LIKED_FROM) -> DataFrame:
@@ -75,21 +101,20 @@ def also_liked(ratings: DataFrame, k: int = LIST_LENGTH, liked_from: float = LIK
     copies = likes.withColumn("partner", each_bucket(n_blocks)).select(
         *PAIR, tile.alias("tile"), (lower == upper).alias("is_diagonal"), (block > partner).alias("is_upper")
     )
-    # With a single bucket a tile's counts are final, and only the highest need to leave it.
-    keep = k if n_buckets == 1 else None
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, is_diagonal = key
         first, second = _open_tile(batches)
         for blocks in [(first, first)] if is_diagonal.as_py() else [(first, second), (second, first)]:
-            yield from _count_shared_fans(*blocks, keep)
+            yield from _count_shared_fans(*blocks)
 
-    counts = (
-        one_task_each(copies, "tile", n_buckets * n_block_pairs, "is_diagonal")
-        .applyInArrow(count, COUNT_SCHEMA)
-        .groupBy("movie_id", "other_movie_id")
-        .agg(F.sum("n_both").alias("n_both"))
-    )
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _highest_sums(batches, k)
+
+    packed = one_task_each(copies, "tile", n_buckets * n_block_pairs, "is_diagonal").applyInArrow(count, PACKED_SCHEMA)
+    n_strips = n_parts(n_movies, MOVIES_PER_STRIP)
+    strips = packed.withColumns({"strip": bucket(n_strips, "movie_id"), "block": bucket(n_blocks, F.col("others")[0])})
+    counts = strips.groupBy("strip", "block").applyInArrow(add_up, COUNT_SCHEMA)
     best = top_per_group(counts, "movie_id", [F.desc("n_both"), "other_movie_id"], k).join(fans, "movie_id")
     fan_share = F.col("n_both") / F.col("n_fans")
     return best.select("movie_id", "pos", "other_movie_id", "n_both", fan_share.alias("fan_share"))
