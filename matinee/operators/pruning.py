@@ -1,84 +1,117 @@
-"""Removing rare users and movies until none is left: the k-core of the rating graph."""
+"""Removing rare users and movies until none is left: the k-core of the rating graph.
+
+The ratings are counted once. From then on a table holds each id's `spare` ratings above the minimum,
+and a pass only subtracts those that it shared with the ids that fall.
+"""
 
-from collections import defaultdict
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import RARE_BELOW
-from matinee.frames import PAIR, n_parts, one_task_each
-from matinee.functions.numeric import bucket
+from matinee.frames import PAIR, n_parts, union_all
+from matinee.kernels.arrays import ranges
 from matinee.operators.activity import SIDES, activity, one_side
-from matinee.operators.joins import join_lookup
+from matinee.operators.components import connected_components
+from matinee.operators.joins import LookupJoin, join_lookup
+from matinee.sizes import broadcast_if_small
 from matinee.sources.scratch import materialize
 
-PASSES_BEFORE_LOOKAHEAD = 4
-RATINGS_PER_LOOKAHEAD = 250_000
-ID_FIELDS = pa.schema({"side": pa.string(), "original_id": pa.int64()})
-
-
-def _without(ratings: DataFrame, ids: DataFrame) -> DataFrame:
-    for side in SIDES:
-        ratings = join_lookup(ratings, one_side(ids, side), f"{side}_id", "left_anti").select(*ratings.columns)
-    return ratings
-
-
-def _follow_chains(ratings: pa.Table, min_ratings: int) -> pa.Table:
-    """The ids that become rare as rare ones fall away, as far as these ratings can tell."""
-    left, partners = {}, defaultdict(list)
-    for row in ratings.to_pylist():
-        user, movie = ("user", row["user_id"]), ("movie", row["movie_id"])
-        left[user], left[movie] = row["user_ratings"], row["movie_ratings"]
-        partners[user].append(movie)
-        partners[movie].append(user)
-    falling = [member for member, n_ratings in left.items() if n_ratings < min_ratings]
-    for member in falling:
-        for partner in partners[member]:
-            left[partner] -= 1
-            if left[partner] == min_ratings - 1:
-                falling.append(partner)
-    return pa.Table.from_pylist([dict(zip(ID_FIELDS.names, member)) for member in falling], ID_FIELDS)
-
-
-def _look_ahead(ratings: DataFrame, min_ratings: int, pass_no: int) -> DataFrame:
-    """Ids that later passes would find rare, found now among the ids with few ratings to spare.
-
-    A task sees only some ratings and so underestimates the losses: whatever it drops is bound to
-    fall, and what it misses is left to the next pass.
+PASSES_BEFORE_LOOKAHEAD = 6
+LINKS_PER_TASK = 1_000_000
+ID = ["side", "original_id"]
+
+
+def _join_both_sides(ratings: DataFrame, lookups: list[DataFrame], how: str) -> DataFrame:
+    joined = ratings
+    for key, lookup in zip(PAIR, lookups):
+        joined = LookupJoin.choose(ratings, lookup, key)(joined, lookup, how)
+    return joined
+
+
+def _after_fall(standing: DataFrame, falling: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The other ids, each less the ratings that it had with the `falling` ones."""
+    lost = union_all(
+        join_lookup(ratings, one_side(falling, side), f"{side}_id", "left_semi").select(
+            F.lit(other).alias("side"), F.col(f"{other}_id").alias("original_id")
+        )
+        for side, other in (SIDES, SIDES[::-1])
+    )
+    changes = union_all([lost, falling.withColumn("falls", F.lit(True))]).groupBy(ID)
+    changes = materialize(changes.agg(F.count("*").alias("n_lost"), F.bool_or("falls").alias("falls")))
+    left = standing.join(broadcast_if_small(changes), ID, "left").filter(F.isnull("falls"))
+    return left.select(*ID, (F.col("spare") - F.zeroifnull("n_lost")).alias("spare"))
+
+
+def _peel(links: pa.Table) -> pa.Table:
+    """The nodes that fall one after another, as far as these links can tell. A `source` drags its `node` down."""
+    coded = pc.dictionary_encode(pa.concat_arrays([links[end].combine_chunks() for end in ("source", "node")]))
+    sources, nodes = coded.indices.to_numpy().reshape(2, -1)
+    spare = np.zeros(len(coded.dictionary), np.int64)
+    spare[sources], spare[nodes] = links["source_spare"], links["spare"]
+    by_source, sizes = np.argsort(sources), np.bincount(sources, minlength=len(spare))
+    starts, weights = np.cumsum(sizes) - sizes, links["count"].to_numpy()
+    falling = np.flatnonzero(spare < 0)
+    while len(falling):
+        cut = by_source[ranges(starts[falling], sizes[falling])[1]]
+        shaken = np.unique(nodes[cut][spare[nodes[cut]] >= 0])
+        np.subtract.at(spare, nodes[cut], weights[cut])
+        falling = shaken[spare[shaken] < 0]
+    return pa.table({"node": coded.dictionary.filter(spare < 0)})
+
+
+def _links(ratings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ratings between two of these ids, as structs `user` and `movie` of each one's `node` and `spare`."""
+    ends = [one_side(nodes, side).select(f"{side}_id", F.struct("node", "spare").alias(side)) for side in SIDES]
+    return _join_both_sides(ratings.select(PAIR), ends, "inner")
+
+
+def _directed(source: str, target: str) -> Column:
+    return F.struct(F.col(source)["node"].alias("source"), F.col(source)["spare"].alias("source_spare"), f"{target}.*")
+
+
+def _look_ahead(standing: DataFrame, ratings: DataFrame, min_ratings: int) -> DataFrame:
+    """The rare ids, and others that later passes would find rare, among those with few ratings to spare.
+
+    Linked ids with nothing to spare fall together, so each such group, however long a chain, becomes
+    one node. Tasks then follow the losses from node to node. A task sees only some links and so
+    underestimates the losses: whatever it drops is bound to fall, and the rest is left to the next pass.
     """
-    def follow(part: pa.Table) -> pa.Table:
-        return _follow_chains(part, min_ratings)
-
-    fragile = materialize(activity(ratings).filter(F.col("n_ratings") < 3 * min_ratings))
-    links = ratings.select(*PAIR)
-    for side in SIDES:
-        counts = one_side(fragile, side).withColumnRenamed("n_ratings", f"{side}_ratings")
-        links = join_lookup(links, counts, f"{side}_id")
-    links = materialize(links)
-    n_tasks = n_parts(links.count(), RATINGS_PER_LOOKAHEAD)
-    parts = one_task_each(links.withColumn("part", bucket(n_tasks, "movie_id", F.lit(pass_no))), "part", n_tasks)
-    return parts.applyInArrow(follow, "side string, original_id bigint")
+    named = standing.withColumn("node", F.concat_ws(" ", "original_id", "side"))
+    fragile = named.filter(F.col("spare") < 2 * min_ratings)
+    links = materialize(_links(ratings, fragile))
+    brittle = links.filter(F.greatest("user.spare", "movie.spare") <= 0)
+    groups = connected_components(brittle.select("user.node", "movie.node").toDF(*SIDES))
+    members = fragile.join(groups, "node", "left").select(*ID, F.coalesce("component", "node").alias("node"), "spare")
+    members = materialize(members)
+    weakest = members.groupBy("node").agg(F.min("spare").alias("spare"))
+    nodes = materialize(join_lookup(members.drop("spare"), weakest, "node"))
+
+    between = _links(links, nodes).filter(F.col("user.node") != F.col("movie.node"))
+    directed = between.select(F.inline(F.array(_directed(*SIDES), _directed(*SIDES[::-1]))))
+    weighted = materialize(directed.groupBy(directed.columns).count())
+    parts = weighted.repartitionByRange(n_parts(weighted.count(), LINKS_PER_TASK), F.least("source", "node"), "source")
+    fallen = parts.withColumn("part", F.spark_partition_id()).groupBy("part").applyInArrow(_peel, "node string")
+    fallen = materialize(fallen.union(weakest.filter(F.col("spare") < 0).select("node")).distinct())
+    return join_lookup(nodes, fallen, "node", "left_semi").select(ID)
 
 
 def prune_rare(ratings: DataFrame, min_ratings: int = RARE_BELOW) -> DataFrame:
     """The largest subset of stored ratings in which every user and movie has `min_ratings` or more.
 
-    Each pass counts what is left and drops the rare, until a pass finds none. Only the first pass,
-    which drops the most, rewrites the ratings; later ones add to a list of dropped ids. If the
-    passes go on, one loss is causing the next, and they start to look ahead along such chains.
+    Each pass drops the rare, until a pass finds none. If the passes go on, one loss is causing the
+    next, and they start to look ahead along such chains.
     """
-    def rare_among(left: DataFrame) -> DataFrame:
-        return materialize(activity(left).filter(F.col("n_ratings") < min_ratings).drop("n_ratings"))
-
-    left = survivors = materialize(_without(ratings, rare_among(ratings)))
-    dropped = None
-    for pass_no in count(1):
-        rare = rare_among(left)
-        if rare.isEmpty():
-            return left
+    standing = materialize(activity(ratings).select(*ID, (F.col("n_ratings") - min_ratings).alias("spare")))
+    for pass_no in count():
+        falling = standing.filter(F.col("spare") < 0).select(ID)
+        if falling.isEmpty():
+            kept = [one_side(standing.select(ID), side) for side in SIDES]
+            return _join_both_sides(ratings, kept, "left_semi").select(ratings.columns)
         if pass_no >= PASSES_BEFORE_LOOKAHEAD:
-            rare = rare.unionByName(_look_ahead(left, min_ratings, pass_no))
-        dropped = rare if dropped is None else materialize(dropped.unionByName(rare).distinct())
-        left = _without(survivors, dropped)
+            falling = materialize(_look_ahead(standing, ratings, min_ratings))
+        standing = materialize(_after_fall(standing, falling, ratings))

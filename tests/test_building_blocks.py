@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import pairwise
 from math import ceil
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numeric import passes_gate
 from matinee.functions.text import score_text
 from matinee.operators import quantiles as quantile_search
+from matinee.operators.components import connected_components
 from matinee.operators.joins import LookupJoin
 from matinee.operators.quantiles import quantiles
 from matinee.operators.ranking import with_position
@@ -98,3 +100,11 @@ def test_scores_are_formatted_from_their_binary_value(spark):
 def test_the_gate_is_strict(spark):
     errors = frame(spark, [(1.1999,), (1.2,), (None,)], "rmse double")
     assert as_tuples(errors.select(passes_gate("rmse"))) == [(True,), (False,), (False,)]
+
+
+def test_components_of_a_chain_a_star_and_a_ring(spark):
+    nodes = random.Random(3).sample(range(-500, 500), 300)
+    chain, star, ring = nodes[:20], nodes[20:290], nodes[290:]
+    links = [*pairwise(chain), *((max(star), node) for node in star), *pairwise(ring + ring), (999, 999)]
+    expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
+    assert_same_rows(connected_components(frame(spark, links, "a bigint, b bigint")), expected)

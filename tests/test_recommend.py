@@ -1,9 +1,14 @@
 """Lists from saved factors, folding in, and the paths that only large data takes."""
 
+import random
+from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from matinee.model import FactorModel
 from matinee.operators import also_liked, baselines, fold_in, matching, pruning
@@ -120,6 +125,16 @@ def test_shared_fans_add_up_over_many_tiles(spark, awkward_dir, monkeypatch, lik
     assert_same_rows(alternatives.also_liked_movies(spark, awkward_dir), expected)
 
 
+def test_pairs_of_movies_never_become_rows(spark, monkeypatch):
+    monkeypatch.setattr(also_liked, "LIKES_PER_TILE", 2000)
+    apply, stages = GroupedData.applyInArrow, []
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *given: stages.append(apply(*given)) or stages[-1])
+    best = also_liked.also_liked(frame(spark, [(user, movie, 5.0, 0) for user in range(20) for movie in range(500)]))
+    assert as_tuples(best.groupBy("n_both").count()) == [(20, 500 * 10)]
+    n_buckets, n_blocks = 4, 3
+    assert [stage.count() for stage in stages] == [500 * n_blocks * n_buckets, 500 * n_blocks * 10]
+
+
 def test_a_common_ranking_is_followed_as_deep_as_a_user_needs(spark, monkeypatch):
     monkeypatch.setattr(baselines, "PLACES_PER_CHUNK", 16)
     ranking = frame(spark, [(place, -place) for place in range(1, 101)], "pos int, movie_id bigint")
@@ -134,11 +149,47 @@ def test_a_common_ranking_is_followed_as_deep_as_a_user_needs(spark, monkeypatch
     }
 
 
-@pytest.mark.parametrize("chain_length, ratings_per_task", [(2000, 250_000), (12, 20)])
-def test_pruning_follows_a_chain_of_losses_to_its_end(spark, monkeypatch, chain_length, ratings_per_task):
-    monkeypatch.setattr(pruning, "RATINGS_PER_LOOKAHEAD", ratings_per_task)
-    core = [(-user, -movie) for user in range(1, 6) for movie in range(1, 6)]
-    chain = [(user, movie) for user in range(chain_length) for movie in (user, user + 1, -1, -2, -3)]
-    chain += [(user, movie) for movie in range(chain_length + 1) for user in (-1, -2, -3)] + [(-4, chain_length)]
-    ratings = frame(spark, [(*pair, 4.0, 1) for pair in core + chain])
-    assert sorted(row[:2] for row in as_tuples(pruning.prune_rare(ratings))) == sorted(core)
+CORE = [(-user, -movie) for user in range(1, 6) for movie in range(1, 6)]
+
+
+@pytest.fixture
+def prune(spark, monkeypatch):
+    """A function that prunes pairs, and returns those left and the number of passes; they are counted only once."""
+    monkeypatch.setattr(pruning, "activity", counting := Mock(wraps=pruning.activity))
+    monkeypatch.setattr(pruning, "_after_fall", passing := Mock(wraps=pruning._after_fall))
+
+    def run(pairs: list[tuple]) -> tuple[list[tuple], int]:
+        left = as_tuples(pruning.prune_rare(frame(spark, [(*pair, 4.0, 1) for pair in pairs]).repartition(4)))
+        assert counting.call_count == 1
+        return sorted(row[:2] for row in left), passing.call_count
+
+    return run
+
+
+@pytest.mark.parametrize("chain_length", [2000, 12])
+def test_pruning_follows_a_chain_of_losses_to_its_end_in_small_tasks(prune, monkeypatch, chain_length):
+    monkeypatch.setattr(pruning, "LINKS_PER_TASK", 20)
+    ids = random.Random(1).sample(range(10**6), chain_length + 1)
+    chain = [(user, movie) for user, following in pairwise(ids) for movie in (user, following, -1, -2, -3)]
+    chain += [(user, movie) for movie in ids for user in (-1, -2, -3)] + [(-4, ids[-1])]
+    assert prune(CORE + chain) == (sorted(CORE), pruning.PASSES_BEFORE_LOOKAHEAD + 1)
+
+
+def test_pruning_follows_a_chain_in_which_each_id_has_a_rating_to_spare(prune, monkeypatch):
+    monkeypatch.setattr(pruning, "LINKS_PER_TASK", 1500)
+    steps = [(1000 + 2 * step, 1001 + 2 * step) for step in range(300)]
+    ladder = [(user, movie) for own, up in pairwise(steps) for user in own for movie in (*own, *up, -1, -2)]
+    ladder += [(user, movie) for step in steps for movie in step for user in (-1, -2)]
+    left, n_passes = prune(CORE + ladder)
+    assert left == sorted(CORE) and n_passes < 20
+
+
+def test_looking_ahead_drops_nothing_that_can_stay(prune, monkeypatch):
+    monkeypatch.setattr(pruning, "PASSES_BEFORE_LOOKAHEAD", 0)
+    monkeypatch.setattr(pruning, "LINKS_PER_TASK", 2000)
+    draw = random.Random(2)
+    left = pairs = sorted({(draw.randrange(300), draw.randrange(300)) for _ in range(2200)})
+    for _ in pairs[:600]:
+        users, movies = (Counter(side) for side in zip(*left))
+        left = [(user, movie) for user, movie in left if min(users[user], movies[movie]) >= 5]
+    assert prune(pairs)[0] == left and 0 < len(left) < 0.9 * len(pairs)
