@@ -1,6 +1,7 @@
 """Paths and small text files on whichever file system Spark is configured for."""
 
 import re
+from collections.abc import Iterator
 from posixpath import join
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def last_names_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in falling order, each fetched only when it is asked for."""
+    file_system, location = locate(spark, join(literal_pattern(folder), "*"))
+    entries = file_system.globStatus(location) or []
+    return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, replacing an earlier one."""
     file_system, location = locate(spark, path)

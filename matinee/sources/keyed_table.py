@@ -3,32 +3,48 @@
 Each write goes to a numbered folder of its own and counts only once its marker file exists. So a
 write that stops midway leaves the table as it was, and a replayed one is recognised by its number.
 A table must have one writer at a time.
+
+Rows lie in buckets by the hash of their first key, sorted by key. Each write records the folders that
+make up every bucket after it, so a lookup or a compaction opens only the buckets that it concerns.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from posixpath import basename, dirname, join
+from itertools import islice
+from posixpath import basename, join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.frames import literal_rows, union_all
+from matinee.frames import literal_rows
+from matinee.functions.numeric import bucket
+from matinee.session import shuffle_partitions
 from matinee.sizes import broadcast_if_small
-from matinee.sources.files import find, write_text
+from matinee.sources.exports import read_json, write_json
+from matinee.sources.files import exists, find, last_names_first, write_text
+from matinee.sources.scratch import materialize
 
 MARKER = "_COMMITTED"
+LAYOUT_FILE = "_layout.json"
 FULL, CHANGES = "full", "changes"
 
-# A finished write: its number, and whether it holds the full table or changed rows.
-Write = tuple[int, str]
+# For each bucket, the names of the writes that hold its rows, oldest first.
+Layout = list[list[str]]
+
+
+def _version(write: str) -> int:
+    return int(write.partition("-")[0])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key.
 
-    An upsert writes only the changed rows; after `compact_after` of them the next one writes the
-    table in full. Nothing is ever deleted: `superseded` lists what a retention job may remove.
+    An upsert writes only the changed rows; once a bucket has `compact_after` such writes, the next
+    one that touches it writes it in full. A full write of the table makes `n_buckets` buckets, by
+    default one per shuffle partition. Nothing is ever deleted: `superseded` lists what a retention
+    job may remove.
     """
 
     spark: SparkSession
@@ -36,44 +52,50 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     compact_after: int = 16
+    n_buckets: int | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the write numbered `before`."""
-        writes = self._live_writes(before)
-        if len(writes) <= 1:
-            return self._newest(writes)
-        return self.overlay(self._newest(writes[:1]), self._newest(writes[1:]))
+        layout = list(enumerate(self._layout(before)))
+        oldest = self._newest([(number, writes[:1]) for number, writes in layout])
+        changes = [(number, writes[1:]) for number, writes in layout if writes[1:]]
+        return self.overlay(oldest, self._newest(changes)) if changes else oldest
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` whose keys occur in `wanted`.
+        """The rows of `read` whose keys occur in the stored frame `wanted`, which may have just the first key.
 
-        Unless those keys are too many to broadcast, the table is only scanned and never shuffled.
+        Only their buckets are scanned, and not shuffled unless the keys are too many to broadcast.
         """
-        return self._newest(self._live_writes(before), wanted.select(*self.keys).distinct())
+        layout = self._layout(before)
+        keys = wanted.select([key for key in self.keys if key in wanted.columns]).distinct()
+        return self._newest([(number, layout[number]) for number in self._touched(wanted, layout)], keys)
 
     def next_version(self) -> int:
         """The number after the last finished write; 0 for a table that was never written."""
-        return max((version for version, _ in self._writes()), default=-1) + 1
+        return next(map(_version, self._writes()), -1) + 1
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, version, FULL)
+        self._write(rows, version, FULL, [[] for _ in range(self.n_buckets or shuffle_partitions(self.spark))])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, at most one per key, replacing stored rows with the same key."""
-        n_live = len(self._live_writes())
-        if n_live == 0:
-            self._write(rows, version, FULL)
-        elif n_live > self.compact_after:
-            self._write(self.overlay(self.read(), rows), version, FULL)
-        else:
-            self._write(rows, version, CHANGES)
+        layout = self._layout()
+        if not layout:
+            return self.replace(rows, version)
+        if any(len(writes) > self.compact_after for writes in layout):
+            rows = materialize(rows)
+            due = [number for number in self._touched(rows, layout) if len(layout[number]) > self.compact_after]
+            rows = self.overlay(self._newest([(number, layout[number]) for number in due]), rows)
+            for number in due:
+                layout[number] = []
+        return self._write(rows, version, CHANGES, layout)
 
     def add(self, increments: DataFrame, version: int | None = None, maxima: tuple[str, ...] = ()) -> None:
         """Add `increments`, at most one row per key, to a table of running sums and `maxima`."""
-        earlier = self.read().join(increments, list(self.keys), "left_semi")
+        increments = materialize(increments)
         totals = [(F.max if name in maxima else F.sum)(name).alias(name) for name in self._value_columns()]
-        self.upsert(earlier.unionByName(increments).groupBy(*self.keys).agg(*totals), version)
+        self.upsert(self.lookup(increments).unionByName(increments).groupBy(*self.keys).agg(*totals), version)
 
     def overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """What an upsert of `rows` makes of `stored`. Both may have columns beyond the table's."""
@@ -82,42 +104,56 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs any more."""
-        needed = self._live_writes() + self._live_writes(before=self.next_version() - 1)
-        return [self._folder(write) for write in self._writes() if write not in needed]
+        needed = set(islice(self._writes(), 2))
+        needed |= {write for last in needed for writes in self._layout(_version(last) + 1) for write in writes}
+        return sorted(join(self.path, write) for write in self._writes() if write not in needed)
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int | None, kind: str, layout: Layout) -> None:
         unused = self.next_version()
-        if version is None or version >= unused:
-            folder = self._folder((unused if version is None else version, kind))
-            rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(folder)
-            write_text(self.spark, join(folder, MARKER), "")
-
-    def _newest(self, writes: list[Write], wanted: DataFrame | None = None) -> DataFrame:
-        """Each key's row, or each `wanted` key's, from the last of these writes that holds it."""
-        if not writes:
+        if version is not None and version < unused:
+            return
+        version = unused if version is None else version
+        write = f"{version:012d}-{kind}"
+        folder = join(self.path, write)
+        places = {"_write": F.lit(version).cast("bigint"), "bucket": self._bucket(layout)}
+        placed = rows.to(StructType.fromDDL(self.schema)).withColumns(places).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", *self.keys).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        for written in find(self.spark, folder, "bucket=*"):
+            layout[int(basename(written).removeprefix("bucket="))].append(write)
+        write_json(self.spark, join(folder, LAYOUT_FILE), {"buckets": layout})
+        write_text(self.spark, join(folder, MARKER), "")
+
+    def _bucket(self, layout: Layout) -> Column:
+        return bucket(len(layout), F.col(self.keys[0]).cast(StructType.fromDDL(self.schema)[self.keys[0]].dataType))
+
+    def _touched(self, rows: DataFrame, layout: Layout) -> Iterable[int]:
+        if len(layout) <= 1:
+            return range(len(layout))
+        return sorted(number for (number,) in rows.select(self._bucket(layout)).distinct().collect())
+
+    def _newest(self, buckets: list[tuple[int, list[str]]], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row, or each `wanted` key's, from the last of these buckets' writes that holds it."""
+        folders = [join(self.path, write, f"bucket={number}") for number, writes in buckets for write in writes]
+        if not folders:
             return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema)
-        rows = union_all(reader.parquet(self._folder(write)).withColumn("_write", F.lit(write[0])) for write in writes)
+        reader = self.spark.read.schema(f"{self.schema}, _write bigint").option("recursiveFileLookup", True)
+        rows = reader.parquet(*folders)
+        columns = rows.columns[:-1]
         if wanted is not None:
-            rows = rows.join(broadcast_if_small(wanted), list(self.keys), "left_semi")
-        if len(writes) == 1:
-            return rows.drop("_write")
-        newest = F.max_by(F.struct(*self._value_columns()), "_write").alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-
-    def _writes(self) -> list[Write]:
-        names = (basename(dirname(marker)).split("-") for marker in find(self.spark, self.path, f"*/{MARKER}"))
-        return [(int(version), kind) for version, kind in names]
-
-    def _live_writes(self, before: int | None = None) -> list[Write]:
-        """The last full write and the changes since."""
-        writes = [write for write in self._writes() if before is None or write[0] < before]
-        last_full = max((i for i, (_, kind) in enumerate(writes) if kind == FULL), default=0)
-        return writes[last_full:]
-
-    def _folder(self, write: Write) -> str:
-        version, kind = write
-        return join(self.path, f"{version:012d}-{kind}")
+            rows = rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        if any(len(writes) > 1 for _, writes in buckets):
+            newest = F.max_by(F.struct(*self._value_columns()), "_write").alias("newest")
+            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return rows.select(columns)
+
+    def _writes(self) -> Iterator[str]:
+        """The finished writes, newest first. The older ones are looked at only if they are asked for."""
+        names = (name for name in last_names_first(self.spark, self.path) if name[0].isdigit())
+        return (name for name in names if exists(self.spark, join(self.path, name, MARKER)))
+
+    def _layout(self, before: int | None = None) -> Layout:
+        last = next((write for write in self._writes() if before is None or _version(write) < before), None)
+        return read_json(self.spark, join(self.path, last, LAYOUT_FILE))["buckets"] if last else []
 
     def _value_columns(self) -> list[str]:
         return [name for name in StructType.fromDDL(self.schema).names if name not in self.keys]

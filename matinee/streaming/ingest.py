@@ -26,7 +26,7 @@ def ingest_csv(delivery: DataFrame, output_dir: str, every: str | None = None) -
     """
     spark = delivery.sparkSession
     layout = LAYOUTS["ratings"]
-    file_counts = KeyedTable(spark, join(output_dir, "file_counts"), FILE_COUNTS, ("file_name",))
+    file_counts = KeyedTable(spark, join(output_dir, "file_counts"), FILE_COUNTS, ("file_name",), n_buckets=1)
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         def append(rows: DataFrame, table: str) -> None:

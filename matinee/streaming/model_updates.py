@@ -18,7 +18,6 @@ from matinee.model import TUNED_PARAMS, AlsParams, FactorModel
 from matinee.operators.als import TrainingSet
 from matinee.operators.cleaning import RATING_COLUMNS, valid_ratings
 from matinee.operators.fold_in import fold_in
-from matinee.operators.joins import join_lookup
 from matinee.operators.recommend import flatten_lists, nest_lists, recommend
 from matinee.operators.scoring import holdout_error
 from matinee.plans.merge import current_ratings, merge_ratings
@@ -57,7 +56,7 @@ class LiveModel:
         self.users = KeyedTable(self.spark, join(folder, "user_factors"), SCHEMAS["user_factors"], ("user_id",))
         self.movies = KeyedTable(self.spark, join(folder, "movie_factors"), SCHEMAS["movie_factors"], ("movie_id",))
         self.lists = KeyedTable(self.spark, join(folder, "lists"), LISTS, ("user_id",))
-        self.checks = KeyedTable(self.spark, join(folder, "drift_checks"), CHECKS, ("version",))
+        self.checks = KeyedTable(self.spark, join(folder, "drift_checks"), CHECKS, ("version",), n_buckets=1)
         if self.lists.next_version() == 0:
             self.ratings.replace(history, 0)
             self._install(start, 0)
@@ -68,12 +67,13 @@ class LiveModel:
         version = batch_id + 1
         changes = merge_ratings(self.ratings, batch, version)
         users = materialize(changes.select("user_id").distinct())
-        model, ratings = self.model(version, users), self.ratings.read()
+        model = self.model(version, users)
         if self._has_drifted(model, changes, version):
+            ratings = self.ratings.read()
             self._install(TrainingSet.of(ratings).fit(self.policy.params), version)
             self._publish(ratings, version, "retrained")
         else:
-            theirs = materialize(join_lookup(ratings, users, "user_id", "left_semi"))
+            theirs = materialize(self.ratings.lookup(users))
             self.users.upsert(materialize(fold_in(model, theirs, self.policy.params.reg_param)), version)
             self._publish(theirs, version, "folded_in", users)
 

@@ -34,7 +34,7 @@ def track_top_rated(
     spark = ratings.sparkSession
     votes = current_ratings(spark, output_dir)
     totals = KeyedTable(spark, join(output_dir, "movie_votes"), f"movie_id bigint, {VOTES}", ("movie_id",))
-    ranking = KeyedTable(spark, join(output_dir, "ranking"), RANKING, ("movie_id",))
+    ranking = KeyedTable(spark, join(output_dir, "ranking"), RANKING, ("movie_id",), n_buckets=1)
 
     def count_votes(batch: DataFrame, batch_id: int) -> None:
         differences = merge_ratings(votes, batch, batch_id).groupBy("movie_id").agg(

@@ -16,7 +16,7 @@ from matinee.sources.models import load_model
 from matinee.sources.tables import stream_table
 from matinee.streaming.model_updates import LiveModel, UpdatePolicy, keep_model_fresh
 from tests import datasets
-from tests.support import as_tuples, assert_same_rows, sql, sql_rows, vectors
+from tests.support import as_tuples, assert_same_rows, frame, sql, sql_rows, vectors
 
 STREAMED_TABLES = {
     "stream_csv_ingest": "ratings_csv",
@@ -63,6 +63,17 @@ def test_a_stream_resumes_without_losing_or_recounting(spark, tmp_path, monkeypa
         assert_same_rows(query(spark, data_dir, output_dir), sql(data_dir, getattr(streams, f"{name.upper()}_SQL")))
 
 
+@pytest.mark.parametrize(
+    "name, table", [("stream_user_profiles", "profiles"), ("stream_top_rated_movies", "current_ratings")]
+)
+def test_a_batch_of_one_user_writes_one_bucket(spark, tmp_path, name, table):
+    for number, users in enumerate([range(100), [7]]):
+        rows = [(user, movie, 4.0, number) for user in users for movie in range(3)]
+        datasets.write_file(tmp_path / "ratings.parquet" / f"{number}.parquet", "ratings", rows)
+        getattr(streams, name)(spark, datasets.write_tables(tmp_path, movies=[]), str(tmp_path / "output"))
+    assert [len(list(write.glob("bucket=*"))) for write in sorted((tmp_path / "output" / table).iterdir())] == [8, 1]
+
+
 def test_ingested_lines_are_stored_exactly_once(spark, tmp_path, monkeypatch):
     data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
     for _ in deliveries(tmp_path / "data", "ratings_csv", 2):
@@ -161,3 +172,11 @@ def test_drift_over_several_small_batches_retrains_the_model(spark, tmp_path, mo
 
 def test_model_updates_without_any_data(spark, empty_dir):
     assert as_tuples(streams.stream_model_updates(spark, empty_dir)) == []
+
+
+def test_the_model_update_query_lists_the_best_unseen_movies_of_its_model(spark, small_dir, tmp_path):
+    lists = streams.stream_model_updates(spark, small_dir, str(tmp_path))
+    live = LiveModel(load_model(spark, small_dir), inputs.ratings(spark, small_dir), str(tmp_path), UpdatePolicy())
+    merged = [row[:4] for row in sql_rows(small_dir, cleaning.MERGE_NEW_RATINGS_SQL)]
+    assert_same_rows(lists.drop("version", "reason"), recommend(live.model(), 10, seen=frame(spark, merged)))
+    assert lists.filter("version = 1").count() > 100

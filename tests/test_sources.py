@@ -1,5 +1,6 @@
 """CSV files, exports, scratch space and keyed tables."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -115,7 +116,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "totals"), "key bigint, total bigint", ("key",), compact_after=2)
+    return KeyedTable(spark, str(tmp_path), "key bigint, total bigint", ("key",), compact_after=2, n_buckets=1)
 
 
 def test_a_keyed_table_keeps_its_history_through_compaction(spark, totals):
@@ -140,3 +141,21 @@ def test_a_keyed_table_ignores_replayed_and_unfinished_writes(spark, totals):
     assert as_tuples(totals.read()) == [(1, 1)]
     totals.add(one, 1)
     assert as_tuples(totals.read()) == [(1, 2)]
+
+
+def test_a_batch_for_one_key_reads_writes_and_compacts_only_its_bucket(spark, totals):
+    table, one = replace(totals, n_buckets=5), frame(spark, [(7, 1)], totals.schema)
+    table.replace(frame(spark, [(key, 0) for key in range(200)], totals.schema))
+    (own,) = {Path(file).parent.name for file in table.lookup(one).inputFiles()}
+    others = {file: file.read_bytes() for file in Path(table.path).glob("*/*/part-*") if file.parent.name != own}
+    # While the other buckets' files are corrupted on purpose, any attempt to read them fails.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    for _ in range(4):
+        table.add(one)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) == 4 and {folder.name for folder in Path(table.path).glob("*-changes/bucket=*")} == {own}
+    assert len(table.lookup(one).inputFiles()) == 2
+    assert dict(as_tuples(table.read())) == dict.fromkeys(range(200), 0) | {7: 4}
