@@ -12,7 +12,7 @@ from matinee.functions.numeric import dot, passes_gate, rmse
 from matinee.model import FactorModel
 from matinee.operators.activity import SIDES, activity, one_side
 from matinee.operators.catalog import with_titles
-from matinee.operators.joins import join_lookup
+from matinee.operators.joins import LookupJoin, join_lookup
 from matinee.operators.ranking import with_position
 from matinee.operators.sampling import sample_rows, sample_users
 from matinee.operators.splits import SPLIT_NAMES, Splits
@@ -26,12 +26,14 @@ def predict(model: FactorModel, pairs: DataFrame, keep_unknown: bool = False, cl
     """Add the model's `prediction` to rows with a `user_id` and `movie_id`.
 
     Rows whose user or movie the model lacks are dropped, or kept with null; they never get a
-    default. Predictions may leave the range of ratings unless `clip` is set.
+    default. Predictions may leave the range of ratings unless `clip` is set. A model too large
+    to broadcast has the rows sampled for hot keys, so they should be a stored table.
     """
     how = "left" if keep_unknown else "inner"
     # The join that may shuffle comes first, while the rows are narrow.
     with_user = join_lookup(pairs, model.user_factors.withColumnRenamed("features", "user_vector"), "user_id", how)
-    joined = join_lookup(with_user, model.movie_factors.withColumnRenamed("features", "movie_vector"), "movie_id", how)
+    movies = model.movie_factors.withColumnRenamed("features", "movie_vector")
+    joined = LookupJoin.choose(pairs, movies, "movie_id")(with_user, movies, how)
     scored = joined.select(*pairs.columns, dot("user_vector", "movie_vector", model.rank).alias("prediction"))
     if not clip:
         return scored
@@ -48,7 +50,8 @@ def narrowed(model: FactorModel, rows: DataFrame) -> FactorModel:
 def scorable(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """The rows whose user and movie the model knows, found without reading any vector."""
     with_user = join_lookup(pairs, model.user_factors.select("user_id"), "user_id", "left_semi")
-    return join_lookup(with_user, model.movie_factors.select("movie_id"), "movie_id", "left_semi")
+    movies = model.movie_factors.select("movie_id")
+    return LookupJoin.choose(pairs, movies, "movie_id")(with_user, movies, "left_semi")
 
 
 def prediction_errors(model: FactorModel, ratings: DataFrame, movies: DataFrame, *carried: str) -> DataFrame:

@@ -5,7 +5,6 @@ The processed folder gets `ratings_clean`, `movies_clean`, `splits/` and CSV fil
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from posixpath import join
 
@@ -13,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.frames import literal_rows, side_by_side
-from matinee.operators import activity, catalog
-from matinee.operators.cleaning import clean_movies, clean_ratings
+from matinee.operators import activity
 from matinee.operators.profiling import preview
 from matinee.operators.splits import SPLIT_NAMES, Splits, split_by_time, split_periods
+from matinee.operators.trends import Trends
 from matinee.session import concurrently
+from matinee.sources.clean_tables import write_clean
 from matinee.sources.deliveries import read_raw_tables
 from matinee.sources.exports import write_reports
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.splits import write_splits
 from matinee.sources.tables import write_table
 
@@ -34,10 +34,11 @@ LARGE_RANK_ERROR = 0.001
 
 @dataclass(frozen=True)
 class Exploration:
-    """What a run found: one row of totals, and one row per split."""
+    """What a run found: one row of totals, one row per split, and the trends."""
 
     summary: DataFrame
     periods: DataFrame
+    trends: Trends
 
 
 def describe_inputs(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -72,34 +73,35 @@ def _summarize(counted: dict[str, DataFrame], distribution: DataFrame, splits: S
     return materialize(side_by_side(*counts, matrix, sizes))
 
 
-def _trend_reports(ratings: DataFrame, movies: DataFrame, distribution: DataFrame) -> dict[str, DataFrame]:
-    votes = materialize(catalog.movie_votes(ratings))
-    return {
-        "activity_summary": activity.activity_summary(distribution),
-        "activity_histograms": activity.activity_histograms(distribution).orderBy("side", "bin_no"),
-        "top_rated_movies": catalog.top_rated_movies(votes, movies),
-        "most_rated_genres": catalog.rank_genres_by_ratings(votes, movies).orderBy("pos").limit(10),
+def _report_trends(ratings: DataFrame, movies: DataFrame, report_dir: str) -> Trends:
+    trends = Trends.of(ratings, movies)
+    reports = {
+        "rarity_rates": activity.rarity_rates(trends.distribution),
+        "activity_summary": activity.activity_summary(trends.distribution),
+        "activity_histograms": activity.activity_histograms(trends.distribution).orderBy("side", "bin_no"),
+        "top_rated_movies": trends.top_movies,
+        "most_rated_genres": trends.top_genres,
     }
+    write_reports(ratings.sparkSession, report_dir, reports)
+    return trends
 
 
-def explore(
-    spark: SparkSession, raw_dir: str, processed_dir: str, rank_error: float = 0.0, detailed: bool = True
-) -> Exploration:
-    """Clean, measure and split a raw source 80/10/10, replacing the results of an earlier run.
+def explore(spark: SparkSession, raw_dir: str, processed_dir: str, rank_error: float = 0.0) -> Exploration:
+    """Clean, measure and split a raw source 80/10/10, replacing the results of an earlier run."""
+    raw, report_dir = read_raw_tables(spark, raw_dir, *RAW_TABLES), join(processed_dir, "reports")
+    ratings, movies = write_clean(spark, processed_dir, ratings=raw["ratings"], movies=raw["movies"])
 
-    `detailed` adds reports on the inputs, the activity of users and movies, and the favourites.
-    """
-    raw = read_raw_tables(spark, raw_dir, *RAW_TABLES)
-    ratings, movies = concurrently(
-        spark,
-        partial(write_table, clean_ratings(raw["ratings"]), processed_dir, "ratings_clean"),
-        partial(write_table, clean_movies(raw["movies"]), processed_dir, "movies_clean"),
-    )
-    splits, distribution = concurrently(
+    def split() -> tuple[Splits, DataFrame]:
+        splits = write_splits(split_by_time(ratings, rank_error=rank_error), processed_dir)
+        return splits, _checked_periods(splits)
+
+    (splits, periods), trends, _ = concurrently(
         spark,
-        lambda: write_splits(split_by_time(ratings, rank_error=rank_error), processed_dir),
-        lambda: materialize(activity.activity_distribution(ratings)),
+        split,
+        lambda: _report_trends(ratings, movies, report_dir),
+        lambda: write_reports(spark, report_dir, describe_inputs(spark, raw)),
     )
+    log.info("wrote the clean tables and their splits, cut at %s, to %s", splits.cuts, processed_dir)
     counted = {
         "n_ratings_raw": raw["ratings"],
         "n_movies_raw": raw["movies"],
@@ -107,17 +109,25 @@ def explore(
         "n_ratings_clean": ratings,
         "n_movies_clean": movies,
     }
-    periods = _checked_periods(splits)
-    log.info("wrote the clean tables and their splits, cut at %s, to %s", splits.cuts, processed_dir)
-    summary = _summarize(counted, distribution, splits, periods)
-
-    reports = {"summary": summary, "split_periods": periods, "rarity_rates": activity.rarity_rates(distribution)}
-    if detailed:
-        reports |= describe_inputs(spark, raw) | _trend_reports(ratings, movies, distribution)
-    write_reports(spark, join(processed_dir, "reports"), reports)
-    return Exploration(summary, periods)
+    summary = _summarize(counted, trends.distribution, splits, periods)
+    write_reports(spark, report_dir, {"summary": summary, "split_periods": periods})
+    return Exploration(summary, periods, trends)
 
 
 def explore_large(spark: SparkSession, raw_dir: str, processed_dir: str) -> Exploration:
-    """`explore` with approximate cuts and only the reports that modelling needs."""
-    return explore(spark, raw_dir, processed_dir, rank_error=LARGE_RANK_ERROR, detailed=False)
+    """`explore` with approximate cuts, and with the trends as the six reports of `write_figures` too."""
+    found = explore(spark, raw_dir, processed_dir, rank_error=LARGE_RANK_ERROR)
+    write_figures(found.trends, processed_dir)
+    return found
+
+
+def write_figures(trends: Trends, processed_dir: str) -> DataFrame:
+    """Replace the table `figures`, which holds six reports in one layout, and return it."""
+    return write_table(trends.figures(), processed_dir, "figures")
+
+
+def report_figures(spark: SparkSession, raw_dir: str, processed_dir: str) -> DataFrame:
+    """Store the clean tables of a raw source and their `figures`, without splitting anything."""
+    raw = read_raw_tables(spark, raw_dir, "ratings", "movies")
+    with scratch_scope(spark):
+        return write_figures(Trends.of(*write_clean(spark, processed_dir, **raw)), processed_dir)

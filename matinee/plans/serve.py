@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from matinee.frames import union_all
 from matinee.operators import lookups
-from matinee.operators.cleaning import clean_movies, clean_ratings
 from matinee.operators.served import served_lists
 from matinee.session import concurrently
+from matinee.sources.clean_tables import open_clean
 from matinee.sources.files import exists
 from matinee.sources.scratch import scratch_scope
-from matinee.sources.tables import read_table, read_tables, table_path, write_table
+from matinee.sources.tables import read_table, table_path, write_table
 
 
 def read_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +31,9 @@ def recommendations_for(spark: SparkSession, lists_dir: str, user_id: int, limit
 def history_for(spark: SparkSession, input_dir: str, user_id: int, limit: int | None = None) -> DataFrame:
     """One user's newest ratings with titles and dates. Only that user's rows are read and cleaned."""
     limit = lookups.checked_limit("history", limit)
-    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
-    theirs = clean_ratings(ratings.filter(F.col("user_id") == user_id))
-    return lookups.histories(theirs, clean_movies(movies), limit).select("pos", *lookups.HISTORY_ENTRY).orderBy("pos")
+    ratings, movies = open_clean(spark, input_dir, "ratings", "movies")
+    theirs = ratings.narrowed(lambda rows: rows.filter(F.col("user_id") == user_id)).clean()
+    return lookups.histories(theirs, movies.clean(), limit).select("pos", *lookups.HISTORY_ENTRY).orderBy("pos")
 
 
 def answer_requests(spark: SparkSession, input_dir: str, output_dir: str, lists_dir: str | None = None) -> DataFrame:
@@ -42,11 +42,12 @@ def answer_requests(spark: SparkSession, input_dir: str, output_dir: str, lists_
     `output_dir` gets the tables `recommendations_answers` and `history_answers`. The lists come
     from `lists_dir`, by default from `input_dir`.
     """
-    requests, ratings, movies = read_tables(spark, input_dir, "lookup_requests", "ratings", "movies")
+    requests = read_table(spark, input_dir, "lookup_requests")
+    ratings, movies = open_clean(spark, input_dir, "ratings", "movies")
     lists = read_lists(spark, lists_dir or input_dir)
     answer = {
         "recommendations": partial(lookups.answer_recommendation_requests, requests, lists),
-        "history": partial(lookups.answer_history_requests, requests, clean_ratings(ratings), clean_movies(movies)),
+        "history": partial(lookups.answer_history_requests, requests, ratings, movies.clean()),
     }
 
     def serve(route: str) -> DataFrame:

@@ -7,6 +7,7 @@ from matinee.plans.explore import RAW_TABLES, describe_inputs
 from matinee.plans.merge import merge_delivery
 from matinee.queries import inputs
 from matinee.queries.inputs import CATALOG, CLEAN, IS_LATEST, IS_VALID, output_folder
+from matinee.sources.clean_tables import write_clean
 from matinee.sources.csv_records import LAYOUTS
 from matinee.sources.deliveries import read_raw_tables
 from matinee.sources.exports import write_reports
@@ -35,7 +36,7 @@ PROFILE_RAW_TABLES_SQL = " UNION ALL ".join(
 
 def clean_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return each pair's newest valid rating."""
-    return write_table(inputs.ratings(spark, data_dir), output_folder(spark, output_dir), "ratings_clean")
+    return write_clean(spark, output_folder(spark, output_dir), ratings=read_table(spark, data_dir, "ratings"))[0]
 
 
 CLEAN_RATINGS_SQL = f"WITH {CLEAN} SELECT * FROM clean"
@@ -43,7 +44,7 @@ CLEAN_RATINGS_SQL = f"WITH {CLEAN} SELECT * FROM clean"
 
 def clean_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one titled row per movie."""
-    return write_table(inputs.movies(spark, data_dir), output_folder(spark, output_dir), "movies_clean")
+    return write_clean(spark, output_folder(spark, output_dir), movies=read_table(spark, data_dir, "movies"))[0]
 
 
 CLEAN_MOVIES_SQL = f"WITH {CATALOG} SELECT * FROM catalog"
@@ -88,7 +89,7 @@ FROM (
 
 def index_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the mapping of user and movie ids to dense 32-bit ids in the same order."""
-    valid = cleaning.valid_ratings(read_table(spark, data_dir, "ratings"))
+    valid = inputs.valid_ratings(spark, data_dir)
     return write_table(activity.dense_ids(valid), output_folder(spark, output_dir), "dense_ids")
 
 

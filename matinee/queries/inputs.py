@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators import cleaning
 from matinee.operators.evaluation import Evaluation
 from matinee.operators.splits import Splits, split_by_time
-from matinee.sources.scratch import materialize, scratch_folder
-from matinee.sources.tables import read_table
+from matinee.sources.clean_tables import CleanSource, open_clean
+from matinee.sources.scratch import scratch_folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -14,14 +14,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
+def rating_source(spark: SparkSession, data_dir: str) -> CleanSource:
+    """The folder's clean ratings if it has them, or else its raw ones."""
+    return open_clean(spark, data_dir, "ratings")[0]
+
+
+def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ratings, for a query that a pair's repeats don't disturb."""
+    return cleaning.valid_ratings(rating_source(spark, data_dir).rows)
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ratings, for a query that passes over them once."""
-    return cleaning.clean_ratings(read_table(spark, data_dir, "ratings"))
+    return rating_source(spark, data_dir).clean()
 
 
 def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ratings, for a query that passes over them several times."""
-    return materialize(ratings(spark, data_dir))
+    return rating_source(spark, data_dir).stored()
 
 
 IS_VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL AND rating BETWEEN 0.5 AND 5"
@@ -31,7 +41,7 @@ CLEAN = f"clean AS (SELECT user_id, movie_id, rating, ts FROM ratings WHERE {IS_
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean movies."""
-    return cleaning.clean_movies(read_table(spark, data_dir, "movies"))
+    return open_clean(spark, data_dir, "movies")[0].clean()
 
 
 CATALOG = """catalog AS (

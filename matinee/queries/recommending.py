@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.defaults import LIST_LENGTH, PUBLISHED_LENGTH
-from matinee.operators.cleaning import clean_ratings, valid_ratings
+from matinee.operators.cleaning import clean_ratings
 from matinee.operators.fold_in import fold_in_new_users
 from matinee.operators.lookups import on_route
 from matinee.operators.recommend import nest_lists, recommend, recommend_from_shortlist
 from matinee.operators.served import list_changes, served_lists
 from matinee.plans import publish
+from matinee.queries import inputs
 from matinee.queries.inputs import CATALOG, CLEAN, IS_VALID, SCORE, SERVED, output_folder
 from matinee.sources.models import load_model
 from matinee.sources.tables import read_table
@@ -49,7 +50,7 @@ FROM best GROUP BY user_id"""
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten best movies among those they have not rated."""
-    seen = valid_ratings(read_table(spark, data_dir, "ratings"))
+    seen = inputs.valid_ratings(spark, data_dir)
     return recommend(load_model(spark, data_dir), LIST_LENGTH, seen)
 
 

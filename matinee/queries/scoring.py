@@ -26,7 +26,7 @@ PASSED = "coalesce(rmse < 1.2, false) AS passed"
 
 def score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean rating that the saved model can score, beside its prediction and error."""
-    ratings, movies = inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir)
+    ratings, movies = inputs.stored_ratings(spark, data_dir), inputs.movies(spark, data_dir)
     return scoring.prediction_errors(load_model(spark, data_dir), ratings, movies)
 
 
@@ -54,7 +54,7 @@ GROUP BY split_name"""
 
 def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error, and the share of ratings it can't score, month by month."""
-    return scoring.error_by_month(load_model(spark, data_dir), inputs.ratings(spark, data_dir))
+    return scoring.error_by_month(load_model(spark, data_dir), inputs.stored_ratings(spark, data_dir))
 
 
 MODEL_DRIFT_BY_MONTH_SQL = f"""

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import splits
-from matinee.plans.explore import explore, explore_large
+from matinee.plans.explore import explore, explore_large, report_figures
 from matinee.queries import inputs
+from matinee.queries.catalog import GENRE_RATING_COUNTS_SQL, TOP_RATED_MOVIES_SQL
 from matinee.queries.inputs import CATALOG, SPLITS, output_folder
+from matinee.queries.statistics import ACTIVITY_HISTOGRAMS_SQL, ACTIVITY_SUMMARY_SQL
 from matinee.sources.splits import write_splits
 
 
@@ -86,3 +88,19 @@ FROM labelled"""
 def explore_and_split_large(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and split the raw tables at approximate cuts, save them for modelling, and describe the splits."""
     return explore_large(spark, data_dir, output_folder(spark, output_dir)).periods
+
+
+def explore_large_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean tables and their activity summaries, histograms, best movies and most rated genres."""
+    return report_figures(spark, data_dir, output_folder(spark, output_dir))
+
+
+EXPLORE_LARGE_REPORTS_SQL = f"""
+SELECT side || '_summary' AS report_name, unnest(range(1, 7))::INT AS pos,
+    unnest(['min', 'p25', 'p50', 'p75', 'max', 'mean']) AS label, NULL::BIGINT AS movie_id, n_ids AS n_counted,
+    unnest([min_ratings, p25, p50, p75, max_ratings, mean_ratings]) AS figure
+FROM ({ACTIVITY_SUMMARY_SQL}) WHERE n_ids > 0
+UNION ALL SELECT side || '_histogram', bin_no + 1, NULL, NULL, n_ids, bin_start FROM ({ACTIVITY_HISTOGRAMS_SQL})
+UNION ALL SELECT 'top_movies', pos, title, movie_id, n_ratings, mean_rating FROM ({TOP_RATED_MOVIES_SQL})
+UNION ALL SELECT 'top_genres', pos, genre, NULL, n_ratings, mean_rating FROM ({GENRE_RATING_COUNTS_SQL})
+WHERE pos <= 10"""

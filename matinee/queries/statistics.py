@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import activity, estimates
-from matinee.operators.cleaning import valid_ratings
 from matinee.queries import inputs
 from matinee.queries.inputs import CATALOG, CLEAN
-from matinee.sources.tables import read_table
 
 ACTIVITY = f"""{CLEAN}, activity AS (
     SELECT 'user' AS side, count(*) AS n FROM clean GROUP BY user_id
@@ -102,10 +100,10 @@ FROM bins JOIN activity USING (side) GROUP BY side, bin_no, lo, hi"""
 
 def approx_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users, movies, rated pairs and density, overall and per year, from one scan."""
-    return estimates.estimate_matrix_size(valid_ratings(read_table(spark, data_dir, "ratings")))
+    return estimates.estimate_matrix_size(inputs.valid_ratings(spark, data_dir))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of people who rated, and who liked, movies of each genre."""
-    valid = valid_ratings(read_table(spark, data_dir, "ratings"))
+    valid = inputs.valid_ratings(spark, data_dir)
     return estimates.estimate_genre_audience(valid, inputs.movies(spark, data_dir))

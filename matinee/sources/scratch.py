@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and gives later steps
-column pruning and true sizes. Each application makes a folder of its own there, and that folder
-is the only thing this library ever removes.
+column pruning and true sizes. Each application makes a folder of its own there, and removes only
+that. A local session without the setting makes a temporary shared folder, and removes it too.
 """
 
 import tempfile
@@ -29,6 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="matinee-")
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
