@@ -1,12 +1,14 @@
 """Running SQL on the test tables, and comparing results."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from matinee.frames import literal_rows
@@ -66,6 +68,26 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+class RunTogether:
+    """The queries of one test, run side by side when the first is asked for, as small ones leave cores idle."""
+
+    def __init__(self, spark, queries: dict):
+        self.spark, self.queries, self.results = spark, queries, {}
+
+    def __call__(self, request, data_dir: str) -> pa.Table:
+        """The result for a test that is parametrised by the query's `name`."""
+
+        @inheritable_thread_target(self.spark)
+        def run(name: str) -> pa.Table:
+            return self.queries[name](self.spark, data_dir).toArrow()
+
+        if request.node not in self.results:
+            selected = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(5) as pool:
+                self.results = {item: pool.submit(run, item.callspec.params["name"]) for item in selected}
+        return self.results.pop(request.node).result()
+
+
 def report_rows(path: Path) -> list[dict]:
     """The rows of a CSV export, read without Spark."""
     rows = []

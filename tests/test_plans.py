@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from matinee.operators.cleaning import clean_ratings, valid_ratings
 from matinee.plans import serve
 from matinee.plans.merge import current_ratings
 from matinee.queries import inputs, recommending, scoring, serving, statistics
-from tests.support import frame
+from matinee.sources.clean_tables import CLEANERS
+from tests.support import frame, sql_rows
 
 
 @pytest.fixture
@@ -56,6 +59,26 @@ def test_large_tables_are_neither_broadcast_nor_crossed(spark, small_dir, withou
     assert not {"BroadcastExchange", "CartesianProduct", "BatchEvalPython"} & set(operators)
 
 
+REQUESTED = "SELECT user_id FROM lookup_requests WHERE route = 'history' AND coalesce(max_rows, 1) BETWEEN 1 AND 100"
+
+
+@pytest.mark.parametrize(
+    "query, needed",
+    [
+        (scoring.score_ratings, "true"),
+        (scoring.model_drift_by_month, "true"),
+        (serving.lookup_history, f"user_id IN ({REQUESTED})"),
+    ],
+    ids=["scores", "drift", "history"],
+)
+def test_the_ratings_needed_are_cleaned_once(spark, small_dir, without_broadcast, monkeypatch, query, needed):
+    n_cleaned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: n_cleaned.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setitem(CLEANERS, "ratings", lambda raw: clean_ratings(valid_ratings(raw).filter(counted())))
+    query(spark, small_dir).toArrow()
+    assert n_cleaned.value == len(sql_rows(small_dir, f"SELECT * FROM ratings WHERE {inputs.IS_VALID} AND {needed}"))
+
+
 def test_looking_up_a_delivery_does_not_shuffle_the_stored_table(spark, configure, plan_of, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = current_ratings(spark, str(tmp_path))

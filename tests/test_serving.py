@@ -1,11 +1,16 @@
 """Lookups for one user and for a log of requests. The users and films are made up."""
 
+from collections import defaultdict
+
 import pytest
 
 from matinee.plans import serve
 from matinee.plans.publish import republish
+from matinee.plans.release import release
+from matinee.queries import serving
+from matinee.sources.files import MissingInputError
 from tests import datasets
-from tests.support import as_tuples, assert_same_rows
+from tests.support import as_tuples, assert_same_rows, lists_by_user, sql_rows
 
 DAY = 86_400
 
@@ -54,3 +59,39 @@ def test_every_logged_request_gets_an_answer(spark, service_dir, tmp_path):
     ]
     answers = spark.read.parquet(str(tmp_path / "recommendations_answers.parquet"))
     assert_same_rows(answers.select("request_id", "pos", "movie_id"), [(0, 1, 5), (0, 2, 6), (1, 0, None)])
+
+
+def test_a_release_answers_every_request_from_its_own_tables(spark, awkward_dir, tmp_path):
+    answers = {row.request_id: row for row in serving.clean_train_serve(spark, awkward_dir, str(tmp_path)).collect()}
+    published = spark.read.parquet(str(tmp_path / "recommendations.parquet"))
+    lists, histories = lists_by_user(published, "movie_id", "title", "predicted_rating"), defaultdict(list)
+    for request_id, _, status, _, *entry in sql_rows(awkward_dir, f"{serving.LOOKUP_HISTORY_SQL} ORDER BY pos"):
+        histories[request_id] += [tuple(entry[:4])] if status == "ok" else []
+
+    requests = sql_rows(awkward_dir, "SELECT request_id, route, user_id, coalesce(max_rows, 10) FROM lookup_requests")
+    assert len(answers) == len(requests)
+    for request_id, route, user, limit in requests:
+        answer, is_allowed = answers[request_id], 1 <= limit <= 100
+        listed = lists.get(user, [])[:limit] if is_allowed and route == "recommendations" else []
+        missing = "no_ratings" if route == "history" else "no_recommendations"
+        assert answer.status == ("invalid_limit" if not is_allowed else "ok" if user in lists else missing)
+        assert (answer.history, answer.recommendations) == (histories[request_id], listed)
+        assert answer.n_returned == len(histories[request_id] + listed) and not answer.gate_passed
+        assert f"{answer.holdout_rmse:.4f}" == (tmp_path / "rmse.txt").read_text()
+
+
+def test_a_release_without_ratings_says_that_no_lists_are_available(spark, tmp_path):
+    asked = [(1, datasets.NEW_YEAR, "recommendations", 1, None)]
+    data_dir = datasets.write_tables(tmp_path, ratings=[], movies=[], lookup_requests=asked)
+    expected = [(1, "recommendations", 1, "unavailable", 0, [], [], None, False)]
+    assert as_tuples(serving.clean_train_serve(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize(
+    "stage, named",
+    [("all", "lookup_requests"), ("clean", "movies"), ("train", "movies_clean"), ("serve", "recommendations")],
+)
+def test_a_stage_names_its_missing_input_and_writes_nothing(spark, tmp_path, stage, named):
+    with pytest.raises(MissingInputError, match=f"{named}.parquet"):
+        release(spark, str(tmp_path), str(tmp_path), stage)
+    assert not any(tmp_path.iterdir())
