@@ -42,7 +42,7 @@ class CountTree:
         cells = np.repeat(np.arange(len(sizes)), sizes) * n_groups + (tokens >> 8) % n_groups
         counts = np.bincount(cells[n_holders[self._codes] > 1], minlength=len(sizes) * n_groups)
         self.points = counts.astype(np.min_scalar_type(counts.max())).reshape(len(sizes), n_groups)
-        self._root = self._pack(indexed)
+        self._root = self._pack(indexed) if len(indexed) else None
 
     def _pack(self, members: np.ndarray) -> _Box:
         """Bulk loading from the top: sort along the axis that varies most, the size among them, and cut in slabs."""
@@ -60,6 +60,8 @@ class CountTree:
 
     def candidates(self, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Indexed sets, each with the probes that its bound admits, likeliest first. No pair comes twice."""
+        if self._root is None:
+            return
         place = np.full(len(self.sizes), -1)
         place[self._root.members] = np.arange(len(self._root.members))
         waiting = [(self._root, probes)]

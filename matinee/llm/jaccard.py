@@ -120,9 +120,8 @@ _PAIRS = "doc_id bigint, other_id bigint, n_common bigint, n_union bigint"
 def _stars(tile: pa.Table, tree: CountTree, probes: np.ndarray) -> pa.Table:
     """Each set with the least id that it reaches in the tile, and the family's leader if it reaches that."""
     ids, labels = tile["doc_id"].to_numpy(), tree.component_labels(probes)
-    family = pa.nulls(len(ids), pa.int64())
-    if isinstance(leader := tile["meeting"][0].as_py(), int):
-        family = pa.array(np.full(len(ids), leader), mask=labels != labels[np.searchsorted(ids, leader)])
+    of_leader = labels[ids == tile["family"][0].as_py()]
+    family = pc.if_else(np.isin(labels, of_leader), tile["family"], None)
     return pa.table({"doc_id": ids, "least_id": ids[labels], "family": family})
 
 

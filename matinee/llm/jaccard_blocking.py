@@ -7,9 +7,12 @@ lose no link, and leave only the sets that may be similar to share a tile:
 - Two similar sets share one of their rarest shingles, those of their prefixes (Chaudhuri et al., 2006).
 - Each set joins the family of a leader with whom it shares such a shingle, and a family is cut into tiles.
 - A set is settled once it needs no further comparison with the other settled members of its family.
-  Other sets that share a prefix shingle meet in a second round.
+  Other sets that share a prefix shingle meet in a second pass.
 
 So a huge group of near copies costs linear work, as long as most of them link to their leader.
+
+A seat is a row that puts a `doc_id` into a tile, as a probe, as an indexed set or both, and names
+the tile's `family` if it has just one.
 """
 
 from dataclasses import dataclass
@@ -96,14 +99,14 @@ class Blocking:
         return cls(store(join_lookup(joined, families, "family")), held.select("doc_id", "shingle"), tile_sets)
 
     def family_tiles(self) -> DataFrame:
-        """Seats in the first round: each part of a family, with the leader, is compared within itself."""
+        """Seats in the first pass: each part of a family, with the leader, is compared within itself."""
         own = self.members.filter(F.col("doc_id") != F.col("family")).select("family", _own_part("n_parts"), "doc_id")
         leaders = self.members.select("family", "n_parts").distinct().select("family", _every_part("n_parts"), "family")
-        seats = own.union(leaders).toDF("meeting", "row", "doc_id")
+        seats = own.union(leaders).toDF("family", "row", "doc_id").withColumn("meeting", F.col("family"))
         return seats.withColumns({"column": F.col("row"), "is_probe": F.lit(True), "is_indexed": F.lit(True)})
 
     def remaining_tiles(self, linked_to_leader: DataFrame) -> DataFrame:
-        """Seats in the second round, given the rows of `doc_id` and `family` that the first one connected.
+        """Seats in the second pass, given the rows of `doc_id` and `family` that the first one connected.
 
         A side is the settled or the other members of a family. Two sides meet with just those of
         their members that hold a prefix shingle of the other, and each part meets each part.
@@ -146,4 +149,5 @@ class Blocking:
             probes.select(*TILE, "doc_id", F.lit(True), is_alone & (row == column))
             .union(indexed.select(*TILE, "doc_id", F.lit(False), F.lit(True)))
             .toDF(*TILE, "doc_id", "is_probe", "is_indexed")
+            .withColumn("family", F.lit(None).cast("long"))
         )

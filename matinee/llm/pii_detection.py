@@ -39,11 +39,14 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_NAME = "(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+_UNQUOTED = "[!#-&(-~]"
+# After a bare colon the value needs a digit, or it may be the next word of a sentence.
+_ASSIGNED = rf"""["']? ?(?:= ?["']?|: ?["']|: ?(?={_UNQUOTED}{{0,64}}\d))"""
 
 # Kind, lead and value of everything but names. Where two match at one place, the first counts.
 FORMATS = (
     ("email", "", rf"[{LETTERS}\d][{LETTERS}\d._%+-]{{0,63}}+@[{LETTERS}\d.-]{{1,253}}\.[{LETTERS}]{{2,24}}"),
-    ("secret", rf"""{_SECRET_NAME}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}\d))""", "[!#-&(-~]{5,}[A-Za-z0-9]"),
+    ("secret", _SECRET_NAME + _ASSIGNED, f"{_UNQUOTED}{{5,}}[A-Za-z0-9]"),
     ("secret", "AKIA|gh[pousr]_|sk[-_]|xox[abp]-", r"[\w-]{16,}"),
     ("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     ("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),

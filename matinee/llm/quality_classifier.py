@@ -25,6 +25,7 @@ from matinee.sources.scratch import scratch_scope
 
 N_FEATURES = 2**16
 MAX_TRAINING_DOCS = 10_000
+TRAINING_TASKS = 8
 REG_PARAM = 0.01
 # A word's shape: capitals become A, digits 0, and other letters and all bytes beyond ASCII a.
 SHAPES = bytes(
@@ -102,7 +103,7 @@ def _examples(sample: DataFrame, labels: LabelModel) -> DataFrame:
         return [labels.posterior(_vote_matrix([votes(text) for text in contents])), indices, values]
 
     added = "posterior double, indices array<int>, values array<double>"
-    described = store(with_computed(sample, ["text"], describe, added, drop=["text"]))
+    described = store(with_computed(sample, ["text"], describe, added, drop=["text"])).coalesce(TRAINING_TASKS)
     vector = F.udf(lambda indices, values: SparseVector(N_FEATURES, indices, values), VectorUDT())
     weights = F.posexplode(F.array(1 - F.col("posterior"), "posterior")).alias("label", "weight")
     return described.select(vector("indices", "values").alias("features"), "posterior").select("features", weights)

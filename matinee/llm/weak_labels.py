@@ -105,11 +105,11 @@ class LabelModel:
     chances: np.ndarray
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_rounds: int = 200) -> "LabelModel":
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> "LabelModel":
         """Expectation-maximisation on the distinct rows of votes and their counts, from a majority vote."""
         cast = np.eye(3)[patterns]
         posterior = logistic(2.0 * (patterns.astype(int) - ABSTAIN).sum(axis=1))
-        for _ in range(max_rounds):
+        for _ in range(max_steps):
             weights = np.stack([1 - posterior, posterior]) * counts
             tallies = np.einsum("cp,plv->clv", weights, cast) + 0.5
             model = cls((weights[1].sum() + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))

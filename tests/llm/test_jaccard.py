@@ -47,7 +47,7 @@ def tangled_texts() -> list[str | None]:
     return draw.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("percent, n_indexed", [(50, 300), (85, 300), (100, 300), (70, 120)])
+@pytest.mark.parametrize("percent, n_indexed", [(50, 300), (85, 300), (100, 300), (70, 120), (70, 0)])
 def test_the_tree_loses_no_link_and_admits_few_other_pairs(percent, n_indexed):
     draw = np.random.default_rng(percent)
     centres = [draw.integers(-(2**62), 2**62, draw.integers(1, 90)) for _ in range(25)]
@@ -58,7 +58,7 @@ def test_the_tree_loses_no_link_and_admits_few_other_pairs(percent, n_indexed):
     admitted = list(tree.candidates(probes))
     found = [tuple(sorted((member, other))) for member, others in admitted for other in tree.verify(member, others)[0]]
     expected = [link[:2] for link in all_links(sets, percent) if link[0] < n_indexed and link[1] in probes]
-    assert sorted(found) == expected and sum(len(others) for _, others in admitted) < 0.1 * n_indexed * len(probes)
+    assert sorted(found) == expected and sum(len(others) for _, others in admitted) <= 0.1 * n_indexed * len(probes)
     assert tree.component_labels(probes).tolist() == least_reached(300, expected)
 
 
