@@ -1,6 +1,6 @@
 """The latent-factor model and the parameters that it is trained with."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,7 @@ class AlsParams:
 
     MLlib deals users and movies into `n_blocks` blocks each, one per task. The blocks also decide the
     random start, so their number is a setting like the seed. Aim at one to ten million ratings a block.
+    None stands for the session's `spark.matinee.alsBlocks`; a fitted model records the number used.
     """
 
     als_rank: int
@@ -20,7 +21,7 @@ class AlsParams:
     max_iter: int
     seed: int = SEED
     checkpoint_interval: int = 10
-    n_blocks: int = 8
+    n_blocks: int | None = field(default=None, compare=False)
 
 
 # The settings in use: for the routine training job, as tuned on the small data set, and for the

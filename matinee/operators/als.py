@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 RATINGS_PER_PART = 1_000_000
 
+BLOCKS_SETTING = "spark.matinee.alsBlocks"
+DEFAULT_BLOCKS = 8
 # Beyond so many ratings, one of MLlib's blocks strains a task's memory.
 LARGEST_BLOCK = 10_000_000
 
@@ -104,8 +106,10 @@ class TrainingSet:
 
     def fit(self, params: AlsParams) -> FactorModel:
         """Train a model. Its factors are stored, so losing an executor later costs no retraining."""
+        spark = self.indexed.sparkSession
+        params = replace(params, n_blocks=params.n_blocks or int(spark.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS))))
         if self.n_ratings == 0:
-            factors = [literal_rows(self.indexed.sparkSession, [], SCHEMAS[f"{side}_factors"]) for side in SIDES]
+            factors = [literal_rows(spark, [], SCHEMAS[f"{side}_factors"]) for side in SIDES]
         else:
             factors = self._fit_factors(params)
         return FactorModel(*factors, params.als_rank, params, self.id_mapping if self.is_whole else None)

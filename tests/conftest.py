@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.matinee.alsBlocks": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that a date which depends on the session's zone shows up as wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -26,16 +27,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    changed = []
+    earlier = {}
 
     def apply(settings: dict[str, str]) -> None:
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
