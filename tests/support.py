@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame
 
 from matinee.frames import literal_rows
 from matinee.sources.tables import RATINGS
-from tests.datasets import COLUMNS
 
 
 def sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
