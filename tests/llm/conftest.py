@@ -1,13 +1,11 @@
-import duckdb
+from functools import partial
+
 import pytest
 
-from matinee.llm.tables import SCHEMAS
+from tests.support import sql_rows
 
 
 @pytest.fixture(scope="session")
 def corpus_sql(medium_dir):
-    """A function that runs SQL on the corpus tables of `medium_dir`."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{medium_dir}/{name}.parquet'")
-        yield lambda statement: connection.sql(statement).fetchall()
+    """A function that runs SQL on the tables of `medium_dir`."""
+    return partial(sql_rows, medium_dir)
