@@ -28,6 +28,8 @@ from matinee.sources.scratch import materialize
 MARKER = "_COMMITTED"
 LAYOUT_FILE = "_layout.json"
 FULL, CHANGES = "full", "changes"
+MIN_BUCKETS = 8
+PARTITIONS_PER_BUCKET = 16
 
 # For each bucket, the names of the writes that hold its rows, oldest first.
 Layout = list[list[str]]
@@ -43,8 +45,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows; once a bucket has `compact_after` such writes, the next
     one that touches it writes it in full. A full write of the table makes `n_buckets` buckets, by
-    default one per shuffle partition. Nothing is ever deleted: `superseded` lists what a retention
-    job may remove.
+    default in step with the session's shuffle partitions. Nothing is ever deleted: `superseded` lists
+    what a retention job may remove.
     """
 
     spark: SparkSession
@@ -76,7 +78,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, version, FULL, [[] for _ in range(self.n_buckets or shuffle_partitions(self.spark))])
+        n_buckets = self.n_buckets or max(MIN_BUCKETS, shuffle_partitions(self.spark) // PARTITIONS_PER_BUCKET)
+        self._write(rows, version, FULL, [[] for _ in range(n_buckets)])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, at most one per key, replacing stored rows with the same key."""
