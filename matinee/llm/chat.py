@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, starmap
 from math import ceil
 from operator import itemgetter
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import chat_template as template
-from matinee.llm.batches import BATCH_BYTES, arrow_schema, batch_of, limit_batches, text_or_empty
+from matinee.llm.batches import BATCH_BYTES, arrow_schema, batch_of, limit_batches, text_or_empty, with_computed
 from matinee.llm.tables import store
 from matinee.llm.vocabularies import TextEncoder
 from matinee.operators.joins import join_lookup
@@ -29,7 +29,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 FORMATTED = (
-    "conv_id bigint, section bigint, segment int, n_turns int, formatted string, "
+    "conv_id bigint, section bigint, segment int, is_whole boolean, n_turns int, formatted string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<placeholder: string, type: string, uri: string, start: bigint, n_tokens: bigint>>, "
     "n_tokens bigint"
@@ -121,14 +121,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _segments(turns: Iterator[dict], costs: MediaCosts, segment_chars: int) -> Iterator[tuple[tuple, _Flattener]]:
-    for (conv_id, section), rows in groupby(turns, itemgetter("conv_id", "section")):
+    for (conv_id, section, is_cut), rows in groupby(turns, itemgetter("conv_id", "section", "is_cut")):
         segment, flat = 0, _Flattener(costs, begins_conversation=section == 0)
         for row in rows:
             if flat.n_turns and flat.n_chars >= segment_chars:
-                yield (conv_id, section, segment), flat
+                yield (conv_id, section, segment, False), flat
                 segment, flat = segment + 1, _Flattener(costs, begins_conversation=False)
             flat.visit_turn(row["role"], row["parts"] or [])
-        yield (conv_id, section, segment), flat
+        yield (conv_id, section, segment, segment == 0 and not is_cut), flat
 
 
 def _with_token_counts(segments: list[tuple[tuple, _Flattener]], encoder: TextEncoder) -> list[tuple]:
@@ -158,7 +158,8 @@ def _with_sections(rows: DataFrame, section_turns: int) -> DataFrame:
     )
     sized = join_lookup(rows.select("*", key), store(sizes.filter(F.col("n_sections") > 1)), "key", "left")
     section = F.floor((turn - F.col("first_turn")) / F.col("span") * F.col("n_sections"))
-    return sized.select(*rows.columns, F.zeroifnull(section).alias("section"))
+    is_cut = F.isnotnull("n_sections").alias("is_cut")
+    return sized.select(*rows.columns, F.zeroifnull(section).alias("section"), is_cut)
 
 
 def format_chats(
@@ -174,7 +175,7 @@ def format_chats(
     their references, places and expanded token counts, and `loss_spans` the assistant's text, in code
     points. `n_tokens` sums the texts' tokens, one per marker, and the attachments'.
 
-    A conversation is one row unless it is huge. It is spread over tasks in sections of about
+    A conversation is one row, which `is_whole`. A huge one is spread over tasks in sections of about
     `section_turns` turns, and a section goes on in a new segment after the turn that passes `segment_chars`.
     The rows in order of `section` and `segment` make up the whole; no turn is cut or dropped.
 
@@ -201,7 +202,7 @@ def format_chats(
     return spread.sortWithinPartitions("conv_id", "section", "turn", "role", "parts").mapInArrow(flatten, FORMATTED)
 
 
-def _digest(conv_id: int | None, segments: Iterator[dict]) -> tuple:
+def _digest(conv_id: int | None, segments: Iterable[dict]) -> tuple:
     turns, learned = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_attachments = n_tokens = 0
     for segment in segments:
@@ -222,14 +223,25 @@ def _digest(conv_id: int | None, segments: Iterator[dict]) -> tuple:
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: one row each, with digests of its turns and of its learned text.
 
-    A digest is sequential by nature, so a conversation's segments stream through one task, one at a time.
+    A whole conversation is read where it lies. A digest is sequential by nature, so the segments of a
+    huge one are sent to one task and stream through it, one at a time.
     """
     schema = arrow_schema(DIGESTS)
 
+    def read_whole(segments: pa.Array) -> list:
+        return [[_digest(one["conv_id"], [one]) if one["is_whole"] else None for one in segments.to_pylist()]]
+
+    def read_rest(conv_id: int | None, rows: Iterator[dict]) -> tuple:
+        first = next(rows)
+        if first["digest"]:
+            return tuple(first["digest"].values())
+        return _digest(conv_id, (row["unread"] for row in chain([first], rows)))
+
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(batches), itemgetter("conv_id"))
-        for rows in batched((_digest(*conversation) for conversation in conversations), ROWS_PER_BATCH):
+        for rows in batched(starmap(read_rest, groupby(_rows(batches), itemgetter("conv_id"))), ROWS_PER_BATCH):
             yield batch_of(rows, schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "segment")
-    return in_order.mapInArrow(read_back, DIGESTS)
+    order, segment = ["conv_id", "section", "segment"], F.struct(*formatted.columns)
+    rows = formatted.select(*order, segment.alias("row"), F.when(~F.col("is_whole"), segment).alias("unread"))
+    begun = with_computed(rows, ["row"], read_whole, f"digest struct<{DIGESTS}>", drop=["row"])
+    return begun.repartition("conv_id").sortWithinPartitions(order).mapInArrow(read_back, DIGESTS)
