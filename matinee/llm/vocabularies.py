@@ -3,7 +3,7 @@
 import os
 import re
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from hashlib import sha256
 from operator import itemgetter
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 * 2**20
 WORDS_PER_CALL = 256
+WORD_MEMORY_BYTES = 32 * 2**20
 # Words, white space of several kinds, and marks next to it: what a tokenizer might join across a cut.
 PROBE = "It's a  test,\n\n of the 12 345\tcuts.\n Ünï ́x ΑΣ Σ. \n"
 
@@ -89,19 +90,45 @@ def _encode_together(tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray |
     return parted(np.array(encoding.ids, np.int32), token_ends, pc.utf8_length(words))
 
 
-def _encode_by_word(tokenizer: tokenizers.Tokenizer, token_bytes: np.ndarray | None, texts: pa.Array) -> pa.Array:
-    """Encode each distinct word of a batch once, and put the texts' ids together from those."""
-    words, first_words = _cut_before_spaces(texts)
-    coded = pc.dictionary_encode(words)
-    codes, is_outer = coded.indices.to_numpy(), np.zeros(len(words) + 1, bool)
-    is_outer[first_words] = is_outer[first_words - 1] = True
-    is_inner = np.bincount(codes[~is_outer[:-1]], minlength=len(coded.dictionary)) > 0
-    inner = coded.dictionary.filter(is_inner)
-    groups = (inner[start : start + WORDS_PER_CALL] for start in range(0, len(inner), WORDS_PER_CALL))
-    outer_ids = _encode_whole(tokenizer, coded.dictionary.filter(~is_inner))
-    ids = pa.concat_arrays([outer_ids, *(_encode_together(tokenizer, token_bytes, group) for group in groups)])
-    by_word = ids.take(np.argsort(np.argsort(is_inner, kind="stable"))[codes])
-    return pa.LargeListArray.from_arrays(by_word.offsets.to_numpy()[first_words], by_word.values)
+class WordEncoder:
+    """Encodes each distinct word once, and puts the texts' ids together from those.
+
+    The most recent words are remembered from batch to batch, in `memory_bytes` at most. That spares
+    work and changes no id, so a task that runs again elsewhere gives the same result.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer, memory_bytes: int = WORD_MEMORY_BYTES):
+        self._tokenizer, self._token_bytes, self._memory_bytes = tokenizer, _token_bytes(tokenizer), memory_bytes
+        self.known = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], ID_LISTS)})
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, first_words = _cut_before_spaces(texts)
+        coded = pc.dictionary_encode(words)
+        codes, is_outer = coded.indices.to_numpy(), np.zeros(len(words) + 1, bool)
+        is_outer[first_words] = is_outer[first_words - 1] = True
+        is_inner = np.bincount(codes[~is_outer[:-1]], minlength=len(coded.dictionary)) > 0
+        by_word = self._ids_of(coded.dictionary, is_inner).take(codes)
+        return pa.LargeListArray.from_arrays(by_word.offsets.to_numpy()[first_words], by_word.values)
+
+    def _ids_of(self, words: pa.Array, is_inner: np.ndarray) -> pa.Array:
+        """The ids of distinct words. Only those that lay between two cuts can be encoded together."""
+        found = pc.index_in(self.known["word"], words)
+        met, is_new = found.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+        outer, inner = np.flatnonzero(is_new & ~is_inner), np.flatnonzero(is_new & is_inner)
+        groups = (words.take(inner[start : start + WORDS_PER_CALL]) for start in range(0, len(inner), WORDS_PER_CALL))
+        parts = [self.known["ids"].filter(found.is_valid()), _encode_whole(self._tokenizer, words.take(outer))]
+        parts += (_encode_together(self._tokenizer, self._token_bytes, group) for group in groups)
+        order, ids = np.concatenate([met, outer, inner]), pa.concat_arrays(parts)
+        self._remember(words.take(order), ids, older=self.known.filter(found.is_null()))
+        return ids.take(np.argsort(order))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, older: pa.RecordBatch) -> None:
+        words, ids = pa.concat_arrays([words, older["word"]]), pa.concat_arrays([ids, older["ids"]])
+        # A word takes its own bytes, four for each id, and two offsets of eight.
+        sizes = pc.binary_length(words).to_numpy() + 4 * pc.list_value_length(ids).to_numpy() + 16
+        n_fitting = np.searchsorted(sizes.cumsum(), self._memory_bytes, "right")
+        self.known = pa.record_batch({"word": words, "ids": ids}).slice(0, n_fitting)
 
 
 def _keeps_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
@@ -118,14 +145,16 @@ def _keeps_words_apart(tokenizer: tokenizers.Tokenizer) -> bool:
     return pieces(PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
 
 
+@lru_cache(maxsize=1)
 def _open_tokenizers(content: bytes) -> Encode:
+    """A Python worker keeps the last one open, so that its next task starts with the words already known."""
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # It would only add special tokens, or move the offsets by which words are told apart.
     tokenizer.post_processor = None
     if _keeps_words_apart(tokenizer):
-        return partial(_encode_by_word, tokenizer, _token_bytes(tokenizer))
+        return WordEncoder(tokenizer)
     return partial(_encode_whole, tokenizer)
 
 
@@ -135,7 +164,7 @@ def _open_sentencepiece(content: bytes) -> Encode:
 
 
 class TextEncoder:
-    """A `tokenizers` (.json) or `sentencepiece` (.model) file, broadcast once and opened by each task.
+    """A `tokenizers` (.json) or `sentencepiece` (.model) file, broadcast once and opened in the tasks.
 
     Texts are encoded whole: without added special tokens, truncation or padding.
     """

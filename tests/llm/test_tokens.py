@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, normalizers
 from matinee.llm import queries
 from matinee.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, safe_chunks
 from matinee.llm.token_counts import count_tokens
-from matinee.llm.vocabularies import TextEncoder, vocabulary_path
+from matinee.llm.vocabularies import TextEncoder, WordEncoder, vocabulary_path
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, prose, with_clashing
 from tests.support import as_tuples, assert_same_rows, frame
 
@@ -92,6 +92,26 @@ def test_encoding_word_by_word_changes_no_id(spark, name):
     check()
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 3000, 10**6])
+def test_the_memory_of_words_keeps_its_bound_and_changes_no_id(memory_bytes):
+    path, draw = vocabulary_path(queries.TRAINING_TOKENIZER), random.Random(4)
+    encoder, plain = WordEncoder(Tokenizer.from_file(path), memory_bytes), plain_encoder(path)
+    texts = [*ODD_TEXTS[1:], "x" * 5000, *(prose(draw, 200) for _ in range(10))]
+    for _ in range(20):
+        batch = draw.sample(texts, 5)
+        assert encoder(pa.array(batch)).to_pylist() == [plain(text) for text in batch]
+        assert encoder.known.nbytes <= memory_bytes
+
+
+def test_a_remembered_word_is_not_encoded_again():
+    path = vocabulary_path(queries.TRAINING_TOKENIZER)
+    encoder = WordEncoder(Tokenizer.from_file(path))
+    encoder(pa.array(["one"]))
+    # An id that no tokenizer would give shows where the answer comes from.
+    encoder.known = encoder.known.set_column(1, "ids", pa.array([[-5]], encoder.known["ids"].type))
+    assert encoder(pa.array(["one two"])).to_pylist() == [[-5, *plain_encoder(path)(" two")]]
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Strip()
