@@ -20,6 +20,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     A draw depends only on the key, the entity and the number of the attempt. It fails if it equals a
     real value or a surrogate given out earlier; of entities that draw the same, the least wins. The
     others draw again, so only they can get different surrogates in different corpora.
+
+    Where a format has few free values left, as with `a@b.com` in a large crawl, its surrogates grow
+    longer. Card and account numbers and IP addresses can't; running out of those is an error.
     """
     pending = store(entities.select("entity", "kind", "canonical").distinct())
     n_pending, taken, given = pending.count(), [pending.select(F.col("canonical").alias("surrogate"))], []

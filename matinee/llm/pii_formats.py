@@ -26,6 +26,8 @@ ENDINGS = {
 FEMALE_FAMILY_ENDING = "(?:[вн]а|ая|ο[υύ]|[ηήαά])$"
 # So many draws of a given name come from the list of real ones; later draws are ever longer made-up names.
 DRAWS_FROM_LIST = 2
+# If so many draws fail, a format is running out of values, and each further draw is one character longer.
+DRAWS_OF_SAME_LENGTH = 12
 _SLOT = r"[\p{L}\p{N}]"
 
 
@@ -54,6 +56,11 @@ def _scrambled(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
+def _lengthened(value: Column, n_more: Column | int) -> Column:
+    """The shape of a value with more characters in front, all like its first letter or digit."""
+    return F.concat(F.repeat(F.regexp_extract(value, _SLOT, 0), n_more), value)
+
+
 def _email(value: Column, seed: Column) -> Column:
     top_level = r"\.[^.]+$"
     return F.concat(_scrambled(F.regexp_replace(value, top_level, ""), seed), F.regexp_extract(value, top_level, 0))
@@ -111,14 +118,15 @@ def _name(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
 
 def drawn(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     """A canonical surrogate for a canonical value. Only its shape comes from the value, the rest from `seed`."""
+    shape = _lengthened(value, max(0, attempt + 1 - DRAWS_OF_SAME_LENGTH))
     return (
         F.when(kind.endswith("_name"), _name(kind, value, seed, attempt))
-        .when(kind == "email", _email(value, seed))
-        .when(kind == "phone", _phone(value, seed))
+        .when(kind == "email", _email(shape, seed))
+        .when(kind == "phone", _phone(shape, seed))
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
         .when(kind == "ipv4", _ipv4(seed))
-        .otherwise(_scrambled(value, seed))
+        .otherwise(_scrambled(shape, seed))
     )
 
 
@@ -129,11 +137,12 @@ def interleaved(gaps: Column, fillings: Column) -> Column:
 
 def rendered(kind: Column, value: Column, surrogate: Column) -> Column:
     """A canonical surrogate, spelled like the mentioned `value`."""
-    old, new = (F.regexp_extract_all(text, F.lit(_SLOT), 0) for text in (value, surrogate))
+    shape = _lengthened(value, F.regexp_count(surrogate, F.lit(_SLOT)) - F.regexp_count(value, F.lit(_SLOT)))
+    old, new = (F.regexp_extract_all(text, F.lit(_SLOT), 0) for text in (shape, surrogate))
     cased = F.zip_with(old, new, lambda was, now: F.when(was != F.lower(was), F.upper(now)).otherwise(now))
     capitalised = F.array_join(F.transform(F.split(surrogate, "-"), lambda word: F.initcap(word)), "-")
     return (
         F.when(kind.endswith("_name"), capitalised)
         .when(kind == "ipv4", surrogate)
-        .otherwise(interleaved(F.split(value, _SLOT), cased))
+        .otherwise(interleaved(F.split(shape, _SLOT), cased))
     )

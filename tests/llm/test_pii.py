@@ -109,6 +109,18 @@ def test_a_crowded_format_stays_distinct_and_the_key_matters(spark, without_broa
     assert len(drawn) == 100 and not drawn & set(texts) and all(re.fullmatch(r"\d\d@\d\.org", text) for text in drawn)
 
 
+def test_a_format_without_free_values_grows_and_stays_distinct(spark):
+    # Every value of these two shapes is a real one.
+    secrets, emails = [f"password=*****{n}" for n in range(10)], [f"{a}@{b}.org" for a in "aeiou" for b in "aeiou"]
+    texts = [*secrets, *emails, "A@A.ORG", "078-05-1120"]
+    rows = by_id(replace_personal_data(documents(spark, texts), "test key"))
+    new = {text: rows[key]["text"] for key, text in enumerate(texts)}
+    assert len(set(new.values())) == len(texts) and not set(new.values()) & set(texts)
+    assert all(re.fullmatch(r"password=\d+\*{5}\d", new[text]) for text in secrets)
+    assert all(re.fullmatch(r"[aeiou]{2,}@[aeiou]\.org", new[text]) for text in emails)
+    assert new["A@A.ORG"] == new["a@a.org"].upper() and re.fullmatch(r"\d{3}-\d\d-\d{4}", new["078-05-1120"])
+
+
 def test_no_documents_give_no_rows(spark):
     assert as_tuples(replace_personal_data(documents(spark, []), "test key")) == []
 
