@@ -10,15 +10,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm import chat_template as template
 from matinee.llm.batches import BATCH_BYTES, arrow_schema, batch_of, limit_batches, text_or_empty, with_computed
 from matinee.llm.tables import store
 from matinee.llm.vocabularies import TextEncoder
-from matinee.operators.joins import join_lookup
+from matinee.operators.joins import LookupJoin, join_lookup
+from matinee.operators.ranking import with_position
 
+PART_TYPES = ("text", "image", "audio", "document")
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -62,43 +64,42 @@ def _units(amount: float | None, unit: float = 1) -> int:
 class _Flattener:
     """The visitor that writes turns into one text, and notes what stands where."""
 
-    def __init__(self, costs: MediaCosts, begins_conversation: bool):
-        self.costs = costs
+    def __init__(self, costs: MediaCosts, begins_conversation: bool, last_placeholder: int):
+        self.costs, self.last_placeholder = costs, last_placeholder
         self.pieces, self.texts, self.loss_spans, self.attachments = [], [], [], []
         self.n_turns = self.n_chars = self.n_fixed_tokens = 0
         self._pending_text, self._is_learned = [], False
         if begins_conversation:
             self._write(template.BEGIN, 1)
 
-    def visit_turn(self, role: str, parts: Iterable[dict | None]) -> None:
+    def visit_turn(self, role: str, parts: Iterable[dict]) -> None:
         opening, closing = template.markers(role)
         self._write(opening, 1)
         self._is_learned = role == "assistant"
-        visitors = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
-        for part in filter(None, parts):
-            is_text = part.get("type") == "text" or not part.get("uri")
-            visitors.get(part.get("type"), self.visit_text if is_text else self.visit_document)(part)
+        for part in parts:
+            getattr(self, f"visit_{part['type']}")(part)
         self._end_text()
         self._write(closing, 1)
         self.n_turns += 1
 
     def visit_text(self, part: dict) -> None:
-        self._pending_text.append(part.get("text") or "")
+        self._pending_text.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
-        across, down = (_units(part.get(side), self.costs.tile_pixels) for side in ("width", "height"))
+        across, down = (_units(part[side], self.costs.tile_pixels) for side in ("width", "height"))
         self._attach("image", part, self.costs.per_image + across * down * self.costs.per_tile)
 
     def visit_audio(self, part: dict) -> None:
-        self._attach("audio", part, _units(part.get("seconds")) * self.costs.per_audio_second)
+        self._attach("audio", part, _units(part["seconds"]) * self.costs.per_audio_second)
 
     def visit_document(self, part: dict) -> None:
-        self._attach("document", part, _units(part.get("pages")) * self.costs.per_page)
+        self._attach("document", part, _units(part["pages"]) * self.costs.per_page)
 
     def _attach(self, kind: str, part: dict, n_tokens: int) -> None:
         self._end_text()
-        placeholder = template.placeholder(kind, len(self.attachments) + 1)
-        self.attachments.append((placeholder, kind, part.get("uri"), self.n_chars, n_tokens))
+        self.last_placeholder += 1
+        placeholder = template.placeholder(kind, self.last_placeholder)
+        self.attachments.append((placeholder, kind, part["uri"], self.n_chars, n_tokens))
         self._write(placeholder, n_tokens)
 
     def _end_text(self) -> None:
@@ -121,13 +122,15 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _segments(turns: Iterator[dict], costs: MediaCosts, segment_chars: int) -> Iterator[tuple[tuple, _Flattener]]:
-    for (conv_id, section, is_cut), rows in groupby(turns, itemgetter("conv_id", "section", "is_cut")):
-        segment, flat = 0, _Flattener(costs, begins_conversation=section == 0)
+    sections = groupby(turns, itemgetter("conv_id", "section", "is_cut", "n_earlier"))
+    for (conv_id, section, is_cut, n_earlier), rows in sections:
+        segment, flat = 0, _Flattener(costs, begins_conversation=section == 0, last_placeholder=n_earlier)
         for row in rows:
             if flat.n_turns and flat.n_chars >= segment_chars:
                 yield (conv_id, section, segment, False), flat
-                segment, flat = segment + 1, _Flattener(costs, begins_conversation=False)
-            flat.visit_turn(row["role"], row["parts"] or [])
+                segment += 1
+                flat = _Flattener(costs, begins_conversation=False, last_placeholder=flat.last_placeholder)
+            flat.visit_turn(row["role"], row["parts"])
         yield (conv_id, section, segment, segment == 0 and not is_cut), flat
 
 
@@ -148,18 +151,46 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(F.struct(*fields)))
 
 
+def _typed_parts(turns: DataFrame) -> Column:
+    """The column `parts` without nulls, each part with all `PART_FIELDS` and of one of the `PART_TYPES`."""
+    given = turns.select("parts").schema[0].dataType.elementType.names
+
+    def typed(part: Column) -> Column:
+        fields = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
+        guess = F.when(fields["uri"] != "", "document").otherwise("text")
+        fields["type"] = F.when(fields["type"].isin(*PART_TYPES), fields["type"]).otherwise(guess)
+        return F.struct(*(fields[name].try_cast(kind).alias(name) for name, kind in PART_FIELDS.items()))
+
+    return F.coalesce(F.transform(F.array_compact("parts"), typed), F.array())
+
+
+def _sections(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Per `turn_key`, its `section` and `n_earlier`, the conversation's attachments in the sections before.
+
+    Sections go by the rank of a turn's number, so gaps in the numbering make none of them larger.
+    """
+    n_attached = F.array_size(F.filter("parts", lambda part: part["type"] != "text"))
+    turns = store(rows.groupBy("key", "turn", "turn_key").agg(F.sum(n_attached).alias("n_attached")))
+    ranked = with_position(turns, ["key", "turn"], wide=True)
+    firsts = store(ranked.groupBy("key").agg(F.min("pos").alias("first_pos")))
+    section = F.call_function("div", F.col("pos") - F.col("first_pos"), F.lit(section_turns))
+    placed = join_lookup(ranked, firsts, "key").withColumn("section", section)
+
+    totals = placed.groupBy("key", "section").agg(F.sum("n_attached").alias("n_own"))
+    n_earlier = F.sum("n_own").over(Window.partitionBy("key").orderBy("section")) - F.col("n_own")
+    counted = placed.join(totals.withColumn("n_earlier", n_earlier), ["key", "section"])
+    return store(counted.select("turn_key", "section", "n_earlier"))
+
+
 def _with_sections(rows: DataFrame, section_turns: int) -> DataFrame:
-    """Cut the turn numbers of each conversation with over `section_turns` rows into equal ranges, from 0."""
-    turn, key = F.col("turn").cast("double"), F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key")
-    sizes = rows.groupBy(key).agg(
-        F.ceil(F.count("*") / section_turns).alias("n_sections"),
-        F.min(turn).alias("first_turn"),
-        (F.max(turn) - F.min(turn) + 1).alias("span"),
-    )
-    sized = join_lookup(rows.select("*", key), store(sizes.filter(F.col("n_sections") > 1)), "key", "left")
-    section = F.floor((turn - F.col("first_turn")) / F.col("span") * F.col("n_sections"))
-    is_cut = F.isnotnull("n_sections").alias("is_cut")
-    return sized.select(*rows.columns, F.zeroifnull(section).alias("section"), is_cut)
+    """Add `section`, `n_earlier` and `is_cut`. Only conversations with over `section_turns` rows are ranked."""
+    keyed = rows.withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+    huge = store(keyed.groupBy("key").count().filter(F.col("count") > section_turns).select("key"))
+    join = LookupJoin.choose(keyed, huge, "key")
+    of_huge = join(keyed, huge, "left_semi").withColumn("turn_key", F.concat_ws(" ", "key", "turn"))
+    cut = join_lookup(of_huge, _sections(of_huge, section_turns), "turn_key")
+    whole = join(keyed, huge, "left_anti").select(*rows.columns, F.lit(0), F.lit(0), F.lit(False))
+    return cut.select(*rows.columns, "section", "n_earlier", F.lit(True).alias("is_cut")).union(whole)
 
 
 def format_chats(
@@ -175,9 +206,10 @@ def format_chats(
     their references, places and expanded token counts, and `loss_spans` the assistant's text, in code
     points. `n_tokens` sums the texts' tokens, one per marker, and the attachments'.
 
-    A conversation is one row, which `is_whole`. A huge one is spread over tasks in sections of about
-    `section_turns` turns, and a section goes on in a new segment after the turn that passes `segment_chars`.
-    The rows in order of `section` and `segment` make up the whole; no turn is cut or dropped.
+    A conversation is one row, which `is_whole`. A huge one is spread over tasks in sections of
+    `section_turns` turn numbers, and a section goes on in a new segment after the turn that passes
+    `segment_chars`. In order of `section` and `segment` the rows make up the very text that the
+    conversation would have in one row, with its placeholders numbered throughout.
 
     Turns go by number, those without one first, ties by role and content; repeated rows are repeated
     turns. Rows without `conv_id` form one conversation. Null roles, texts and parts are empty. A part
@@ -197,7 +229,8 @@ def format_chats(
         if waiting:
             yield batch_of(_with_token_counts(waiting, encoder), schema)
 
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    role, parts = F.coalesce("role", F.lit("")).alias("role"), _typed_parts(turns).alias("parts")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, parts)
     spread = _with_sections(rows, section_turns).repartition("conv_id", "section")
     return spread.sortWithinPartitions("conv_id", "section", "turn", "role", "parts").mapInArrow(flatten, FORMATTED)
 

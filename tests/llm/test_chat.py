@@ -1,6 +1,8 @@
 """Chat formatting by round trip. All conversations and attachments are made up."""
 
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -90,5 +92,30 @@ def test_odd_and_huge_conversations_read_back_whole(spark, formatted, options):
     assert (len(texts) > 30) == bool(options) and sum(text.startswith("<s>") for text in texts) == len(conversations)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_cutting_spreads_any_numbering_evenly_and_changes_no_text(spark, formatted, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcast")
+    numbers, kinds = [None, -(2**62), *range(60), 2**62], ["image", "text", "audio", "video", None]
+    rows = [
+        (key, number, "assistant", [{"type": kind, "uri": f"file{place}", "text": "hi"} for kind in kinds[: place % 6]])
+        for key, n_turns in ((None, 63), (1, 63), (2, 1))
+        for place, number in enumerate(numbers[:n_turns])
+    ]
+    schema = "conv_id bigint, turn bigint, role string, parts array<struct<type: string, uri: string, text: string>>"
+    turns = frame(spark, rows, schema).repartition(3)
+    whole = by_id(formatted(turns), "conv_id")
+    cut = formatted(turns, section_turns=8, segment_chars=150).orderBy("section", "segment").toArrow().to_pylist()
+
+    for key, n_turns in ((None, [8] * 7 + [7]), (1, [8] * 7 + [7]), (2, [1])):
+        own = [row for row in cut if row["conv_id"] == key]
+        assert [sum(row["n_turns"] for row in part) for _, part in groupby(own, itemgetter("section"))] == n_turns
+        assert "".join(row["formatted"] for row in own) == whole[key]["formatted"]
+        assert sum(row["n_tokens"] for row in own) == whole[key]["n_tokens"]
+        references = [(one["placeholder"], one["uri"]) for row in own for one in row["attachments"]]
+        assert references == [(one["placeholder"], one["uri"]) for one in whole[key]["attachments"]]
+    assert any(row["segment"] for row in cut) and len(whole[1]["attachments"]) > 100
+
+
 def test_no_turns_give_no_rows(spark, formatted):
     assert as_tuples(audit_chats(formatted(with_text_parts(frame(spark, [], SCHEMAS["conversations"]))))) == []
