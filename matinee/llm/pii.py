@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.frames import union_all
@@ -14,6 +14,12 @@ from matinee.operators.joins import join_lookup
 MAX_DRAWS = 64
 
 
+def _secret(spark: SparkSession, key: str, attempt: int) -> Column:
+    """The secret of one attempt. It is a row of data, since a literal would show in plans and event logs."""
+    digest = sha256(f"{attempt} {key}".encode()).hexdigest()
+    return spark.sql("VALUES (:digest)", {"digest": digest}).scalar()
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each `entity`, a `kind` with a `canonical` value, a `surrogate` that nothing else is or has.
 
@@ -27,8 +33,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     pending = store(entities.select("entity", "kind", "canonical").distinct())
     n_pending, taken, given = pending.count(), [pending.select(F.col("canonical").alias("surrogate"))], []
     for attempt in range(MAX_DRAWS):
-        secret = F.lit(sha256(f"{attempt} {key}".encode()).hexdigest())
-        seeded = pending.withColumn("seed", F.sha2(F.concat(secret, F.sha2(F.concat(secret, "entity"), 256)), 256))
+        keyed = pending.withColumn("secret", _secret(entities.sparkSession, key, attempt))
+        seeded = keyed.withColumn("seed", F.sha2(F.concat("secret", F.sha2(F.concat("secret", "entity"), 256)), 256))
         surrogate = drawn(F.col("kind"), F.col("canonical"), F.col("seed"), attempt).alias("surrogate")
         claims = seeded.select("entity", surrogate).groupBy("surrogate").agg(F.min("entity").alias("entity"))
         given.append(store(claims.join(union_all(taken), "surrogate", "left_anti")))

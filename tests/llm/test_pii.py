@@ -5,7 +5,7 @@ from ipaddress import ip_address
 
 import pytest
 
-from matinee.llm import queries
+from matinee.llm import pii, queries
 from matinee.llm.pii import replace_personal_data
 from matinee.llm.pii_detection import GIVEN_NAMES
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing
@@ -121,6 +121,19 @@ def test_a_format_without_free_values_grows_and_stays_distinct(spark):
     assert new["A@A.ORG"] == new["a@a.org"].upper() and re.fullmatch(r"\d{3}-\d\d-\d{4}", new["078-05-1120"])
 
 
+def test_no_plan_shows_the_key_or_a_digest_of_it(spark, monkeypatch, capsys):
+    def explained(table, store=pii.store):
+        table.explain(extended=True)
+        table.explain("formatted")
+        return store(table)
+
+    monkeypatch.setattr(pii, "store", explained)
+    entities = frame(spark, [("one", "ipv4", "203.0.113.7")], "entity string, kind string, canonical string")
+    assert pii.assign_surrogates(entities, "test key").count() == 1
+    plans = capsys.readouterr().out
+    assert "sha2" in plans and not re.search("test key|[0-9a-f]{64}", plans)
+
+
 def test_no_documents_give_no_rows(spark):
     assert as_tuples(replace_personal_data(documents(spark, []), "test key")) == []
 
