@@ -33,9 +33,21 @@ TITLES = {
     "male_name": r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|Господин|Κύριος",
     "given_name": r"Dr\.?|Prof\.?|Mx\.?",
 }
+# Words for a street that stand after its name, before it, or joined to it, and those that link the two.
+STREET_AFTER = "Street|Avenue|Road|Lane|Boulevard|Ave|Blvd|Rd"
+STREET_BEFORE = r"[Rr]ue|avenue|boulevard|Calle|Avenida|улица|ул\.|Οδός"
+STREET_JOINED = "straße|strasse|gasse|allee"
+STREET_LINKS = "de la|del|des|du|de"
 
 # The Latin, Greek and Cyrillic letters.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆ-ώЀ-ӿ"
+_CAPITALISED = rf"[{LETTERS}&&\p{{Lu}}][{LETTERS}&&\p{{Ll}}]{{1,30}}"
+_HOUSE = r"[1-9]\d{0,4}[A-Da-d]?"
+_STREET_NAME = f"(?: {_CAPITALISED}){{1,3}}"
+_NAMED_STREET = f"(?:{STREET_BEFORE})(?: (?:{STREET_LINKS}))?{_STREET_NAME}"
+_JOINED_STREET = f"(?>{_CAPITALISED})(?<={STREET_JOINED})"
+# A number that goes on like this is no house's, but the beginning of some other value.
+_GOES_ON = r"[ .-]\d|\S{0,63}@"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_NAME = "(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
@@ -55,11 +67,12 @@ FORMATS = (
     ("ipv6", "", rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}"),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
     ("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d{2})", r"\(?\d(?:\)?[ .-]?\d){7,11}"),
+    ("street", "", f"{_HOUSE}(?:{_STREET_NAME} (?:{STREET_AFTER})|,? {_NAMED_STREET})"),
+    ("street", "", f"(?:{_NAMED_STREET},?|{_JOINED_STREET}) {_HOUSE}(?!{_GOES_ON})"),
 )
 
 _TITLE = f"(?:(?:{'|'.join(TITLES.values())}) ){{1,3}}"
 _GIVEN = "|".join(name for scripts in GIVEN_NAMES.values() for names in scripts.values() for name in names.split())
-_CAPITALISED = rf"[{LETTERS}&&\p{{Lu}}][{LETTERS}&&\p{{Ll}}]{{1,30}}"
 _NAME = f"(?:O')?{_CAPITALISED}(?:-?{_CAPITALISED})?"
 # A given name alone is too often something else, so it takes a title before it or a family name after it.
 PERSON = rf"(?=\p{{Lu}})(?:{_TITLE}{_NAME}(?: {_NAME})?|(?=\p{{L}}{{2,12}}+ \p{{Lu}})(?:(?:{_GIVEN}) ){{1,2}}{_NAME})"

@@ -7,7 +7,7 @@ one number. `rendered` then gives a drawn value the case and punctuation of each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.llm.pii_detection import GIVEN_NAMES, luhn_digit
+from matinee.llm.pii_detection import GIVEN_NAMES, STREET_AFTER, STREET_BEFORE, STREET_JOINED, STREET_LINKS, luhn_digit
 
 DIGITS = "0123456789"
 # The vowels and consonants of which made-up words consist, by script.
@@ -29,6 +29,12 @@ DRAWS_FROM_LIST = 2
 # If so many draws fail, a format is running out of values, and each further draw is one character longer.
 DRAWS_OF_SAME_LENGTH = 12
 _SLOT = r"[\p{L}\p{N}]"
+# What tells the kind of a value but not whose it is, and so stays.
+KEPT_PARTS = {
+    "email": r"\.[^.]+$",
+    "street": rf"(?iu)(?<!\S)(?:{STREET_BEFORE}|{STREET_LINKS}) | (?:{STREET_AFTER})$|(?:{STREET_JOINED}) ",
+}
+_NOTHING = "(?!)"
 
 
 def canonical(kind: Column, value: Column) -> Column:
@@ -61,9 +67,12 @@ def _lengthened(value: Column, n_more: Column | int) -> Column:
     return F.concat(F.repeat(F.regexp_extract(value, _SLOT, 0), n_more), value)
 
 
-def _email(value: Column, seed: Column) -> Column:
-    top_level = r"\.[^.]+$"
-    return F.concat(_scrambled(F.regexp_replace(value, top_level, ""), seed), F.regexp_extract(value, top_level, 0))
+def _partly_scrambled(kind: Column, value: Column, seed: Column) -> Column:
+    """A value scrambled but for the `KEPT_PARTS` of its kind. No house number begins with 0."""
+    kept = F.coalesce(*(F.when(kind == name, pattern) for name, pattern in KEPT_PARTS.items()), F.lit(_NOTHING))
+    gaps = F.transform(F.split(value, kept), lambda gap, place: _scrambled(gap, F.xxhash64(seed, place)))
+    scrambled = interleaved(gaps, F.regexp_extract_all(value, kept, 0))
+    return F.regexp_replace(scrambled, F.when(kind == "street", r"(?<!\d)0").otherwise(_NOTHING), F.lit("1"))
 
 
 def _digits(how_many: Column, seed: Column) -> Column:
@@ -121,12 +130,11 @@ def drawn(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     shape = _lengthened(value, max(0, attempt + 1 - DRAWS_OF_SAME_LENGTH))
     return (
         F.when(kind.endswith("_name"), _name(kind, value, seed, attempt))
-        .when(kind == "email", _email(shape, seed))
         .when(kind == "phone", _phone(shape, seed))
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
         .when(kind == "ipv4", _ipv4(seed))
-        .otherwise(_scrambled(shape, seed))
+        .otherwise(_partly_scrambled(kind, shape, seed))
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from matinee.llm import pii, queries
 from matinee.llm.pii import replace_personal_data
-from matinee.llm.pii_detection import GIVEN_NAMES
+from matinee.llm.pii_detection import GIVEN_NAMES, find_personal_data
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing
 from tests.support import as_tuples, frame
 
@@ -29,6 +29,11 @@ VALUES = [
     ('token = "', "0a1b2c3d4e5f6a7b", r"(\d[a-f]){8}"),
     ("db_password=", "Hunter2!x9", r"[A-Z][a-z]{5}\d![a-z]\d"),
     ("AKIA", "MADEUPMADEUP0000", r"[A-Z]{12}\d{4}"),
+    ("", "221B Maria Quill Street", r"[1-9]\d\d[A-Z] [A-Z][a-z]{4} [A-Z][a-z]{4} Street"),
+    ("", "14, rue de la Plume", r"[1-9]\d, rue de la [A-Z][a-z]{4}"),
+    ("", "Calle del Tintero 7", r"Calle del [A-Z][a-z]{6} [1-9]"),
+    ("", "Federkielstraße 120", r"[A-Z][a-z]{8}straße [1-9]\d\d"),
+    ("", "ул. Перьевая, 35", r"ул\. [А-Я][а-я]{7}, [1-9]\d"),
     ("", "Maria Quill-Brook", rf"(?=[A-Z]){HER} [A-Z][a-z]+-[A-Z][a-z]+"),
     ("Mr. ", "Zebulon Fitch", rf"(?=[A-Z]){HIS} [A-Z][a-z]+"),
     ("Frau Dr. ", "Öztürk", r"[A-Z][a-z]+"),
@@ -39,6 +44,7 @@ VALUES = [
 HARMLESS = [
     "Order 4111111111111112 of 2024-01-15 at 12:30:45, version 1.2.3.4.5 or 300.1.2.3, costs 1,234.56.",
     "Maria is alone here. The secret: patience. Licensed under the Apache License, Version 2.0. @home",
+    "Wall Street fell by 12 points, and the Hauptstraße was closed on 3 days along the rue du Port.",
 ]
 STORIES = [
     "Ms. Anna Weller met John Weller. Anna's number is 422.555.0170, and Weller writes JO.DOE78@MAIL3.EXAMPLE.COM!!",
@@ -95,6 +101,13 @@ def test_an_entity_keeps_its_surrogate_in_any_spelling_and_document(replaced, su
     assert long_text["text"] == "filler " * 100_000 + surrogates["203.0.113.7"]
 
 
+def test_a_street_keeps_no_word_of_its_name_and_takes_no_digits_of_a_longer_number(spark, surrogates):
+    assert not re.search("Quill|Plume|Tintero|Federkiel|Перьевая", " ".join(surrogates.values()))
+    values = {"phone": "422-555-0170", "card": "4111 1111 1111 1111", "ipv4": "203.0.113.7", "email": "7.jo@mail.test"}
+    found = find_personal_data(documents(spark, [f"Calle Tintero {value}" for value in values.values()]))
+    assert sorted(as_tuples(found.select("kind", "value"))) == sorted(values.items())
+
+
 def test_other_texts_stay_as_they_are(replaced):
     for text in HARMLESS + ODD_TEXTS:
         assert [replaced[text][name] for name in ("text", "n_replaced", "replaced_kinds")] == [text, 0, []]
