@@ -135,11 +135,19 @@ def _bridge(words: np.ndarray, source: np.ndarray) -> tuple[Match, ...]:
 
 
 def _extend(words: np.ndarray, source: np.ndarray, edit_cost: float) -> tuple[Match, ...]:
-    """The equal blocks of the best-scoring alignment of the beginnings of two runs of words."""
+    """The equal blocks of the longest best-scoring alignment of the beginnings of two runs of words."""
+    here, there = memoryview(words), memoryview(source)
+    n_same, limit = 0, min(len(here), len(there))
+    while n_same < limit and here[n_same] == there[n_same]:
+        n_same += 1
+    # Most lone seeds end here: no equal word lies within the edits after which the alignment is given up.
+    ahead = slice(n_same, n_same + DROP_EDITS + 1)
+    if set(here[ahead]).isdisjoint(there[ahead]):
+        return (Match(0, 0, n_same),) if n_same else ()
     best_score, best_blocks = 0, ()
     for cost, front in zip(count(0, edit_cost), _wavefronts(words.tolist(), source.tolist())):
         n_equal, blocks = max(point[1:] for point in front.values())
-        if n_equal - cost > best_score:
+        if n_equal - cost >= best_score:
             best_score, best_blocks = n_equal - cost, blocks
         elif n_equal - cost <= best_score - DROP_EDITS * edit_cost:
             break

@@ -1,17 +1,21 @@
 """Finding and removing passages that an earlier document already holds, word for word or nearly.
 
-1. Seeds are the word k-mers whose hash is least in their window. Each is joined to the first document
-   that holds it, so a passage in a million documents makes a million matches, not their pairs.
-2. A document's matches with each source are chained (`chaining`).
+1. Seeds are all runs of a few words, so short that every passage keeps some intact. Each is joined to
+   the first document that holds it (`anchors`), so a passage in a million documents makes a million
+   matches, not their pairs.
+2. Wherever a document has enough of them for a passage, its matches with each source are chained
+   (`chaining`). A lone match is a chain too.
 3. Only the pages of the source that a chain touches are fetched, and the chain is aligned with them.
 4. A passage may be a mosaic of short pieces that have different first documents, so that no seed
    leads to the document that holds it whole. What is dense with seeds and still unexplained is
    therefore joined once more, by all its k-mers of a passage's length.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import takewhile
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import chaining
-from matinee.llm.batches import arrow_schema, limit_batches, with_computed
+from matinee.llm.anchors import gather_anchors, unpack_anchors, with_sources
+from matinee.llm.batches import with_computed
 from matinee.llm.chaining import Match
 from matinee.llm.tables import row_key, store, store_outcome, with_edits, with_texts
 from matinee.llm.words import hashes, true_runs, utf8, window_hashes, word_spans
 from matinee.operators.joins import LookupJoin
+from matinee.sizes import broadcast_if_small
 
 PAGE_WORDS = 128
-_SEEDS = "doc_id bigint, seed bigint, place int, is_first_in_text boolean"
 _CHAINS = (
     "chains array<struct<source_id: bigint, matches: array<array<int>>>>, dense array<array<int>>, "
     "wanted array<struct<source_id: bigint, page: int>>"
@@ -43,7 +48,9 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is sought.
 
     A passage has `min_words` words, and at least `edit_cost` equal words for each that differs from
-    its source. Equal runs of `seed_words` + `window` - 1 words are sure to share a seed.
+    its source, counted from either end up to any word. So it begins and ends with `short_seed_words`
+    equal words, and all runs of that length are seeds. As these may be common phrases that lead to other
+    documents, the run of `seed_words` words with the least hash in each `window` is a seed as well.
     """
 
     min_words: int = 50
@@ -58,29 +65,25 @@ class PassageSearch:
             raise ValueError("the shortest passage must hold a whole window of seeds")
 
     @property
-    def least_spread(self) -> int:
-        """How far apart the first and last seed of an exact passage begin, at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    def short_seed_words(self) -> int:
+        """The equal words that make up for one edit."""
+        return max(1, min(ceil(self.edit_cost), self.seed_words))
 
     @property
     def reach(self) -> int:
         """How far beyond its ends a chain is aligned."""
         return 2 * self.min_words
 
-    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and places of a text's seeds; none if it is too short for a passage."""
-        if len(words) < self.min_words:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        kmers = window_hashes(words, self.seed_words)
-        least = sliding_window_view(kmers, self.window).argmin(axis=1)
-        places = least + np.arange(len(least))
-        places = places[np.diff(places, prepend=-1) > 0]
-        # Where one word is repeated, every k-mer is the least; one per window is enough there.
-        is_inner = np.zeros(len(kmers), bool)
-        is_inner[1:-1] = (kmers[1:-1] == kmers[:-2]) & (kmers[1:-1] == kmers[2:])
-        is_inner[:: self.window] = False
-        places = places[~is_inner[places]]
-        return kmers[places], places
+    def seeds(self, words: np.ndarray, n_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and indices of the seeds of texts laid end to end; `n_left` counts down each text's words."""
+        short, long = window_hashes(words, self.short_seed_words), window_hashes(words, self.seed_words)
+        every = np.flatnonzero(n_left >= self.short_seed_words)
+        windows = np.flatnonzero(n_left >= self.seed_words + self.window - 1)
+        # `argmin` copies the windows that it is given.
+        parts = np.array_split(sliding_window_view(long, self.window), 4 * self.window)
+        least = windows + np.concatenate([part.argmin(axis=1) for part in parts])[windows]
+        least = least[np.diff(least, prepend=-1) > 0]
+        return np.append(short[every], long[least]), np.append(every, least)
 
     def pages(self, chain: list[Match]) -> range:
         """The pages of its source that aligning a chain can touch."""
@@ -89,91 +92,112 @@ class PassageSearch:
 
 
 def _words(text: bytes) -> np.ndarray:
-    return hashes(text.lower().split())
+    return hashes(text.lower().split()).astype(np.uint32)
 
 
-def _seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    limit_batches(texts.sparkSession)
-    schema = arrow_schema(_SEEDS)
+def _hashed(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The texts that are long enough for a passage, stored as the 32-bit hashes of their `words`."""
 
-    def columns_of(doc_id: int, text: bytes) -> tuple:
-        seeds, places = search.seeds(_words(text))
-        is_first = np.zeros(len(seeds), bool)
-        is_first[np.unique(seeds, return_index=True)[1]] = True
-        return np.full(len(seeds), doc_id), seeds, places.astype(np.int32), is_first
+    def compute(contents: pa.Array) -> list:
+        words = [_words(text) for text in utf8(contents)]
+        return [[own.tobytes() for own in words], [len(own) for own in words]]
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            by_text = map(columns_of, batch["doc_id"].to_pylist(), utf8(batch["text"]))
-            yield pa.record_batch([np.concatenate(column) for column in zip(*by_text)], schema)
+    hashed = with_computed(texts, ["text"], compute, "words binary, n_words bigint", drop=["text"])
+    return store(hashed.filter(F.col("n_words") >= search.min_words))
 
-    return texts.mapInArrow(extract, _SEEDS)
 
+def _seeded_ranges(places: np.ndarray, max_step: int, n_words: int) -> list[tuple[int, int]]:
+    """The words under seeds of `n_words` words at ascending places, cut at larger steps."""
+    breaks = np.flatnonzero(places[1:] - places[:-1] > max_step)
+    starts, lasts = [int(places[0]), *places[breaks + 1].tolist()], [*places[breaks].tolist(), int(places[-1])]
+    return [(start, last + n_words) for start, last in zip(starts, lasts)]
 
-def _with_sources(seeds: DataFrame, sources: DataFrame) -> DataFrame:
-    """The rows of `seeds` whose seed an earlier document of `sources` has, with the first such `source_id`."""
-    firsts = sources.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("place", "doc_id").alias("source_place"),
-        F.max("doc_id").alias("last_id"),
-    )
-    shared = firsts.filter(F.col("source_id") < F.col("last_id")).drop("last_id")
-    return LookupJoin.salted(seeds, "seed")(seeds, shared).filter(F.col("source_id") < F.col("doc_id"))
 
+def _affordable(sizes: list[int], costs: list[float]) -> Iterator[bool]:
+    """For the gap after each run of equal words, whether the runs up to it can make up for its cost."""
+    score = 0
+    for size, cost in zip(sizes, costs):
+        score = max(score, 0) + size - cost
+        yield score >= 0
 
-def _stretches(places: np.ndarray, max_step: int, least_spread: int) -> list[np.ndarray]:
-    """Ascending places, cut at larger steps: the indices of each group that spreads far enough."""
-    groups = np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > max_step) + 1)
-    return [group for group in groups if places[group[-1]] - places[group[0]] >= least_spread]
 
+def _stretches(places: np.ndarray, search: PassageSearch) -> list[list[int]]:
+    """The ranges of words outside of which there can be no passage, whatever its source.
 
-def _chain_anchors(anchors: pa.StructArray, search: PassageSearch) -> tuple[list, list, list]:
-    """A document's chains, longest first, its ranges that are dense with seeds, and the pages that it needs."""
-    places, sources, source_places = (field.to_numpy() for field in anchors.flatten())
-    found = []
-    for stretch in _stretches(places, search.max_gap, search.least_spread // 2):
-        by_source = stretch[np.argsort(sources[stretch], kind="stable")]
-        for rows in np.split(by_source, np.flatnonzero(np.diff(sources[by_source])) + 1):
-            matches = chaining.diagonal_runs(places[rows], source_places[rows], search.window)
-            found += [(sources[rows[0]], chain) for chain in chaining.chains(matches, search.gap_cost, search.max_gap)]
+    At best, all words under anchors equal the source's. A gap between them begins with an edit, and
+    has another before any run is as long as a seed, or that run would be an anchor.
+    """
+    n_words = search.short_seed_words
+    runs = _seeded_ranges(places, n_words, n_words)
+    sizes, gaps = [end - start for start, end in runs], [later[0] - run[1] for run, later in zip(runs, runs[1:])]
+    costs = [search.edit_cost + (gap - 1) // n_words * (search.edit_cost - n_words + 1) for gap in gaps]
+    forwards, backwards = _affordable(sizes, costs), reversed(list(_affordable(sizes[::-1], costs[::-1])))
+    stretches = [list(runs[0])]
+    for (start, end), *is_affordable in zip(runs[1:], forwards, backwards):
+        if all(is_affordable):
+            stretches[-1][1] = end
+        else:
+            stretches.append([start, end])
+    return [[start, end] for start, end in stretches if end - start >= search.min_words]
+
+
+def _stretch_chains(anchors: np.ndarray, is_one_text: bool, search: PassageSearch) -> Iterator[tuple[int, list[Match]]]:
+    """A stretch's chains with their sources, but for those far inside matches that are passages by themselves."""
+    n_words = search.short_seed_words
+    source_ids, numbers = np.unique(anchors["source_id"], return_inverse=True)
+    # The sources are laid far apart on one line. A match steps over an edit only if one seed makes up for it.
+    places, source_places = anchors["place"], (numbers << 32) + anchors["source_place"]
+    first, by_source = int(places[0]), defaultdict(list)
+    is_open = np.ones(places[-1] + n_words - first, bool)
+    for match in chaining.diagonal_runs(places, source_places, n_words + (search.edit_cost <= n_words)):
+        number, source_start = divmod(match.source_start, 2**32)
+        by_source[number].append(Match(match.start, source_start, match.size))
+        if is_one_text and match.size >= search.min_words:
+            is_open[match.start - first : match.end + n_words - 1 - first] = False
+    for number, matches in by_source.items():
+        for chain in chaining.chains(matches, search.gap_cost, search.max_gap):
+            near = slice(max(0, chain[0].start - search.min_words - first), chain[-1].end + search.min_words - first)
+            if any(match.size >= search.min_words for match in chain) or is_open[near].any():
+                yield int(source_ids[number]), chain
+
+
+def _chain_anchors(anchors: np.ndarray, n_texts: int, search: PassageSearch) -> tuple[list, list, list]:
+    """A document's chains, longest first, its ranges in which every seed is an anchor, and the pages that it needs."""
+    places, found = np.ascontiguousarray(anchors["place"]), []
+    for stretch in _stretches(places, search):
+        found += _stretch_chains(anchors[slice(*np.searchsorted(places, stretch))], n_texts == 1, search)
     found.sort(key=lambda entry: -sum(match.size for match in entry[1]))
-    dense = [
-        [max(0, places[group[0]] - search.window + 1), places[group[-1]] + search.seed_words + search.window - 1]
-        for group in _stretches(places, search.window, search.least_spread)
-    ]
+    unbroken = _seeded_ranges(places, 1, search.short_seed_words)
+    dense = [[start, end] for start, end in unbroken if end - start >= search.min_words]
     return found, dense, sorted({(source, page) for source, chain in found for page in search.pages(chain)})
 
 
-def _chained(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _chained(hashed: DataFrame, search: PassageSearch) -> DataFrame:
     """One row of `_CHAINS` per document that has any. A document has one anchor per seed at most."""
-    seeds = store(_seeds(texts, search))
-    anchors = _with_sources(seeds.drop("is_first_in_text"), seeds.filter("is_first_in_text"))
-    gathered = anchors.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("place", "source_id", "source_place"))).alias("anchors"),
-        (F.max("place") - F.min("place")).alias("spread"),
-    )
 
-    def compute(lists: pa.Array) -> list:
-        return list(zip(*(_chain_anchors(own.values, search) for own in lists)))
+    def compute(packed: pa.Array, n_texts: pa.Array) -> list:
+        anchors = (unpack_anchors(blocks.values) for blocks in packed)
+        return list(zip(*(_chain_anchors(own, n, search) for own, n in zip(anchors, n_texts.to_pylist()))))
 
-    promising = gathered.filter(F.col("spread") >= search.least_spread // 2)
-    return with_computed(promising, ["anchors"], compute, _CHAINS, ["anchors", "spread"]).filter(F.size("chains") > 0)
+    gathered, inputs = gather_anchors(hashed, search.seeds), ["packed", "n_texts"]
+    return with_computed(gathered, inputs, compute, _CHAINS, drop=inputs).filter(F.size("chains") > 0)
 
 
-def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
+def _source_pages(chained: DataFrame, hashed: DataFrame) -> DataFrame:
     """Per document, the pages that it asked for, as 32-bit word hashes. Each page is cut once, however many ask."""
 
     def cut(contents: pa.Array, numbers: pa.Array) -> list:
         pages = []
-        for text, wanted in zip(utf8(contents), numbers.to_pylist()):
-            words = _words(text).astype(np.uint32)
+        for content, wanted in zip(contents.to_pylist(), numbers.to_pylist()):
+            words = np.frombuffer(content, np.uint32)
             pages.append([(page, words[page * PAGE_WORDS : (page + 1) * PAGE_WORDS].tobytes()) for page in wanted])
         return [pages]
 
     requests = chained.select("doc_id", F.inline("wanted"))
     by_source = store(requests.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("page").alias("numbers")))
     added = "pages array<struct<page: int, words: binary>>"
-    sources = with_computed(with_texts(by_source, texts), ["text", "numbers"], cut, added, ["text", "numbers"])
+    asked = hashed.join(broadcast_if_small(by_source), "doc_id")
+    sources = with_computed(asked, ["words", "numbers"], cut, added, ["words", "numbers"])
     key = F.xxhash64("source_id", "page").alias("page_key")
     pages = sources.select(F.col("doc_id").alias("source_id"), F.inline("pages")).distinct().select(key, "*")
     asking = requests.select("doc_id", key)
@@ -238,7 +262,7 @@ def _findings(text: str, chains: list[dict], dense: list, pages: list[dict], sea
     words, (starts, ends) = _words(text.encode()), word_spans(text).T
     by_number = {(page["source_id"], page["page"]): page["words"] for page in pages}
     is_covered = np.zeros(len(words), bool)
-    found = list(_aligned_passages(words.astype(np.uint32), chains, by_number, is_covered, search))
+    found = list(_aligned_passages(words, chains, by_number, is_covered, search))
     found += _unexplained(words, dense, is_covered, search.min_words)
     return [one | {"start": starts[one["place"]], "end": ends[one["place"] + one["n_words"] - 1]} for one in found]
 
@@ -257,13 +281,14 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         return [[_findings(*row, search) for row in zip(*(column.to_pylist() for column in columns))]]
 
     def build() -> DataFrame:
-        chained = store_outcome(spark, lambda: _chained(texts, search))
-        work = with_texts(chained.drop("wanted"), texts).join(_source_pages(chained, texts), "doc_id")
+        hashed = _hashed(texts, search)
+        chained = store_outcome(spark, lambda: _chained(hashed, search))
+        work = with_texts(chained.drop("wanted"), texts).join(_source_pages(chained, hashed), "doc_id")
         inputs = ["text", "chains", "dense", "pages"]
         aligned = with_computed(work.withColumn("row_key", row_key()), inputs, compute, _FINDINGS, drop=inputs)
         findings = store(aligned.select("doc_id", "row_key", F.inline("findings")))
         kmers = findings.filter(F.col("seed").isNotNull()).drop("source_id", "source_place")
-        passages = findings.filter(F.col("seed").isNull()).unionByName(_with_sources(kmers, kmers))
+        passages = findings.filter(F.col("seed").isNull()).unionByName(with_sources(kmers, kmers))
         return passages.drop("seed").distinct()
 
     return store_outcome(spark, build)

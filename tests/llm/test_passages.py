@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,6 +78,44 @@ def test_exact_and_fuzzy_passages_are_found_to_the_word(spark):
     assert "\n ".join(texts[1])[first["start"] : first["end"]] == "\n ".join(source[100:150])
 
 
+def planted(draw: random.Random, passage: list[str], changed) -> list[str]:
+    """Two texts that hold a passage, the second with made-up words at the `changed` places."""
+    copy = [words(draw, 1)[0] if place in changed else word for place, word in enumerate(passage)]
+    return [" ".join(words(draw, 20) + middle + words(draw, 20)) for middle in (passage, copy)]
+
+
+def test_passages_with_up_to_a_fifth_of_their_words_changed_are_all_found(spark):
+    draw, texts, expected = random.Random(11), [], []
+    for n_words in (50, 60, 75, 100):
+        for step in (20, 10, 7, 5):
+            evenly = range(4, n_words - 4, step)
+            for changed in (evenly, *(draw.sample(range(4, n_words - 4, 5), len(evenly)) for _ in range(5))):
+                expected.append((len(texts) + 1, 20, n_words, n_words - len(changed), len(texts)))
+                texts += planted(draw, words(draw, n_words), changed)
+    found = find_passages(documents(spark, texts))
+    assert_same_rows(found.select("doc_id", "place", "n_words", "n_equal", "source_id"), expected)
+
+
+def test_one_seed_is_enough_where_the_others_lead_to_other_documents(spark):
+    draw = random.Random(12)
+    passage = words(draw, 54)
+    texts = [" ".join(passage[start : start + 4] + words(draw, 50)) for start in range(0, 54, 5) if start != 25]
+    texts += planted(draw, passage, range(4, 54, 5))
+    found = find_passages(documents(spark, texts))
+    assert as_tuples(found.select("doc_id", "place", "n_words", "source_id")) == [(11, 20, 54, 10)]
+
+
+@pytest.mark.parametrize("part_words", [2**13, 2**25])
+def test_a_hot_edited_passage_is_found_in_any_number_of_passes(spark, monkeypatch, part_words):
+    monkeypatch.setattr("matinee.llm.anchors.PASS_WORDS", part_words)
+    monkeypatch.setattr("matinee.llm.anchors.BUCKET_WORDS", part_words // 2)
+    draw = random.Random(13)
+    passage = words(draw, 54)
+    texts = [" ".join(passage), *(planted(draw, passage, range(4, 54, 5))[1] for _ in range(300))]
+    found = find_passages(documents(spark, texts, partitions=2))
+    assert_same_rows(found.select("doc_id", "n_words", "source_id"), [(key, 54, 0) for key in range(1, 301)])
+
+
 def test_a_passage_is_found_although_each_piece_has_another_first_document(spark):
     draw = random.Random(9)
     passage = words(draw, 70)
