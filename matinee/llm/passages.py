@@ -6,9 +6,9 @@
 2. Wherever a document has enough of them for a passage, its matches with each source are chained
    (`chaining`). A lone match is a chain too.
 3. Only the pages of the source that a chain touches are fetched, and the chain is aligned with them.
-4. A passage may be a mosaic of short pieces that have different first documents, so that no seed
-   leads to the document that holds it whole. What is dense with seeds and still unexplained is
-   therefore joined once more, by all its k-mers of a passage's length.
+4. A passage may be a mosaic of short pieces that each occur earlier elsewhere, so that no seed
+   leads to the place that holds it whole. What is dense with seeds and still unexplained is
+   therefore looked up, by all its k-mers of a passage's length, among those of all documents.
 """
 
 from collections import defaultdict
@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import chaining
-from matinee.llm.anchors import gather_anchors, unpack_anchors, with_sources
-from matinee.llm.batches import with_computed
+from matinee.llm.anchors import gather_anchors, seed_columns, unpack_anchors, with_sources
+from matinee.llm.batches import arrow_schema, with_computed
 from matinee.llm.chaining import Match
 from matinee.llm.tables import row_key, store, store_outcome, with_edits, with_texts
 from matinee.llm.words import hashes, true_runs, utf8, window_hashes, word_spans
@@ -33,6 +33,9 @@ from matinee.operators.joins import LookupJoin
 from matinee.sizes import broadcast_if_small
 
 PAGE_WORDS = 128
+# The filter of wanted k-mers has a bit for each value of so many leading bits of their hashes.
+FILTER_BITS = 26
+_KMERS = "doc_id bigint, seed bigint, place int"
 _CHAINS = (
     "chains array<struct<source_id: bigint, matches: array<array<int>>>>, dense array<array<int>>, "
     "wanted array<struct<source_id: bigint, page: int>>"
@@ -267,6 +270,30 @@ def _findings(text: str, chains: list[dict], dense: list, pages: list[dict], sea
     return [one | {"start": starts[one["place"]], "end": ends[one["place"] + one["n_words"] - 1]} for one in found]
 
 
+def _holders(kmers: DataFrame, hashed: DataFrame, n_words: int) -> DataFrame:
+    """Every place in any text of the k-mers of `kmers`, along with some others that pass a filter of fixed size."""
+    slots = kmers.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
+    bits = F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
+    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(bits).toArrow()
+    numbers, contents, schema = cells["cell"].to_numpy(), cells["bits"].to_numpy(), arrow_schema(_KMERS)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(2**FILTER_BITS // 64, np.int64)
+        table[numbers] = contents
+
+        def wanted(words: np.ndarray, n_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            starts = np.flatnonzero(n_left >= n_words)
+            seeds = window_hashes(words, n_words)[starts]
+            own = (seeds >> (64 - FILTER_BITS)) & (2**FILTER_BITS - 1)
+            passing = np.flatnonzero((table[own >> 6] >> (own & 63)) & 1)
+            return seeds[passing], starts[passing]
+
+        for batch in filter(len, batches):
+            yield pa.record_batch(seed_columns(batch, wanted), schema)
+
+    return hashed.mapInArrow(extract, _KMERS)
+
+
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage that a document with a smaller id holds too. Case of A-Z and spacing don't count.
 
@@ -288,7 +315,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         aligned = with_computed(work.withColumn("row_key", row_key()), inputs, compute, _FINDINGS, drop=inputs)
         findings = store(aligned.select("doc_id", "row_key", F.inline("findings")))
         kmers = findings.filter(F.col("seed").isNotNull()).drop("source_id", "source_place")
-        passages = findings.filter(F.col("seed").isNull()).unionByName(with_sources(kmers, kmers))
+        exact = with_sources(kmers, _holders(kmers, hashed, search.min_words))
+        passages = findings.filter(F.col("seed").isNull()).unionByName(exact)
         return passages.drop("seed").distinct()
 
     return store_outcome(spark, build)

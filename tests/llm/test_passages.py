@@ -125,6 +125,14 @@ def test_a_passage_is_found_although_each_piece_has_another_first_document(spark
     assert [rows[key]["n_removed_words"] for key in range(14)] == [0] * 7 + [70] * 7
 
 
+def test_a_passage_is_found_although_its_source_has_its_pieces_earlier(spark):
+    draw = random.Random(14)
+    passage = words(draw, 70)
+    source = passage[:45] + words(draw, 200) + passage[25:] + words(draw, 200) + passage
+    rows = by_id(remove_repeated_passages(documents(spark, [" ".join(source), " ".join(passage)])))
+    assert [rows[key]["n_removed_words"] for key in range(2)] == [0, 70]
+
+
 def test_odd_rows_and_a_hot_passage_when_nothing_is_broadcast(spark, without_broadcast):
     draw = random.Random(10)
     passage, long_text = (" ".join(words(draw, n)) for n in (60, 40_000))
