@@ -38,7 +38,6 @@ N_COMMON_WORDS = 24
 COMMON_WORD = r"^[\p{L}\p{M}]+$"
 LONGEST_COMMON_WORD_BYTES = 32
 MOST_WORDS_HELD = 2**19
-N_FALLBACK_LANGUAGES = 8
 VERDICT = (
     f"{SIGNALS_SCHEMA}, base_failed boolean, kept boolean, reason string, "
     "reference_lang string, class_distance double, word_distance double"
@@ -186,7 +185,7 @@ def _compare(words: list[bytes], classes: np.ndarray, reference: dict) -> _Compa
     return _Comparison(reference["lang"], *distances)
 
 
-def _judge(text: bytes, classes: np.ndarray, own: dict | None, largest: list[dict], rules: Rules) -> tuple:
+def _judge(text: bytes, classes: np.ndarray, own: dict | None, fitted: list[dict], rules: Rules) -> tuple:
     counts, words = signals(text, text.split()), text.lower().split()
     nearest = _compare(words, classes, own) if own else _Comparison()
     if counts.n_words < rules.min_words:
@@ -194,7 +193,7 @@ def _judge(text: bytes, classes: np.ndarray, own: dict | None, largest: list[dic
     if 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words:
         return *counts, True, False, "repetitive", *nearest
     if not own or nearest.fault(rules, counts.n_words):
-        comparisons = [*(_compare(words, classes, other) for other in largest if other != own), nearest]
+        comparisons = [*(_compare(words, classes, other) for other in fitted if other != own), nearest]
         nearest = min(comparisons, key=lambda found: 1 if found.word_distance is None else found.word_distance)
     fault = nearest.fault(rules, counts.n_words)
     return *counts, False, fault is None, fault, *nearest
@@ -207,16 +206,16 @@ def judge_documents(
 
     A null or empty text has no words and no distances, and fails the base rules; a long one is
     counted whole. A wrong label is no fault of the text: if `lang` is null, has no reference or
-    doesn't fit, the nearest of the largest languages counts. Without any reference only the base
+    doesn't fit, the nearest of all the references counts. Without any reference only the base
     rules apply. A distance at its limit passes. Each row is judged on its own, repeated or not, and
     keeps its other columns; those with the names of the added ones are replaced.
     """
-    largest = [row.asDict() for row in references.orderBy(F.desc("n_docs"), "lang").take(N_FALLBACK_LANGUAGES)]
+    fitted = [row.asDict() for row in references.orderBy(F.desc("n_docs"), "lang").collect()]
 
     def judge(languages: pa.Array, texts: pa.Array, joined: pa.Array) -> list:
         names = languages.to_pylist()
         known, rows = _by_language(names, joined), zip(names, utf8(texts), _class_histograms(texts))
-        return list(zip(*(_judge(text, classes, known[name], largest, rules) for name, text, classes in rows)))
+        return list(zip(*(_judge(text, classes, known[name], fitted, rules) for name, text, classes in rows)))
 
     reference = unused_name(docs, "reference")
     joined = join_lookup(docs, references.select("lang", F.struct("*").alias(reference)), "lang", "left")

@@ -73,6 +73,21 @@ def test_each_rule_gives_its_reason_whatever_the_copies(spark, without_broadcast
     assert_same_rows(judged.select("wanted", "reason", "kept"), expected)
 
 
+def test_a_mislabelled_text_meets_its_own_reference_among_many_languages(spark):
+    draw = random.Random(4)
+
+    # The languages are made up for the test: each ends all its words in a letter of its own.
+    def text_in(language: str) -> str:
+        return prose(draw, 300).replace(" ", f"{language} ")
+
+    corpus = [(text_in(language), language) for language in "abcdefghijkl" for _ in range(10 + (language < "i"))]
+    references = fit_references(frame(spark, corpus, "text string, lang string"))
+    cases = [(text_in(language), label, language) for language in "bijkl" for label in (None, "a", "unheard of")]
+    judged = judge_documents(frame(spark, cases, "text string, lang string, wanted string"), references)
+    expected = [(language, language, True) for *_, language in cases]
+    assert_same_rows(judged.select("wanted", "reference_lang", "kept"), expected)
+
+
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "A B C D E F G H I J"]])
 def test_without_references_only_the_base_rules_apply(spark, texts):
     docs = with_clashing(documents(spark, texts), "lang")
