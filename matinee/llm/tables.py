@@ -10,7 +10,7 @@ from matinee.llm.batches import text_or_empty
 from matinee.session import unless_set
 from matinee.sizes import broadcast_if_small, fits_broadcast
 from matinee.sources.files import locate, require
-from matinee.sources.scratch import scratch_folder, scratch_scope
+from matinee.sources.scratch import FREE_SHUFFLE_FILES, scratch_folder, scratch_scope
 from matinee.sources.tables import read_parquet, table_path, write_parquet
 
 SCHEMAS = {
@@ -35,7 +35,7 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
-    with unless_set(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with unless_set(frame.sparkSession, FREE_SHUFFLE_FILES):
         return write_parquet(frame, path)
 
 

@@ -2,11 +2,12 @@
 
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pytest
 
-from matinee.sources.scratch import scratch_folder, scratch_scope
+from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
 
 APPLICATION = """
 import sys
@@ -34,6 +35,19 @@ def test_a_scope_frees_only_its_own_folders_even_if_it_fails(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        return {path for root in roots for path in root.glob("*/shuffle_*")}
+
+    roots = [Path(root.getPath()) for root in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    before = shuffle_files()
+    materialize(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_a_temporary_shared_folder_goes_with_its_application(tmp_path, monkeypatch):
     # The machine's own Spark defaults may name a shared folder.
     monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path))
