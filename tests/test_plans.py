@@ -86,3 +86,12 @@ def test_looking_up_a_delivery_does_not_shuffle_the_stored_table(spark, configur
     operators, _ = plan_of(table.lookup(frame(spark, [(1, 1, 4.0, 1), (2, 1, 4.0, 1)])))
     stored_side = operators[: operators.index("BroadcastExchange")]
     assert "Scan" in stored_side and "Exchange" not in stored_side
+
+
+def test_a_task_reads_a_bounded_part_of_a_table_unless_the_session_says_otherwise(spark, configure, tmp_path):
+    columns = "xxhash64(id) AS user_id", "xxhash64(id, 1) AS movie_id", "4D AS rating", "xxhash64(id, 2) AS ts"
+    spark.range(0, 600_000, numPartitions=3).selectExpr(*columns).write.parquet(str(tmp_path / "ratings.parquet"))
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "128m"})
+    assert inputs.valid_ratings(spark, str(tmp_path)).rdd.getNumPartitions() == 1
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert inputs.valid_ratings(spark, str(tmp_path)).rdd.getNumPartitions() == 3
