@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.operators import taste_cells
 from matinee.operators.cleaning import clean_ratings, valid_ratings
 from matinee.plans import serve
 from matinee.plans.merge import current_ratings
 from matinee.queries import inputs, recommending, scoring, serving, statistics
 from matinee.sources.clean_tables import CLEANERS
+from matinee.sources.scratch import materialize
 from tests.support import frame, sql_rows
 
 
@@ -88,6 +90,19 @@ def test_looking_up_a_delivery_does_not_shuffle_the_stored_table(spark, configur
     assert "Scan" in stored_side and "Exchange" not in stored_side
 
 
+def dense_ratings(spark):
+    columns = "id div 10 AS user_id", "id % 10 AS movie_id", "4D AS rating"
+    return materialize(spark.range(0, 400, numPartitions=2).selectExpr(*columns))
+
+
+def test_min_hashes_are_taken_after_the_shuffle_by_user(spark, plan_of, monkeypatch):
+    cells, plans = taste_cells.TasteCells.of(dense_ratings(spark), min_ratings=5), []
+    monkeypatch.setattr(taste_cells, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    cells.grouped(cell_size=10)
+    ((operators, text),) = plans
+    assert operators[1:4] == ["ObjectHashAggregate", "ObjectHashAggregate", "Exchange"] and "min_by" in text
+
+
 def test_a_task_reads_a_bounded_part_of_a_table_unless_the_session_says_otherwise(spark, configure, tmp_path):
     columns = "xxhash64(id) AS user_id", "xxhash64(id, 1) AS movie_id", "4D AS rating", "xxhash64(id, 2) AS ts"
     spark.range(0, 600_000, numPartitions=3).selectExpr(*columns).write.parquet(str(tmp_path / "ratings.parquet"))
