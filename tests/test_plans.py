@@ -95,6 +95,13 @@ def dense_ratings(spark):
     return materialize(spark.range(0, 400, numPartitions=2).selectExpr(*columns))
 
 
+def test_similarities_are_summed_without_shuffling_pairs_of_users(spark, plan_of):
+    cells = taste_cells.TasteCells.of(dense_ratings(spark), min_ratings=5)
+    similar = cells.exact_similarities(spark.range(3).toDF("user_id"))
+    assert plan_of(similar)[0][1:3] == ["HashAggregate", "HashAggregate"]
+    assert [row.n_common for row in similar.collect()] == [10] * 3 * 39
+
+
 def test_min_hashes_are_taken_after_the_shuffle_by_user(spark, plan_of, monkeypatch):
     cells, plans = taste_cells.TasteCells.of(dense_ratings(spark), min_ratings=5), []
     monkeypatch.setattr(taste_cells, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
