@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.model import FactorModel
 from matinee.operators import taste_cells
 from matinee.operators.cleaning import clean_ratings, valid_ratings
+from matinee.operators.fold_in import fold_in
 from matinee.plans import serve
 from matinee.plans.merge import current_ratings
 from matinee.queries import inputs, recommending, scoring, serving, statistics
@@ -110,6 +112,14 @@ def test_min_hashes_are_taken_after_the_shuffle_by_user(spark, plan_of, monkeypa
     assert operators[1:4] == ["ObjectHashAggregate", "ObjectHashAggregate", "Exchange"] and "min_by" in text
 
 
+def test_folding_in_shuffles_ratings_without_their_vectors(spark, plan_of):
+    movies = materialize(spark.range(10).selectExpr("id AS movie_id", "array(1F, float(id)) AS features"))
+    model = FactorModel(movies.toDF("user_id", "features"), movies, rank=2)
+    _, text = plan_of(fold_in(model, dense_ratings(spark)))
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"user_id", "movie_id", "rating", "chunk"}
+
+
 def test_a_task_reads_a_bounded_part_of_a_table_unless_the_session_says_otherwise(spark, configure, tmp_path):
     columns = "xxhash64(id) AS user_id", "xxhash64(id, 1) AS movie_id", "4D AS rating", "xxhash64(id, 2) AS ts"
     spark.range(0, 600_000, numPartitions=3).selectExpr(*columns).write.parquet(str(tmp_path / "ratings.parquet"))
