@@ -2,13 +2,17 @@
 
 There is more than one seed per word, so seeds travel in packed blocks and not as rows, and a large
 corpus is joined in passes over parts of the hashes, each of which frees its shuffle files.
+The larger the corpus, the more of its seeds are anchors, and the fewer of a document's share a bucket.
+So anchors return in compressed blocks, one per bucket and group of documents, and in passes too.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.frames import n_parts, one_task_each, union_all
@@ -18,18 +22,23 @@ from matinee.llm.tables import store
 from matinee.operators.joins import LookupJoin, join_lookup
 
 BUCKET_WORDS = 2**19
+GROUP_WORDS = 2**21
 PASS_WORDS = 2**25
 MOST_PASSES = 4
+SUMMARIES_PER_BATCH = 128
 # A batch sends so many copies of a seed to the seed's bucket. The others take a salted join, so no bucket overflows.
 HOT_COPIES = 128
-ANCHOR = np.dtype([("place", "<i4"), ("source_id", "<i8"), ("source_place", "<i4")])
+ANCHOR = np.dtype([("doc_id", "<i8"), ("place", "<i4"), ("source_id", "<i8"), ("source_place", "<i4")])
 _COPY = np.dtype([("doc_id", "<i8"), ("place", "<i4")])
 _BLOCKS = "bucket int, is_surplus boolean, ids binary, seeds binary, places binary"
 _BLOCK_TYPES = {"ids": np.int64, "seeds": np.int64, "places": np.int32}
-_JOINED = "doc_id bigint, seed bigint, place int, packed binary"
+_JOINED = "group int, doc_id bigint, seed bigint, place int, packed binary"
+_PRIME, _SCRAMBLER = 2**31 - 1, 950_706_376
 
 # From several texts' words, end to end, and the words left in its text at each: the seeds' hashes and indices.
 Seeder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From a document's records of `ANCHOR`, by place, and whether its id has just one text: its values, if any.
+Summariser = Callable[[np.ndarray, bool], tuple | None]
 
 
 def seed_columns(batch: pa.RecordBatch, seeder: Seeder) -> list[np.ndarray]:
@@ -87,13 +96,34 @@ def _packed(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray, source_ids: np.ndarray, source_places: np.ndarray) -> dict:
-    """Each `doc_id` with its `packed` anchors: the seeds whose source is an earlier document."""
+def _compressed(anchors: np.ndarray) -> bytes:
+    """The anchors' number, then all their first bytes, all their second ones and so on, which compress well."""
+    planes = anchors.view(np.uint8).reshape(-1, ANCHOR.itemsize).T
+    return len(anchors).to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(block: bytes) -> np.ndarray:
+    """The bytes of a block's anchors, with one column per anchor."""
+    planes = pa.decompress(block[4:], int.from_bytes(block[:4]) * ANCHOR.itemsize, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(ANCHOR.itemsize, -1)
+
+
+def _group_of(ids: np.ndarray | Column, n_groups: int) -> np.ndarray | Column:
+    """An even spread of ids on which numpy and Spark agree, although their remainders differ in sign."""
+    return (ids % _PRIME + _PRIME) * _SCRAMBLER % _PRIME % n_groups
+
+
+def _by_group(columns: list[np.ndarray], n_groups: int) -> dict:
+    """Each `group` with its `packed` anchors: the seeds, as columns of `ANCHOR`, that have an earlier source."""
+    ids, _, source_ids, _ = columns
     later = np.flatnonzero(ids > source_ids)
-    later = later[np.argsort(ids[later])]
-    anchors = np.rec.fromarrays([places[later], source_ids[later], source_places[later]], dtype=ANCHOR)
-    starts = _groups(ids[later])[0]
-    return {"doc_id": ids[later[starts]], "packed": _packed(anchors, starts)}
+    groups = _group_of(ids[later], n_groups).astype(np.min_scalar_type(n_groups))
+    order = np.lexsort((ids[later], groups))
+    later, groups = later[order], groups[order]
+    anchors = np.asarray(np.rec.fromarrays([column[later] for column in columns], dtype=ANCHOR))
+    starts, sizes = _groups(groups)
+    blocks = [_compressed(anchors[start : start + size]) for start, size in zip(starts, sizes)]
+    return {"group": groups[starts].astype(np.int32), "packed": pa.array(blocks, pa.binary())}
 
 
 def _surplus_by_seed(blocks: pa.Table) -> dict:
@@ -103,16 +133,16 @@ def _surplus_by_seed(blocks: pa.Table) -> dict:
     return {"seed": seeds[order[starts]], "packed": _packed(copies, starts)}
 
 
-def _join_surplus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_surplus(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         packed = batch["packed"].to_pylist()
         copies, sizes = np.frombuffer(b"".join(packed), _COPY), [len(own) // _COPY.itemsize for own in packed]
         sources = (np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "place"))
-        yield pa.record_batch(_by_document(copies["doc_id"], copies["place"], *sources))
+        yield pa.record_batch(_by_group([copies["doc_id"], copies["place"], *sources], n_groups))
 
 
-def _join_bucket(blocks: pa.Table, schema: pa.Schema) -> pa.Table:
-    """Rows of `_JOINED`: a `doc_id` with `packed` anchors, or a hot `seed` with its first place or its surplus."""
+def _join_bucket(blocks: pa.Table, schema: pa.Schema, n_groups: int) -> pa.Table:
+    """Rows of `_JOINED`: a `group` with `packed` anchors, or a hot `seed` with its first place or its surplus."""
     is_surplus = blocks["is_surplus"].to_numpy()
     ids, seeds, places = _unpacked(blocks.filter(~is_surplus))
     order = np.argsort(seeds)
@@ -125,14 +155,14 @@ def _join_bucket(blocks: pa.Table, schema: pa.Schema) -> pa.Table:
     source_places = np.repeat(np.minimum.reduceat(in_source, starts), sizes)
     hot = starts[sizes >= HOT_COPIES]
     parts = [
-        _by_document(ids, places, source_ids, source_places),
+        _by_group([ids, places, source_ids, source_places], n_groups),
         {"seed": seeds[hot], "doc_id": source_ids[hot], "place": source_places[hot]},
         _surplus_by_seed(blocks.filter(is_surplus)),
     ]
     return pa.concat_tables([schema.empty_table(), *map(pa.table, parts)], promote_options="default")
 
 
-def _one_pass(words: DataFrame, seeder: Seeder, number: int, n_passes: int, n_buckets: int) -> DataFrame:
+def _one_pass(words: DataFrame, seeder: Seeder, number: int, n_passes: int, n_buckets: int, n_groups: int) -> DataFrame:
     blocks, joined = arrow_schema(_BLOCKS), arrow_schema(_JOINED)
 
     def due(word_hashes: np.ndarray, n_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,31 +175,48 @@ def _one_pass(words: DataFrame, seeder: Seeder, number: int, n_passes: int, n_bu
             yield batch_of(list(_blocks(*seed_columns(batch, due), n_buckets)), blocks)
 
     buckets = one_task_each(words.mapInArrow(deal, _BLOCKS), "bucket", n_buckets)
-    return store(buckets.applyInArrow(lambda table: _join_bucket(table, joined), _JOINED))
+    return store(buckets.applyInArrow(lambda table: _join_bucket(table, joined, n_groups), _JOINED))
 
 
-def gather_anchors(words: DataFrame, seeder: Seeder) -> DataFrame:
-    """For each `doc_id` of the stored `words` that has anchors: its `n_texts`, and the anchors, `packed`."""
+def _summaries(group: pa.Table, summarise: Summariser) -> Iterator[tuple]:
+    """The summaries of a group, whose rows hold either `packed` anchors or a `doc_id` with several texts."""
+    if not (blocks := group["packed"].drop_null().to_pylist()):
+        return
+    anchors = np.frombuffer(np.hstack([_decompressed(block) for block in blocks]).T.tobytes(), ANCHOR)
+    order, repeated = np.argsort(anchors["doc_id"]), set(group["doc_id"].drop_null().to_pylist())
+    for start, size in zip(*_groups(anchors["doc_id"][order])):
+        own = anchors.take(order[start : start + size])
+        doc_id = int(own["doc_id"][0])
+        if summary := summarise(own.take(np.argsort(own["place"])), doc_id not in repeated):
+            yield doc_id, *summary
+
+
+def summarise_anchors(words: DataFrame, seeder: Seeder, summarise: Summariser, added: str) -> DataFrame:
+    """For each `doc_id` of the stored `words`, the `added` columns that `summarise` makes of its anchors; stored."""
     limit_batches(words.sparkSession)
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
     n_passes = min(MOST_PASSES, n_parts(n_words, PASS_WORDS))
     n_buckets = n_parts(n_words, n_passes * BUCKET_WORDS)
-    joined = union_all(_one_pass(words, seeder, number, n_passes, n_buckets) for number in range(n_passes))
-    firsts = joined.filter(F.col("packed").isNull()).drop("packed")
-    surplus = joined.filter(F.col("doc_id").isNull()).select("seed", "packed")
-    parts = [
-        joined.filter(F.col("seed").isNull()).select("doc_id", "packed"),
-        join_lookup(surplus, firsts, "seed").mapInArrow(_join_surplus, "doc_id bigint, packed binary"),
-        words.select("doc_id", "n_words"),
-    ]
-    by_document = union_all(parts).repartition("doc_id").groupBy("doc_id")
-    gathered = by_document.agg(F.collect_list("packed").alias("packed"), F.count("n_words").alias("n_texts"))
-    return gathered.filter(F.size("packed") > 0)
-
-
-def unpack_anchors(packed: pa.BinaryArray) -> np.ndarray:
-    """A document's anchors as records of `ANCHOR`, by place."""
-    _, offsets, content = packed.buffers()
-    start, end = np.frombuffer(offsets, np.int32)[[packed.offset, packed.offset + len(packed)]].tolist()
-    anchors = np.frombuffer(content[start:end], ANCHOR)
-    return anchors.take(np.argsort(anchors["place"]))
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_buckets, cores * n_parts(n_words, n_passes * cores * GROUP_WORDS))
+    n_groups = n_passes * n_tasks
+    joined = union_all(_one_pass(words, seeder, number, n_passes, n_buckets, n_groups) for number in range(n_passes))
+    firsts = joined.filter(F.col("packed").isNull()).select("seed", "doc_id", "place")
+    surplus = joined.select("seed", "packed").dropna()
+    hot = join_lookup(surplus, firsts, "seed").mapInArrow(partial(_join_surplus, n_groups), "group int, packed binary")
+    repeated = words.groupBy("doc_id").count().filter(F.col("count") > 1)
+    others = store(union_all([hot, repeated.select(_group_of(F.col("doc_id"), n_groups).alias("group"), "doc_id")]))
+    blocks = union_all([joined.select("group", "packed").dropna(), others])
+    columns = f"doc_id bigint, {added}"
+    schema = arrow_schema(columns)
+
+    def summarise_group(group: pa.Table) -> pa.Table:
+        parts = batched(_summaries(group, summarise), SUMMARIES_PER_BATCH)
+        return pa.Table.from_batches([batch_of(rows, schema) for rows in parts], schema)
+
+    def gather(number: int) -> DataFrame:
+        numbered = blocks.withColumn("task", (F.col("group") - number * n_tasks).cast("int"))
+        due = numbered.filter(F.col("task").between(0, n_tasks - 1))
+        return store(one_task_each(due, "task", n_tasks).applyInArrow(summarise_group, columns))
+
+    return union_all(map(gather, range(n_passes)))

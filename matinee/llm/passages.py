@@ -14,6 +14,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 from math import ceil
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import chaining
-from matinee.llm.anchors import gather_anchors, seed_columns, unpack_anchors, with_sources
+from matinee.llm.anchors import seed_columns, summarise_anchors, with_sources
 from matinee.llm.batches import arrow_schema, with_computed
 from matinee.llm.chaining import Match
 from matinee.llm.tables import row_key, store, store_outcome, with_edits, with_texts
@@ -164,11 +165,13 @@ def _stretch_chains(anchors: np.ndarray, is_one_text: bool, search: PassageSearc
                 yield int(source_ids[number]), chain
 
 
-def _chain_anchors(anchors: np.ndarray, n_texts: int, search: PassageSearch) -> tuple[list, list, list]:
+def _chain_anchors(anchors: np.ndarray, is_one_text: bool, search: PassageSearch) -> tuple[list, list, list] | None:
     """A document's chains, longest first, its ranges in which every seed is an anchor, and the pages that it needs."""
     places, found = np.ascontiguousarray(anchors["place"]), []
     for stretch in _stretches(places, search):
-        found += _stretch_chains(anchors[slice(*np.searchsorted(places, stretch))], n_texts == 1, search)
+        found += _stretch_chains(anchors[slice(*np.searchsorted(places, stretch))], is_one_text, search)
+    if not found:
+        return None
     found.sort(key=lambda entry: -sum(match.size for match in entry[1]))
     unbroken = _seeded_ranges(places, 1, search.short_seed_words)
     dense = [[start, end] for start, end in unbroken if end - start >= search.min_words]
@@ -177,13 +180,7 @@ def _chain_anchors(anchors: np.ndarray, n_texts: int, search: PassageSearch) ->
 
 def _chained(hashed: DataFrame, search: PassageSearch) -> DataFrame:
     """One row of `_CHAINS` per document that has any. A document has one anchor per seed at most."""
-
-    def compute(packed: pa.Array, n_texts: pa.Array) -> list:
-        anchors = (unpack_anchors(blocks.values) for blocks in packed)
-        return list(zip(*(_chain_anchors(own, n, search) for own, n in zip(anchors, n_texts.to_pylist()))))
-
-    gathered, inputs = gather_anchors(hashed, search.seeds), ["packed", "n_texts"]
-    return with_computed(gathered, inputs, compute, _CHAINS, drop=inputs).filter(F.size("chains") > 0)
+    return summarise_anchors(hashed, search.seeds, partial(_chain_anchors, search=search), _CHAINS)
 
 
 def _source_pages(chained: DataFrame, hashed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm import queries
+from matinee.llm import anchors, queries
 from matinee.llm.chaining import Match, align, chain_scores, chains
 from matinee.llm.passages import find_passages, remove_repeated_passages
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing, words
@@ -116,6 +116,22 @@ def test_a_hot_edited_passage_is_found_in_any_number_of_passes(spark, monkeypatc
     assert_same_rows(found.select("doc_id", "n_words", "source_id"), [(key, 54, 0) for key in range(1, 301)])
 
 
+def test_anchors_are_stored_in_few_rows_of_few_bytes(spark, monkeypatch):
+    def measured_pass(*arguments):
+        joined = one_pass(*arguments)
+        blocks.extend(packed for (packed,) in as_tuples(joined.select("packed")))
+        return joined
+
+    one_pass, blocks, draw = anchors._one_pass, [], random.Random(15)
+    monkeypatch.setattr(anchors, "_one_pass", measured_pass)
+    monkeypatch.setattr(anchors, "BUCKET_WORDS", 2**13)
+    ids = [(number - 300) * 2**40 for number in range(400)]
+    docs = frame(spark, list(zip(ids, 2 * [" ".join(words(draw, 60)) for _ in range(200)])), DOCS)
+    found = find_passages(docs).select("doc_id", "source_id", "n_words")
+    assert_same_rows(found, [(copy, source, 60) for copy, source in zip(ids[200:], ids)])
+    assert len(blocks) <= 9 and sum(map(len, blocks)) < 6 * 200 * 60
+
+
 def test_a_passage_is_found_although_each_piece_has_another_first_document(spark):
     draw = random.Random(9)
     passage = words(draw, 70)
