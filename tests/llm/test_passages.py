@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm import anchors, queries
+from matinee.llm import anchors, passages, queries
 from matinee.llm.chaining import Match, align, chain_scores, chains
 from matinee.llm.passages import find_passages, remove_repeated_passages
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing, words
@@ -132,6 +133,16 @@ def test_anchors_are_stored_in_few_rows_of_few_bytes(spark, monkeypatch):
     assert len(blocks) <= 9 and sum(map(len, blocks)) < 6 * 200 * 60
 
 
+def test_many_pages_are_fetched_in_passes_with_the_same_outcome(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FETCH_WORDS", 1)
+    monkeypatch.setattr(passages, "_source_pages", fetching := Mock(wraps=passages._source_pages))
+    draw = random.Random(16)
+    texts = [text for _ in range(30) for text in planted(draw, words(draw, 54), range(4, 54, 5))]
+    found = find_passages(documents(spark, texts)).select("doc_id", "n_words", "source_id")
+    assert_same_rows(found, [(key + 1, 54, key) for key in range(0, 60, 2)])
+    assert fetching.call_count == 3
+
+
 def test_a_passage_is_found_although_each_piece_has_another_first_document(spark):
     draw = random.Random(9)
     passage = words(draw, 70)
