@@ -28,7 +28,8 @@ from matinee.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 8192
 MOVIES_PER_STRIP = 1024
-LIKES_PER_TILE = 8_000_000
+# Counting takes over a hundred bytes of a Python worker's memory for each like of its tile.
+LIKES_PER_TILE = 2_000_000
 # Each like is copied once per block. Three blocks make six tiles, so small inputs run in parallel too.
 MIN_BLOCKS = 3
 

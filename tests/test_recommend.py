@@ -125,6 +125,13 @@ def test_shared_fans_add_up_over_many_tiles(spark, awkward_dir, monkeypatch, lik
     assert_same_rows(alternatives.also_liked_movies(spark, awkward_dir), expected)
 
 
+def test_no_tile_holds_over_two_million_likes(spark, monkeypatch):
+    monkeypatch.setattr(also_liked, "one_task_each", dealing := Mock(wraps=also_liked.one_task_each))
+    also_liked.also_liked(spark.range(3_600_000).selectExpr("id div 300 user_id", "id % 300 movie_id", "5D rating"))
+    sizes = [size for _, size in as_tuples(dealing.call_args.args[0].groupBy("tile").count())]
+    assert sum(sizes) == 3 * 3_600_000 and max(sizes) <= 2_000_000
+
+
 def test_pairs_of_movies_never_become_rows(spark, monkeypatch):
     monkeypatch.setattr(also_liked, "LIKES_PER_TILE", 2000)
     apply, stages = GroupedData.applyInArrow, []
