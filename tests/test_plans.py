@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.model import FactorModel
-from matinee.operators import taste_cells
+from matinee.operators import neighbours, taste_cells
 from matinee.operators.cleaning import clean_ratings, valid_ratings
 from matinee.operators.fold_in import fold_in
 from matinee.plans import serve
@@ -112,6 +112,16 @@ def test_min_hashes_are_taken_after_the_shuffle_by_user(spark, plan_of, monkeypa
     assert operators[1:4] == ["ObjectHashAggregate", "ObjectHashAggregate", "Exchange"] and "min_by" in text
 
 
+def test_neighbours_and_their_likes_are_shuffled_as_lists(spark, plan_of, monkeypatch):
+    ratings, plans = dense_ratings(spark), []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: plans.append(plan_of(rows)[0]) or materialize(rows))
+    nearest = neighbours.nearest_users(ratings)
+    assert "Generate" in plans[0][: plans[0].index("Exchange")]
+    _, text = plan_of(neighbours.recommend_by_neighbours(nearest, ratings))
+    shuffled = "".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text))
+    assert "movies#" in shuffled and "movie_id#" not in shuffled
+
+
 def test_folding_in_shuffles_ratings_without_their_vectors(spark, plan_of):
     movies = materialize(spark.range(10).selectExpr("id AS movie_id", "array(1F, float(id)) AS features"))
     model = FactorModel(movies.toDF("user_id", "features"), movies, rank=2)
