@@ -1,13 +1,22 @@
 """More ratings make more tasks, not larger ones, and no more partial results per user."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
+from matinee import queries, session
 from matinee.operators.cleaning import clean_ratings
 from matinee.queries import inputs
 from matinee.sources import clean_tables
 from matinee.sources.tables import write_table
 from tests.support import assert_same_rows
 
+N_PARTITIONS = 37
+AGGREGATING_QUERIES = [
+    "profile_raw_tables",
+]
+
 
 def test_a_users_ratings_are_stored_in_one_file_unless_they_would_fill_a_task(
     spark, tmp_path, without_broadcast, monkeypatch
@@ -21,3 +30,27 @@ def test_a_users_ratings_are_stored_in_one_file_unless_they_would_fill_a_task(
     places = stored.select("user_id", F.input_file_name()).distinct()
     n_files = dict(places.groupBy("user_id").count().collect())
     assert n_files.pop(-1) == 8 and set(n_files.values()) == {1}
+
+
+@pytest.mark.parametrize("name", AGGREGATING_QUERIES)
+def test_a_shuffle_gets_tasks_in_proportion_to_the_ratings(spark, small_dir, monkeypatch, name):
+    table_bytes = Path(small_dir, "ratings.parquet").stat().st_size
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", table_bytes // N_PARTITIONS)
+    own, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    earlier = set(tracker.getJobIdsForGroup())
+    queries.by_name()[name](own, small_dir).collect()
+    jobs = (tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= N_PARTITIONS
+
+
+def test_partitions_follow_the_largest_table_unless_the_session_says_otherwise(spark):
+    own = spark.newSession()
+    for n_shares, expected in [(1, 8), (50, 50), (20, 50), (300, 300)]:
+        session.limit_tasks(own, n_shares * session.BYTES_PER_PARTITION)
+        assert session.shuffle_partitions(own) == expected
+    own.conf.set(session.FIRST_PARTITIONS, "10")
+    session.limit_tasks(own, 500 * session.BYTES_PER_PARTITION)
+    assert session.shuffle_partitions(own) == 10
