@@ -17,6 +17,7 @@ AGGREGATING_QUERIES = [
     "profile_raw_tables",
     "explain_recommendations",
     "recommendation_audit",
+    "bias_baseline_rmse",
 ]
 
 
