@@ -18,6 +18,7 @@ AGGREGATING_QUERIES = [
     "explain_recommendations",
     "recommendation_audit",
     "bias_baseline_rmse",
+    "cast_interactions",
 ]
 
 
