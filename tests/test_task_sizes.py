@@ -22,6 +22,7 @@ AGGREGATING_QUERIES = [
     "cold_start_report",
     "cold_user_fallback",
     "content_recommendations",
+    "evaluation_ground_truth",
 ]
 
 
