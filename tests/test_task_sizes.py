@@ -24,6 +24,7 @@ AGGREGATING_QUERIES = [
     "content_recommendations",
     "evaluation_ground_truth",
     "explore_and_split",
+    "explore_and_split_large",
 ]
 
 
