@@ -1,5 +1,6 @@
 """Collinear chaining of the seeds that two texts share, and aligning the words along a chain."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
@@ -69,9 +70,9 @@ def chain_scores(matches: list[Match], gap_cost: float) -> list[tuple[float, int
     it skips in either text. That cost splits into a term per match, so the best predecessor is a
     prefix maximum over the source's places, kept in a Fenwick tree while the text is swept.
     """
-    source_ends = np.unique([match.source_end for match in matches])
-    own_places = np.searchsorted(source_ends, [match.source_end for match in matches], "right").tolist()
-    reaches = np.searchsorted(source_ends, [match.source_start for match in matches], "right").tolist()
+    source_ends = sorted({match.source_end for match in matches})
+    own_places = [bisect_right(source_ends, match.source_end) for match in matches]
+    reaches = [bisect_right(source_ends, match.source_start) for match in matches]
     unfinished = sorted(range(len(matches)), key=lambda number: -matches[number].end)
     tree, scores = FenwickMax(len(source_ends), (-np.inf, -1)), []
     for match, reach in zip(matches, reaches):
@@ -87,7 +88,7 @@ def chain_scores(matches: list[Match], gap_cost: float) -> list[tuple[float, int
 
 def chains(matches: list[Match], gap_cost: float, max_gap: int) -> Iterator[list[Match]]:
     """All matches, dealt into chains from the best down. A chain is cut where it skips over `max_gap` places."""
-    scores = chain_scores(matches, gap_cost) if len(matches) > 1 else [(0, -1)]
+    scores = chain_scores(matches, gap_cost)
     unused = set(range(len(matches)))
     for number in sorted(unused, key=lambda number: -scores[number][0]):
         backwards = []
@@ -154,6 +155,31 @@ def _extend(words: np.ndarray, source: np.ndarray, edit_cost: float) -> tuple[Ma
     return best_blocks
 
 
+def _longest_extensions(
+    words: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray, step: int, enough: int
+) -> np.ndarray:
+    """The most words that `_extend` takes from each pair of places on; infinity if it may pass an edit or `enough`.
+
+    Words read beyond the end of either text can only raise this bound.
+    """
+
+    def beside(distances: np.ndarray) -> list[np.ndarray]:
+        sides = (words, places), (source, source_places)
+        return [text.take(starts[:, None] + step * distances, mode="clip") for text, starts in sides]
+
+    n_same = np.equal(*beside(np.arange(enough))).argmin(axis=1)
+    here, there = beside(n_same[:, None] + np.arange(DROP_EDITS + 1))
+    return np.where((here[:, :, None] == there[:, None, :]).any(axis=(1, 2)), np.inf, n_same)
+
+
+def longest_alignments(
+    words: np.ndarray, source: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, sizes: np.ndarray, enough: int
+) -> np.ndarray:
+    """For many chains of one match each, a bound on their alignments' words; only one below `enough` is tight."""
+    before = _longest_extensions(words, source, starts - 1, source_starts - 1, -1, enough)
+    return before + sizes + _longest_extensions(words, source, starts + sizes, source_starts + sizes, 1, enough)
+
+
 def align(chain: list[Match], words: np.ndarray, source: np.ndarray, reach: int, edit_cost: float) -> list[Match]:
     """The blocks of equal words along a chain: within its matches, between them, and up to `reach` words beyond."""
     start, source_start, _ = chain[0]

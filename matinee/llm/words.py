@@ -25,6 +25,16 @@ def window_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
     return np.convolve(word_hashes, MULTIPLIER ** np.arange(n_words, dtype=np.uint64), "valid").view(np.int64)
 
 
+def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """For every run of `size` values, how far into it the first of its least ones lies. Runs grow by doubling."""
+    offsets, covered = np.zeros(len(values), np.min_scalar_type(size)), 1
+    while step := min(covered, size - covered):
+        is_later = values[step:] < values[:-step]
+        offsets = np.maximum(offsets[:-step], is_later * (offsets[step:] + step))
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return offsets
+
+
 def code_points(text: str) -> np.ndarray:
     """A text's characters as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

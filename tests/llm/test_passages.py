@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm import anchors, passages, queries
+from matinee.llm import anchors, chaining, passages, queries
 from matinee.llm.chaining import Match, align, chain_scores, chains
 from matinee.llm.passages import find_passages, remove_repeated_passages
 from tests.llm.corpora import DOCS, ODD_TEXTS, by_id, documents, with_clashing, words
@@ -57,6 +57,42 @@ def test_the_gap_between_two_matches_is_aligned_with_the_fewest_edits(here, ther
     assert sum(first.gap_to(second) for first, second in pairwise(blocks)) == distances[-1]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(*[st.lists(st.integers(1, 30), max_size=8)] * 4, st.integers(1, 40))
+def test_no_alignment_of_a_lone_match_exceeds_its_bound(before, after, source_before, source_after, n_shared):
+    shared = range(100, 100 + n_shared)
+    text, source = np.array([*before, *shared, *after]), np.array([*source_before, *shared, *source_after])
+    matches = [Match(len(before) + place, len(source_before) + place, 1) for place in range(n_shared)]
+    bounds = chaining.longest_alignments(text, source, *np.array(matches).T, enough=30)
+    for match, bound in zip(matches, bounds, strict=True):
+        blocks = align([match], text, source, 100, 0.5)
+        assert blocks[-1].end - blocks[0].start <= bound
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=60), st.integers(1, 20))
+def test_the_first_least_hash_of_each_window_is_a_seed(values, window):
+    search, n_values = passages.PassageSearch(seed_words=1, window=window), len(values)
+    _, starts = search.seeds(np.array(values, np.uint64), np.arange(n_values, 0, -1))
+    least = {values.index(min(values[start : start + window]), start) for start in range(n_values - window + 1)}
+    assert starts.tolist() == [*range(n_values), *sorted(least)]
+
+
+def test_common_phrases_are_ruled_out_without_aligning_each(monkeypatch):
+    draw, search = random.Random(17), passages.PassageSearch()
+    text = words(draw, 260)
+    pieces = [*((start, 4) for start in range(0, 200, 4)), (200, 60)]
+    sources = [" ".join(words(draw, 300) + text[start : start + n] + words(draw, 20)) for start, n in pieces]
+    seeds = [(99, start + step, key, 300 + step) for key, (start, n) in enumerate(pieces) for step in range(n - 3)]
+    chained, dense, wanted = passages._chain_anchors(np.array(seeds, anchors.ANCHOR), True, search)
+    hashed, size = [passages._words(source.encode()) for source in sources], passages.PAGE_WORDS
+    pages = [{"source_id": key, "page": n, "words": hashed[key][n * size :][:size].tobytes()} for key, n in wanted]
+    monkeypatch.setattr(chaining, "align", aligning := Mock(wraps=align))
+    found = passages._findings(" ".join(text), chained, dense, pages, search)
+    assert [(one["place"], one["n_words"], one["source_id"]) for one in found] == [(200, 60, 50)]
+    assert len({key for key, _ in wanted}) == 51 and aligning.call_count == 1
+
+
 def test_exact_and_fuzzy_passages_are_found_to_the_word(spark):
     draw = random.Random(8)
     source = words(draw, 900)
