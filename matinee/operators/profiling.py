@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.frames import group_by_every, literal_rows, union_all
+from matinee.frames import group_by_every, in_small_tasks, literal_rows, union_all
 from matinee.functions.text import has_text
 from matinee.sources import csv_records as csv
 
@@ -39,7 +39,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
         )
         for name, data_type in table.dtypes
     ]
-    distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    distinct_rows = in_small_tasks(table, *table.columns).groupBy(*table.columns).agg(F.count("*").alias("_copies"))
     return distinct_rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
