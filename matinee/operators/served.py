@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.defaults import LIST_LENGTH
-from matinee.frames import PAIR, union_all
+from matinee.frames import PAIR, in_small_tasks, union_all
 from matinee.functions.numeric import ratio
 from matinee.operators.catalog import with_titles
 from matinee.operators.ranking import in_order, top_per_group
@@ -20,7 +20,7 @@ HIGHEST_SCORE = 10
 
 def best_scores(served: DataFrame) -> DataFrame:
     """One row per pair, with its highest `predicted_rating`."""
-    return served.groupBy(*PAIR).agg(F.max("predicted_rating").alias("predicted_rating"))
+    return in_small_tasks(served, *PAIR).groupBy(*PAIR).agg(F.max("predicted_rating").alias("predicted_rating"))
 
 
 def served_lists(served: DataFrame, k: int) -> DataFrame:
@@ -46,7 +46,7 @@ def audit_lists(served: DataFrame, seen: DataFrame, movies: DataFrame) -> DataFr
         (~F.col("predicted_rating").between(LOWEST_SCORE, HIGHEST_SCORE)).alias("bad_score"),
     )
     mentions = union_all([entries, seen.select(*PAIR, F.lit(True).alias("seen"))])
-    pairs = mentions.groupBy(*PAIR).agg(
+    pairs = in_small_tasks(mentions, *PAIR).groupBy(*PAIR).agg(
         F.count("untitled").alias("n_rows"),
         F.bool_or("seen").alias("seen"),
         F.bool_or("untitled").alias("untitled"),
