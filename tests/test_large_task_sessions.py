@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from matinee import queries, session
+from matinee.sources import clean_tables
 from tests.support import assert_same_rows
 
 N_PARTITIONS = 11
@@ -14,6 +15,9 @@ ONE_PASS_QUERIES = [
     "recommendation_audit",
     "cast_interactions",
 ]
+STORING_QUERIES = [
+    "bias_baseline_rmse",
+]
 
 
 @pytest.fixture
@@ -44,3 +48,19 @@ def test_ratings_are_aggregated_in_small_tasks(spark, coarse, small_dir, name):
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) >= N_PARTITIONS
     assert_same_rows(result, query(spark.newSession(), small_dir))
+
+
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_ratings_are_cleaned_for_storing_in_small_tasks(spark, coarse, small_dir, monkeypatch, name):
+    def watched(raw, cleaner):
+        clean = clean_for_storing(raw, cleaner)
+        if "user_id" in clean.columns:
+            n_tasks.append(clean.rdd.getNumPartitions())
+        return clean
+
+    query, clean_for_storing, n_tasks = queries.by_name()[name], clean_tables.clean_for_storing, []
+    expected = query(spark.newSession(), small_dir)
+    monkeypatch.setattr(clean_tables, "GATHERED_FROM", 0)
+    monkeypatch.setattr(clean_tables, "clean_for_storing", watched)
+    assert_same_rows(query(coarse, small_dir), expected)
+    assert min(n_tasks) >= N_PARTITIONS
