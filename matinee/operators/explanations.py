@@ -7,7 +7,7 @@ from matinee.defaults import LIKED_FROM
 from matinee.frames import PAIR
 from matinee.functions.numeric import dot, nine_decimals
 from matinee.operators.catalog import with_titles
-from matinee.operators.joins import LookupJoin, join_lookup
+from matinee.operators.joins import LookupJoin
 from matinee.sources.scratch import materialize
 
 
@@ -27,7 +27,8 @@ def explain_lists(
     likes = materialize(ratings.filter(F.col("rating") >= liked_from).select(*PAIR, "rating"))
     entries = materialize(lists.select("user_id", "pos", F.col("movie_id").alias("listed_id")))
 
-    pairs = join_lookup(likes, entries, "user_id").filter(F.col("movie_id") != F.col("listed_id"))
+    pairs = LookupJoin.choose(likes, entries, "user_id")(likes, entries, fans_out=True)
+    pairs = pairs.filter(F.col("movie_id") != F.col("listed_id"))
     listed = vectors.toDF("listed_id", "listed_features", "listed_length")
     pairs = LookupJoin.choose(likes, vectors, "movie_id")(pairs, vectors)
     pairs = LookupJoin.choose(entries, listed, "listed_id")(pairs, listed)

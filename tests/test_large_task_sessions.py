@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from matinee import queries, session
+from matinee.operators import explanations
+from matinee.operators.joins import LookupJoin
 from matinee.sources import clean_tables
 from tests.support import assert_same_rows
 
@@ -56,6 +58,27 @@ def test_ratings_are_aggregated_in_small_tasks(spark, coarse, small_dir, name):
     assert_same_rows(result, query(spark.newSession(), small_dir))
 
 
+def test_likes_meet_their_users_lists_in_small_tasks(spark, coarse, small_dir, monkeypatch):
+    def watched(best, movies):
+        n_tasks.append(best.rdd.getNumPartitions())
+        return with_titles(best, movies)
+
+    query, with_titles, n_tasks = queries.by_name()["explain_recommendations"], explanations.with_titles, []
+    monkeypatch.setattr(explanations, "with_titles", watched)
+    monkeypatch.setattr("matinee.operators.joins.hot_keys", lambda *_: {})
+    monkeypatch.setattr("matinee.operators.joins.fits_broadcast", lambda lookup: "user_id" not in lookup.columns)
+    assert_same_rows(query(coarse, small_dir), query(spark.newSession(), small_dir))
+    assert n_tasks[0] >= N_PARTITIONS
+
+
+def test_a_hot_key_stays_spread_where_a_join_fans_out(coarse):
+    facts = coarse.range(0, 400, numPartitions=8).selectExpr("0L AS key")
+    lookup = coarse.range(3).selectExpr("0L AS key", "id")
+    joined = LookupJoin("key", broadcast=False, hot={0: 8})(facts, lookup, fans_out=True)
+    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) <= 600
+
+
 @pytest.mark.parametrize("name", STORING_QUERIES)
 def test_ratings_are_cleaned_for_storing_in_small_tasks(spark, coarse, small_dir, monkeypatch, name):
     def watched(raw, cleaner):
