@@ -43,6 +43,7 @@ def merging(spark, crowd_dir, n_partitions, monkeypatch):
     "name, columns",
     [
         ("cold_start_report", "user_id debut"),
+        ("cold_user_fallback", "user_id"),
     ],
 )
 def test_the_users_totals_are_spread_over_tasks(spark, merging, crowd_dir, name, columns):
