@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matinee import queries, session
+from matinee.operators import content
 from matinee.sources.files import stored_bytes
 from matinee.sources.scratch import scratch_folder, scratch_scope
 from matinee.sources.tables import table_path, write_table
@@ -56,6 +57,18 @@ def test_the_users_totals_are_spread_over_tasks(spark, merging, crowd_dir, name,
     assert sorted(rows) == sorted(query(spark.newSession(), crowd_dir).collect())
 
 
+def test_likes_are_counted_by_genre_in_small_tasks(spark, merging, crowd_dir, n_partitions, monkeypatch):
+    def watched(likes, genre_keys):
+        n_tasks.append(likes.rdd.getNumPartitions())
+        return by_genre(likes, genre_keys)
+
+    query, by_genre, n_tasks = queries.by_name()["content_recommendations"], content._by_genre, []
+    monkeypatch.setattr(content, "_by_genre", watched)
+    rows = query(merging, crowd_dir).collect()
+    assert n_tasks == [n_partitions] and len(rows) == 3 * N_USERS
+    assert sorted(rows) == sorted(query(spark.newSession(), crowd_dir).collect())
+
+
 def test_the_fewest_partitions_follow_the_largest_table_unless_the_session_says_otherwise(spark, merging):
     def fewest(own, n_shares: int) -> str | None:
         session.limit_tasks(own, n_shares * session.BYTES_PER_PARTITION)
