@@ -47,6 +47,7 @@ def merging(spark, crowd_dir, n_partitions, monkeypatch):
         ("cold_user_fallback", "user_id"),
         ("evaluation_ground_truth", "user_id n_history n_test history_sum"),
         ("explore_and_split", "side_no original_id n_ratings rating_sum side"),
+        ("explore_and_split_large", "side_no original_id n_ratings rating_sum side"),
     ],
 )
 def test_the_users_totals_are_spread_over_tasks(spark, merging, crowd_dir, name, columns):
